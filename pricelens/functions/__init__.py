@@ -5,6 +5,7 @@ from pricelens.functions.columns import (
     RISE,
     UNCHANGED,
     direction,
+    exact_mean,
     iso_week_label,
     leaf_category,
     month_ordinal,
@@ -22,5 +23,5 @@ from pricelens.functions.columns import (
 __all__ = [
     "FALL", "RISE", "UNCHANGED", "direction", "iso_week_label", "leaf_category",
     "month_ordinal", "nan_to_null", "parse_day_first", "pct_change", "prior_year_label",
-    "round_exact", "round_scaled", "snapshot_date", "strip_unicode", "week_start",
+    "round_exact", "round_scaled", "snapshot_date", "strip_unicode", "week_start", "exact_mean",
 ]

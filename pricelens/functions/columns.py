@@ -126,3 +126,13 @@ def nan_to_null(x: str | Column) -> Column:
     """Turn NaN (for example from `pow` of a negative base) into null."""
     x = _col(x)
     return F.when(~F.isnan(x), x)
+
+
+def exact_mean(x: str | Column) -> Column:
+    """Arithmetic mean from an exact decimal sum and one final division.
+
+    A double sum depends on the order rows arrive in, so ranks built on a
+    mean could change with partitioning; the decimal sum does not.
+    """
+    x = _col(x)
+    return F.sum(x.cast("decimal(30,12)")).cast("double") / F.count(x)

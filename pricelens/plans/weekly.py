@@ -18,6 +18,7 @@ from pricelens.functions import direction, round_exact, round_scaled, UNCHANGED
 from pricelens.operators import history as H
 from pricelens.operators import series as S
 from pricelens.operators import trend as TR
+from pricelens.session import materialize
 from pricelens.sources.tables import read_observations
 
 
@@ -28,6 +29,12 @@ class SeriesContext:
     obs: DataFrame
     key: str = "category"
     weekly_override: DataFrame | None = None
+    spark: SparkSession | None = None
+
+    def _keep(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write a small shared table once when a session is given, so the
+        many statistics built on it never re-run the shuffles behind it."""
+        return materialize(df, self.spark, purpose) if self.spark is not None else df
 
     @cached_property
     def hist(self) -> DataFrame:
@@ -37,15 +44,15 @@ class SeriesContext:
     def weekly(self) -> DataFrame:
         if self.weekly_override is not None:
             return self.weekly_override
-        return S.weekly_median(self.hist, self.key)
+        return self._keep(S.weekly_median(self.hist, self.key), "weekly")
 
     @cached_property
     def meta(self) -> DataFrame:
-        return S.anchors(self.weekly)
+        return self._keep(S.anchors(self.weekly), "calendar")
 
     @cached_property
     def dense(self) -> DataFrame:
-        return S.densify(self.weekly, self.meta, self.key)
+        return self._keep(S.densify(self.weekly, self.meta, self.key), "dense")
 
     @cached_property
     def base(self) -> DataFrame:
@@ -117,13 +124,14 @@ class SeriesContext:
                         round_exact("wow_latest", 1).alias("wow_latest")))
 
 
-def _ctx(spark: SparkSession, data_dir: str) -> SeriesContext:
-    return SeriesContext(read_observations(spark, data_dir))
+def _ctx(spark: SparkSession, data_dir: str, shared: bool = True) -> SeriesContext:
+    """The series context of a job; `shared` writes the weekly tables once for reuse."""
+    return SeriesContext(read_observations(spark, data_dir), spark=spark if shared else None)
 
 
 def weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median shelf price per leaf category and ISO week over the deduplicated history."""
-    return _ctx(spark, data_dir).weekly
+    return _ctx(spark, data_dir, shared=False).weekly
 
 
 def with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,11 +220,11 @@ def series_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.monthly_price(_ctx(spark, data_dir).hist, stat="median")
+    return TR.monthly_price(_ctx(spark, data_dir, shared=False).hist, stat="median")
 
 
 def monthly_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.monthly_price(_ctx(spark, data_dir).hist, stat="mean")
+    return TR.monthly_price(_ctx(spark, data_dir, shared=False).hist, stat="mean")
 
 
 def monthly_from_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +232,7 @@ def monthly_from_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ctx(spark, data_dir).trend("raw")
+    return _ctx(spark, data_dir, shared=False).trend("raw")
 
 
 def linear_trend_from_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +240,7 @@ def linear_trend_from_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_trend_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = _ctx(spark, data_dir).hist
+    hist = _ctx(spark, data_dir, shared=False).hist
     return TR.linear_trend(TR.monthly_price(hist, stat="mean"), "mean_price", min_points=2)
 
 

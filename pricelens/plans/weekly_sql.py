@@ -199,11 +199,11 @@ FROM cats k""")
 
 _MONTHLY = """
 SELECT category, ((year(date) - 1970) * 12 + month(date) - 1)::INTEGER AS month_num,
-       date_trunc('month', date)::DATE AS month_start, {agg}(price) AS {name}, count(*) AS n_rows
+       date_trunc('month', date)::DATE AS month_start, {agg} AS {name}, count(*) AS n_rows
 FROM hist GROUP BY 1, 2, 3"""
 
-MONTHLY_MEDIAN_PRICE = _with(_MONTHLY.format(agg="median", name="median_price"), HISTORY_CTE)
-MONTHLY_MEAN_PRICE = _with(_MONTHLY.format(agg="avg", name="mean_price"), HISTORY_CTE)
+MONTHLY_MEDIAN_PRICE = _with(_MONTHLY.format(agg="median(price)", name="median_price"), HISTORY_CTE)
+MONTHLY_MEAN_PRICE = _with(_MONTHLY.format(agg="sum(price::DECIMAL(30,12))::DOUBLE / count(price)", name="mean_price"), HISTORY_CTE)
 
 MONTHLY_FROM_WEEKLY = _with("""
 SELECT category, ((year(week_start) - 1970) * 12 + month(week_start) - 1)::INTEGER AS month_num,
@@ -220,7 +220,7 @@ FROM ({points}) GROUP BY category"""
 _POINTS_RAW = ("SELECT category, ((year(date) - 1970) * 12 + month(date) - 1)::DOUBLE AS x, "
                "median(price) AS y FROM hist GROUP BY 1, 2")
 _POINTS_MEAN = ("SELECT category, ((year(date) - 1970) * 12 + month(date) - 1)::DOUBLE AS x, "
-                "avg(price) AS y FROM hist GROUP BY 1, 2")
+                "(sum(price::DECIMAL(30,12))::DOUBLE / count(price)) AS y FROM hist GROUP BY 1, 2")
 _POINTS_WEEKLY = ("SELECT category, ((year(week_start) - 1970) * 12 + month(week_start) - 1)::DOUBLE AS x, "
                   "median(median_price) AS y FROM weekly GROUP BY 1, 2")
 
