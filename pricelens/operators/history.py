@@ -74,7 +74,9 @@ def dedup_observations(obs: DataFrame) -> DataFrame:
     """
     rows = obs.withColumn("date", parse_day_first("date")).filter(F.col("date").isNotNull())
     rest = ["source_file", "name", "promo", "monimi_meiosi", "unit", "supplier_code"]
-    picked = F.min_by(F.struct(*rest), F.col("landed_at")).alias("_row")
+    # Among copies landed at the same earliest time, the smallest remaining values win,
+    # so the result never depends on partitioning.
+    picked = F.min_by(F.struct(*rest), F.struct("landed_at", *rest)).alias("_row")
     return (rows.groupBy(*DEDUP_KEY)
             .agg(F.min("landed_at").alias("landed_at"), picked)
             .select(*DEDUP_KEY, "landed_at", *[F.col(f"_row.{c}").alias(c) for c in rest]))
@@ -82,11 +84,16 @@ def dedup_observations(obs: DataFrame) -> DataFrame:
 
 def dedup_history(obs: DataFrame, key: str = "category") -> DataFrame:
     """Incremental-path rows: deduplicated on the incremental key, with price and category."""
-    rows = (obs.select(*DEDUP_KEY)
-            .withColumn("date", parse_day_first("date"))
-            .filter(F.col("date").isNotNull() & F.col("price").isNotNull())
-            .distinct())
-    return (rows.withColumn(key, leaf_category("category_name"))
+    rows = obs.select(*DEDUP_KEY).withColumn("date", parse_day_first("date"))
+    return dedup_parsed(rows.filter(F.col("date").isNotNull()), key)
+
+
+def dedup_parsed(rows: DataFrame, key: str = "category") -> DataFrame:
+    """Distinct incremental keys of rows whose date is already parsed, with price and category."""
+    return (rows.select(*DEDUP_KEY)
+            .filter(F.col("price").isNotNull())
+            .distinct()
+            .withColumn(key, leaf_category("category_name"))
             .filter(F.col(key).isNotNull()))
 
 
