@@ -43,6 +43,21 @@ def weekly_median(hist: DataFrame, key: str = "category", value: str = "price")
                     "median_price", "n_rows"))
 
 
+def approx_weekly_median(hist: DataFrame, key: str = "category", value: str = "price",
+                         accuracy: int = 1000) -> DataFrame:
+    """Weekly medians from a mergeable quantile sketch, for groups too large for exact medians.
+
+    The sketch keeps O(accuracy) values per group and partition whatever the
+    group size, and its rank error is at most n / accuracy; the result is
+    always one of the group's values. Row counts stay exact.
+    """
+    return (hist.groupBy(key, week_start("date").alias("week_start"))
+            .agg(F.percentile_approx(value, 0.5, accuracy).alias("median_price"),
+                 F.count(F.lit(1)).alias("n_rows"))
+            .select(key, "week_start", iso_week_label("week_start").alias("year_week"),
+                    "median_price", "n_rows"))
+
+
 def anchors(weekly: DataFrame) -> DataFrame:
     """One row of calendar metadata for a long weekly series.
 

@@ -26,7 +26,7 @@ from pricelens.sources.tables import read_observations
 class SeriesContext:
     """The shared intermediate tables of the dashboard path, built lazily from observations."""
 
-    obs: DataFrame
+    obs: DataFrame | None
     key: str = "category"
     weekly_override: DataFrame | None = None
     spark: SparkSession | None = None
@@ -134,6 +134,11 @@ def weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ctx(spark, data_dir, shared=False).weekly
 
 
+def approx_weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly medians with a bounded rank error (1/1000 of the group), exact row counts."""
+    return S.approx_weekly_median(_ctx(spark, data_dir, shared=False).hist)
+
+
 def with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf category, ISO week label and Monday for every readable observation row."""
     return H.with_calendar(read_observations(spark, data_dir))
