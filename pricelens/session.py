@@ -21,6 +21,7 @@ def build_session(master: str = "local[*]", app_name: str = "pricelens",
     """A session with the settings the jobs expect; used by tests and local runs."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
