@@ -18,8 +18,12 @@ UNCHANGED = "Αμετάβλητη"
 _DAY_FIRST = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 # A snapshot file name: data_D_M_YYYY.csv with one or two digit day and month.
 _SNAPSHOT_NAME = r"^data_([0-9]{1,2})_([0-9]{1,2})_([0-9]{4})\.csv$"
-# Leading or trailing Unicode white space (includes the no-break space).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_SPACE = ("\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+                 "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                 "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: str | Column) -> Column:
@@ -38,7 +42,7 @@ def parse_day_first(s: str | Column) -> Column:
 
 def strip_unicode(s: str | Column) -> Column:
     """Remove leading and trailing Unicode white space; Spark's trim only removes spaces."""
-    return F.regexp_replace(_col(s), _EDGE_SPACE, "")
+    return F.btrim(_col(s), F.lit(UNICODE_SPACE))
 
 
 def leaf_category(path: str | Column) -> Column:

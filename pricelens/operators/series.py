@@ -43,6 +43,22 @@ def weekly_median(hist: DataFrame, key: str = "category", value: str = "price")
                     "median_price", "n_rows"))
 
 
+def weekly_and_monthly_medians(hist: DataFrame, key: str = "category", value: str = "price") -> DataFrame:
+    """Weekly and monthly medians of the same rows in one pass.
+
+    One grouping-sets aggregate over (key, week) and (key, month): the rows
+    are read and shuffled once for both, instead of once per grain. Rows of
+    the result carry `grain` = 'week' or 'month' and the period's first day.
+    """
+    rows = hist.select(key, value, week_start("date").alias("_week"), F.trunc("date", "month").alias("_month"))
+    agg = (rows.groupingSets([[key, "_week"], [key, "_month"]], key, "_week", "_month")
+           .agg(F.median(value).alias("median_price"), F.count(F.lit(1)).alias("n_rows"),
+                F.grouping("_month").alias("_by_week")))
+    return agg.select(key, F.when(F.col("_by_week") == 1, F.lit("week")).otherwise(F.lit("month")).alias("grain"),
+                      F.when(F.col("_by_week") == 1, F.col("_week")).otherwise(F.col("_month")).alias("period_start"),
+                      "median_price", "n_rows")
+
+
 def approx_weekly_median(hist: DataFrame, key: str = "category", value: str = "price",
                          accuracy: int = 1000) -> DataFrame:
     """Weekly medians from a mergeable quantile sketch, for groups too large for exact medians.

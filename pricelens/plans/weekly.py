@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions import direction, round_exact, round_scaled, UNCHANGED
+from pricelens.functions import UNCHANGED, direction, iso_week_label, month_ordinal, round_exact, round_scaled
 from pricelens.operators import history as H
 from pricelens.operators import series as S
 from pricelens.operators import trend as TR
@@ -40,11 +40,29 @@ class SeriesContext:
     def hist(self) -> DataFrame:
         return H.history(self.obs, self.key)
 
+    @cached_property
+    def medians(self) -> DataFrame:
+        """Weekly and monthly medians of the history from one pass, written once."""
+        return self._keep(S.weekly_and_monthly_medians(self.hist, self.key), "medians")
+
     @cached_property
     def weekly(self) -> DataFrame:
         if self.weekly_override is not None:
             return self.weekly_override
-        return self._keep(S.weekly_median(self.hist, self.key), "weekly")
+        if self.spark is None:
+            return S.weekly_median(self.hist, self.key)
+        return (self.medians.filter(F.col("grain") == "week")
+                .select(self.key, F.col("period_start").alias("week_start"),
+                        iso_week_label("period_start").alias("year_week"), "median_price", "n_rows"))
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        """Monthly medians of raw prices (the full rebuild's trend input)."""
+        if self.spark is None:
+            return TR.monthly_price(self.hist, self.key, "median")
+        return (self.medians.filter(F.col("grain") == "month")
+                .select(self.key, month_ordinal("period_start").alias("month_num"),
+                        F.col("period_start").alias("month_start"), "median_price", "n_rows"))
 
     @cached_property
     def meta(self) -> DataFrame:
@@ -56,7 +74,7 @@ class SeriesContext:
 
     @cached_property
     def base(self) -> DataFrame:
-        return S.baseline(self.dense, self.meta, self.key)
+        return self._keep(S.baseline(self.dense, self.meta, self.key), "baseline")
 
     @cached_property
     def pct(self) -> DataFrame:
@@ -84,7 +102,7 @@ class SeriesContext:
 
     @cached_property
     def zscore(self) -> DataFrame:
-        return S.robust_zscore(self.keys, self.wow, self.dispersion, self.key)
+        return self._keep(S.robust_zscore(self.keys, self.wow, self.dispersion, self.key), "zscore")
 
     @cached_property
     def cagr(self) -> DataFrame:
@@ -98,7 +116,7 @@ class SeriesContext:
         """Linear trend on monthly medians of raw prices (`raw`) or of weekly medians (`weekly`)."""
         if source == "weekly":
             return TR.linear_trend(TR.monthly_from_weekly(self.weekly, self.key), "median_price", self.key)
-        return TR.linear_trend(TR.monthly_price(self.hist, self.key, "median"), "median_price", self.key)
+        return TR.linear_trend(self.monthly, "median_price", self.key)
 
     def stats(self, trend_source: str = "raw") -> DataFrame:
         """One row of headline statistics per category (see `category_stats`)."""

@@ -142,9 +142,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files cannot be split.
+
+    A table landed as a few large files with one row group each scans in a
+    few tasks, and every per-row expression before the first shuffle would
+    run there. Such a scan is redistributed round-robin; a scan that already
+    has enough partitions (the normal case for a large table) is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the landed tables from `data_dir` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
