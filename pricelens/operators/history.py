@@ -97,16 +97,26 @@ def dedup_parsed(rows: DataFrame, key: str = "category") -> DataFrame:
             .filter(F.col(key).isNotNull()))
 
 
+def newest_files(obs: DataFrame) -> DataFrame:
+    """The file names carrying the newest snapshot date, with that date.
+
+    The date is parsed from the distinct file names (a partially aggregated
+    distinct of one column), not from every row.
+    """
+    files = (obs.select("source_file").distinct()
+             .withColumn("snapshot_date", snapshot_date("source_file"))
+             .filter(F.col("snapshot_date").isNotNull()))
+    newest = files.agg(F.max("snapshot_date").alias("snapshot_date"))
+    return files.join(F.broadcast(newest), "snapshot_date", "left_semi")
+
+
 def latest_snapshot(obs: DataFrame) -> DataFrame:
     """Rows of the newest snapshot file, judged by the date in its name, not by name order.
 
-    The newest date is a one-row aggregate joined back by a broadcast
-    semi-join; with a snapshot-date partitioned layout the filter prunes files.
+    The rows are picked by a broadcast join with the newest file names,
+    which are bounded by the files landed for one day.
     """
-    dated = obs.withColumn("snapshot_date", snapshot_date("source_file"))
-    newest = dated.agg(F.max("snapshot_date").alias("snapshot_date"))
-    return dated.join(F.broadcast(newest), "snapshot_date", "left_semi").select(
-        *obs.columns, "snapshot_date")
+    return obs.join(F.broadcast(newest_files(obs)), "source_file").select(*obs.columns, "snapshot_date")
 
 
 def sort_by_date(df: DataFrame, column: str = "date") -> DataFrame:

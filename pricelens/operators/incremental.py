@@ -45,8 +45,13 @@ def newest_snapshot_rows(obs: DataFrame) -> DataFrame:
 
 def freshness(obs: DataFrame, docs: DataFrame) -> DataFrame:
     """One row: newest snapshot date, its latest data date, the stored date, and up_to_date."""
-    snap = newest_snapshot_rows(obs).agg(F.max("snapshot_date").alias("newest_snapshot_date"),
-                                         F.max("parsed_date").alias("newest_data_date"))
+    return freshness_of(newest_snapshot_rows(obs), docs)
+
+
+def freshness_of(newest: DataFrame, docs: DataFrame) -> DataFrame:
+    """The freshness row for already selected newest-snapshot rows (with `parsed_date`)."""
+    snap = newest.agg(F.max("snapshot_date").alias("newest_snapshot_date"),
+                      F.max("parsed_date").alias("newest_data_date"))
     state = docs.agg(F.max_by("last_data_date", F.struct("written_at", "doc_id")).alias("_s"))
     out = with_scalars(snap, state.select(F.try_to_date("_s").alias("state_date")))
     up = (F.col("newest_data_date").isNotNull() & F.col("state_date").isNotNull()

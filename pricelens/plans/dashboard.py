@@ -141,7 +141,8 @@ def refresh(spark: SparkSession, obs: DataFrame, docs: DataFrame,
     all snapshots when nothing is stored, and the document is rebuilt with
     the trend fitted on monthly levels of the weekly medians.
     """
-    gate = I.freshness(obs, docs).first()
+    newest = materialize(I.newest_snapshot_rows(obs), spark, "newest-snapshot")
+    gate = I.freshness_of(newest, docs).first()
     stored_doc = I.current_document(docs)
     if gate["up_to_date"]:
         return stored_doc.select(*[f.name for f in DASHBOARD.fields])
@@ -149,7 +150,7 @@ def refresh(spark: SparkSession, obs: DataFrame, docs: DataFrame,
         series = INC.bootstrap_series(obs)
         last = latest_data_date(obs)
     else:
-        update = INC.accumulated_medians(obs)
+        update = materialize(INC.accumulated_medians(obs, newest), spark, "open-week")
         series = I.upsert_week(I.import_dashboard_state(docs), update)
         last = (S.with_scalars(stored_doc.select(F.try_to_date("last_data_date").alias("_s")),
                                update.agg(F.max("last_date").alias("_u")))

@@ -34,9 +34,13 @@ def open_week(obs: DataFrame) -> DataFrame:
     return I.dominant_week(I.newest_snapshot_rows(obs))
 
 
-def accumulated_medians(obs: DataFrame) -> DataFrame:
-    """The open week's category medians from every deduplicated row of that week."""
-    rows = I.open_week_rows(obs, open_week(obs))
+def accumulated_medians(obs: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+    """The open week's category medians from every deduplicated row of that week.
+
+    `newest` may hold the newest snapshot's rows already selected (with `parsed_date`).
+    """
+    week = open_week(obs) if newest is None else I.dominant_week(newest)
+    rows = I.open_week_rows(obs, week)
     return I.week_medians(rows).select("category", "week_start", "year_week", "median_price",
                                        "n_rows", "last_date")
 
