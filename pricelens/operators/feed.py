@@ -1,11 +1,13 @@
 """Flattening of price-feed and fresh-basket documents.
 
 Each feed document carries its own merchant, supplier and category
-dictionaries, so every lookup joins on the document id as well as the
-entry id. Dictionaries are reduced to one row per (document, id) before the
-join; their size follows the number of documents, so the join strategy is
-left to adaptive execution, which broadcasts them only when their measured
-size is below the broadcast threshold.
+dictionaries, so every lookup is scoped to the document. The dictionaries
+are reduced to one row per (document, id) (first or last entry winning as
+required) and folded into one row of lookup maps per document; product
+entries join that row once on the document id and resolve every id inside
+the row, before the prices multiply the rows. The maps grow with the number
+of documents, so the join strategy is left to adaptive execution, which
+broadcasts them only when their measured size is below the threshold.
 """
 
 from __future__ import annotations
@@ -80,36 +82,61 @@ def parse_category_codes(raw: str = "category"):
     return F.from_json(F.col(raw), "array<bigint>")
 
 
-def category_lookup(products: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Per product entry: its category ids, their names joined with ', ', and the leaf.
+def _as_map(dictionary: DataFrame, id_col: str, name: str) -> DataFrame:
+    """Per document, its (id -> name) dictionary as one map (null ids can never match)."""
+    return (dictionary.filter(F.col(id_col).isNotNull())
+            .groupBy("feed_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct(id_col, "name"))).alias(name)))
+
+
+def lookup_maps(feeds: DataFrame) -> DataFrame:
+    """One row per document with its merchant, supplier and category lookups as maps.
 
-    Ids are exploded with their positions, looked up in the same document's
-    tree, and gathered back in list order. Lists are a few ids long, so the
-    regrouping holds a handful of values per product.
+    A document's dictionaries ship inside it, so each map is bounded by the
+    document; products join these rows on their document id once, and the
+    join is broadcast by adaptive execution whenever the maps are small.
     """
-    codes = products.select("feed_id", "position", parse_category_codes().alias("category_codes"))
-    exploded = codes.select("feed_id", "position", F.posexplode("category_codes").alias("idx", "uuid"))
-    named = (exploded.join(category_dictionary(feeds), ["feed_id", "uuid"], "left")
-             .groupBy("feed_id", "position")
-             .agg(F.sort_array(F.collect_list(F.struct(
-                 "idx", F.coalesce("name", F.lit(NOT_FOUND_CATEGORY)).alias("name")))).alias("_names")))
-    path = F.array_join(F.transform("_names", lambda s: s["name"]), ", ")
-    return (codes.join(named, ["feed_id", "position"], "left")
-            .select("feed_id", "position", "category_codes",
-                    F.when(F.size("category_codes") > 0, path).alias("category_name"))
+    merchants = _as_map(merchant_dictionary(feeds), "merchant_uuid", "merchant_map")
+    suppliers = _as_map(supplier_dictionary(feeds), "id", "supplier_map")
+    categories = _as_map(category_dictionary(feeds), "uuid", "category_map")
+    return (feeds.select("feed_id")
+            .join(merchants, "feed_id", "left")
+            .join(suppliers, "feed_id", "left")
+            .join(categories, "feed_id", "left"))
+
+
+def _category_name(codes: str = "category_codes", names: str = "category_map") -> F.Column:
+    """Ids in list order replaced by their names ('Not found' if unknown), joined with ', '."""
+    path = F.array_join(F.transform(codes, lambda c: F.coalesce(
+        F.try_element_at(F.col(names), c), F.lit(NOT_FOUND_CATEGORY))), ", ")
+    return F.when(F.size(codes) > 0, path)
+
+
+def category_lookup(products: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per product entry: its category ids, their names joined with ', ', and the leaf."""
+    maps = lookup_maps(feeds).select("feed_id", "category_map")
+    return (products.select("feed_id", "position", parse_category_codes().alias("category_codes"))
+            .join(maps, "feed_id", "left")
+            .select("feed_id", "position", "category_codes", _category_name().alias("category_name"))
             .withColumn("leaf", strip_unicode(F.substring_index("category_name", ",", -1))))
 
 
-def explode_prices(products: DataFrame) -> DataFrame:
-    """One row per product entry x price entry (price_index from 0); empty lists give none."""
-    extra = F.from_json("extra_fields", "struct<date: string, unit: string>")
+def explode_prices(products: DataFrame, extra: list[str] | None = None,
+                   price_fields: list[str] | None = None) -> DataFrame:
+    """One row per product entry x price entry (price_index from 0); empty lists give none.
+
+    `extra` names further product columns to carry onto every price row, and
+    `price_fields` further fields of the price entries.
+    """
+    fields = F.from_json("extra_fields", "struct<date: string, unit: string>")
     return products.select(
         "feed_id", "position", F.posexplode("prices").alias("price_index", "p"),
         F.col("barcode").alias("product_id"), "name",
-        parse_day_first(extra["date"]).alias("date"), extra["unit"].alias("unit"),
-        "monimi_meiosi", "promo", F.col("supplier").alias("supplier_code"),
+        parse_day_first(fields["date"]).alias("date"), fields["unit"].alias("unit"),
+        "monimi_meiosi", "promo", F.col("supplier").alias("supplier_code"), *(extra or []),
     ).select("*", F.col("p.merchant_uuid").alias("merchant_uuid"),
-             F.col("p.price").try_cast("double").alias("price")).drop("p")
+             F.col("p.price").try_cast("double").alias("price"),
+             *[F.col(f"p.{f}").alias(f) for f in (price_fields or [])]).drop("p")
 
 
 def normalize_feed(feeds: DataFrame, products: DataFrame) -> DataFrame:
@@ -119,16 +146,19 @@ def normalize_feed(feeds: DataFrame, products: DataFrame) -> DataFrame:
     the rows; merchant and supplier names come from the same document's
     dictionaries, the first listed entry winning.
     """
-    cats = category_lookup(products, feeds).select("feed_id", "position", "category_codes", "category_name")
-    merchants = merchant_dictionary(feeds).select(
-        "feed_id", F.col("merchant_uuid").alias("_mid"), F.col("name").alias("merchant"))
-    suppliers = supplier_dictionary(feeds).select(
-        "feed_id", F.col("id").alias("supplier_code"), F.col("name").alias("supplier_name"))
-    rows = (explode_prices(products)
-            .withColumn("_mid", F.col("merchant_uuid").try_cast("bigint"))
-            .join(cats, ["feed_id", "position"], "left")
-            .join(suppliers, ["feed_id", "supplier_code"], "left")
-            .join(merchants, ["feed_id", "_mid"], "left"))
+    def with_merchant(p):
+        name = F.try_element_at(F.col("merchant_map"), p["merchant_uuid"].try_cast("bigint"))
+        return F.struct(p["merchant_uuid"].alias("merchant_uuid"), p["price"].alias("price"),
+                        name.alias("merchant"))
+
+    named = (products.withColumn("category_codes", parse_category_codes())
+             .join(lookup_maps(feeds), "feed_id", "left")
+             .withColumn("category_name", _category_name())
+             .withColumn("supplier_name", F.try_element_at("supplier_map", F.col("supplier")))
+             .withColumn("prices", F.transform("prices", with_merchant))
+             .drop("category_map", "supplier_map", "merchant_map"))
+    rows = explode_prices(named, extra=["category_codes", "category_name", "supplier_name"],
+                          price_fields=["merchant"])
     return rows.select(
         "feed_id", F.col("position").cast("int").alias("position"),
         F.col("price_index").cast("int").alias("price_index"), "product_id", "name", "date", "unit",
