@@ -6,6 +6,7 @@ from pricelens.functions.columns import (
     UNCHANGED,
     direction,
     exact_mean,
+    format_date,
     iso_week_label,
     leaf_category,
     month_ordinal,
@@ -24,4 +25,5 @@ __all__ = [
     "FALL", "RISE", "UNCHANGED", "direction", "iso_week_label", "leaf_category",
     "month_ordinal", "nan_to_null", "parse_day_first", "pct_change", "prior_year_label",
     "round_exact", "round_scaled", "snapshot_date", "strip_unicode", "week_start", "exact_mean",
+    "format_date",
 ]

@@ -40,6 +40,11 @@ def parse_day_first(s: str | Column) -> Column:
     return F.when(s.rlike(_DAY_FIRST), F.try_to_date(s, "d-M-yyyy"))
 
 
+def format_date(d: str | Column) -> Column:
+    """ISO text (yyyy-MM-dd) of a date."""
+    return F.date_format(_col(d), "yyyy-MM-dd")
+
+
 def strip_unicode(s: str | Column) -> Column:
     """Remove leading and trailing Unicode white space; Spark's trim only removes spaces."""
     return F.btrim(_col(s), F.lit(UNICODE_SPACE))

@@ -132,6 +132,19 @@ def densify(weekly: DataFrame, meta: DataFrame, key: str = "category") -> DataFr
                     F.col("week_index").cast("int").alias("week_index"), "median_price"))
 
 
+def split_baseline(dense: DataFrame, n: int = BASELINE_WEEKS) -> tuple[DataFrame, DataFrame]:
+    """(baseline weeks, later weeks): the table's first `n` calendar weeks and the rest."""
+    return dense.filter(F.col("week_index") < n), dense.filter(F.col("week_index") >= n)
+
+
+def pivot_periods(df: DataFrame, key: str, period: str, value: str, periods: list) -> DataFrame:
+    """Long -> wide: one row per key, one column per listed period, in the listed order.
+
+    The periods are given, so the pivot needs no extra pass to discover them.
+    """
+    return df.groupBy(key).pivot(period, periods).agg(F.first(value, ignorenulls=True))
+
+
 def missing_weeks(weekly: DataFrame, meta: DataFrame) -> DataFrame:
     """Calendar weeks in which no key has a value."""
     filled = weekly.filter(F.col("median_price").isNotNull()).select("week_start").distinct()

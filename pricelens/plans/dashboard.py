@@ -130,17 +130,29 @@ def series_context(spark: SparkSession, series: DataFrame) -> SeriesContext:
     return SeriesContext(None, weekly_override=weekly, spark=spark)
 
 
+POLICIES = ("dominant_week", "all_weeks")
+
+
 def refresh(spark: SparkSession, obs: DataFrame, docs: DataFrame,
-            run_date: dt.date | None = None) -> DataFrame:
+            run_date: dt.date | None = None, policy: str = "dominant_week") -> DataFrame:
     """The daily incremental job over observations and stored documents.
 
     Gate: when the newest snapshot brings nothing newer than the stored
-    document, the stored document is returned unchanged. Otherwise the open
-    week's medians (from every deduplicated row of that week) are upserted
-    cell by cell into the stored series, or the series is bootstrapped from
-    all snapshots when nothing is stored, and the document is rebuilt with
-    the trend fitted on monthly levels of the weekly medians.
+    document, the stored document is returned unchanged. Otherwise the
+    stored series is brought forward and the document is rebuilt with the
+    trend fitted on monthly levels of the weekly medians:
+
+    - `dominant_week`: the newest snapshot's dominant week is recomputed from
+      every deduplicated row of that week and upserted cell by cell (rows of
+      other weeks in that snapshot wait for a full rebuild);
+    - `all_weeks`: every week touched by a snapshot landed after the stored
+      document was written is recomputed, so late rows and missed days are
+      absorbed too.
+
+    Without a stored document the series is bootstrapped from all snapshots.
     """
+    if policy not in POLICIES:
+        raise ValueError(f"policy must be one of {POLICIES}")
     newest = materialize(I.newest_snapshot_rows(obs), spark, "newest-snapshot")
     gate = I.freshness_of(newest, docs).first()
     stored_doc = I.current_document(docs)
@@ -149,6 +161,11 @@ def refresh(spark: SparkSession, obs: DataFrame, docs: DataFrame,
     if gate["state_date"] is None:
         series = INC.bootstrap_series(obs)
         last = latest_data_date(obs)
+    elif policy == "all_weeks":
+        series = I.refresh_weekly_state(I.import_dashboard_state(docs), stored_doc.select("written_at"), obs)
+        last = (S.with_scalars(stored_doc.select(F.try_to_date("last_data_date").alias("_s")),
+                               latest_data_date(obs).select(F.col("last_data_date").alias("_u")))
+                .select(F.greatest("_s", "_u").alias("last_data_date")))
     else:
         update = materialize(INC.accumulated_medians(obs, newest), spark, "open-week")
         series = I.upsert_week(I.import_dashboard_state(docs), update)

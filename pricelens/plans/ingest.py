@@ -72,7 +72,7 @@ def run_consolidate_baskets(spark: SparkSession, data_dir: str, output_dir: str)
 
 def consolidated_history(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(history, quarantine): distinct data rows with parsed dates, and the unreadable-date rows."""
-    return H.split_unreadable_dates(H.distinct_rows(obs))
+    return H.consolidate(obs.select(*OBSERVATION_COLUMNS), ["date"])
 
 
 def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:

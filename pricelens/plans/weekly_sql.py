@@ -134,6 +134,13 @@ FROM observations
 WHERE {parse_sql('date')} IS NOT NULL AND {leaf_sql('category_name')} IS NOT NULL
 """
 
+CALENDAR_METADATA = _with("""
+SELECT first_ws AS first_week_start, last_ws AS last_week_start, n_weeks,
+       strftime(last_ws, '%G-W%V') AS last_week, strftime(prev_ws, '%G-W%V') AS prev_week,
+       prev_ws AS prev_week_start, ly_ws AS last_year_week_start,
+       strftime(ly_ws, '%G-W%V') AS last_year_week
+FROM meta""")
+
 DENSE_WEEKLY_SERIES = _with("SELECT category, week_start, year_week, week_index, median_price FROM dense")
 
 MISSING_WEEKS = _with("""

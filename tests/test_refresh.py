@@ -60,3 +60,18 @@ def test_bootstrap_without_state(spark, obs):
     boot = incremental.bootstrap_series(obs)
     assert len(doc.categories) == boot.select("category").distinct().count()
 
+
+
+def test_all_weeks_policy_recomputes_touched_weeks(spark, obs, stored):
+    refreshed = dashboard.refresh(spark, obs, stored, run_date=dt.date(2027, 1, 1), policy="all_weeks")
+    expected = I.refresh_weekly_state(I.import_dashboard_state(stored), stored.select("written_at"), obs)
+    want = {(r.category, r.week_start.isoformat(), r.m) for r in
+            expected.select("category", "week_start", round_exact("median_price", 2).alias("m")).collect()}
+    got = series_of(refreshed)
+    assert {(c, w) for c, w, _ in got} == {(c, w) for c, w, _ in want}
+    assert got == want
+
+
+def test_unknown_policy_is_rejected(spark, obs, stored):
+    with pytest.raises(ValueError):
+        dashboard.refresh(spark, obs, stored, policy="newest_file")

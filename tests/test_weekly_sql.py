@@ -13,7 +13,7 @@ JOBS = [
     "cagr_from_baseline", "weekly_changes", "change_dispersion", "robust_zscore", "wow_summary",
     "top_wow", "top_yoy", "top_anomalies", "series_arrays", "monthly_median_price",
     "monthly_mean_price", "monthly_from_weekly", "linear_trend", "linear_trend_from_weekly",
-    "linear_trend_means", "category_stats",
+    "linear_trend_means", "category_stats", "calendar_metadata",
 ]
 
 
