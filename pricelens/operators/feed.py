@@ -173,15 +173,21 @@ def _item_fields(item: str = "item"):
     return F.array_sort(F.map_entries(keep)).cast("array<struct<key:string,value:string>>")
 
 
-def explode_basket(baskets: DataFrame) -> DataFrame:
-    """One row per retailer x item: basket_id, retailer, from, to (parsed), item_no, fields."""
-    return (baskets
-            .select("basket_id", parse_day_first("from").alias("from"), parse_day_first("to").alias("to"),
-                    F.explode("retailers").alias("retailer", "r"))
-            .select("basket_id", "retailer", "from", "to",
-                    F.posexplode("r.basket").alias("item_no", "item"))
-            .select("basket_id", "retailer", "from", "to", F.col("item_no").cast("int").alias("item_no"),
-                    _item_fields().alias("fields")))
+def explode_basket(baskets: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """One row per retailer x item: basket_id, retailer, from, to (parsed), item_no, fields.
+
+    Item keys are free, so they stay a sorted key/value list; naming `fields`
+    adds one text column per named key as well (null where an item lacks it).
+    The document's retailer and period always win over item keys of those names.
+    """
+    items = (baskets
+             .select("basket_id", parse_day_first("from").alias("from"), parse_day_first("to").alias("to"),
+                     F.explode("retailers").alias("retailer", "r"))
+             .select("basket_id", "retailer", "from", "to",
+                     F.posexplode("r.basket").alias("item_no", "item")))
+    named = [F.try_element_at("item", F.lit(f)).alias(f) for f in (fields or []) if f not in DOCUMENT_KEYS]
+    return items.select("basket_id", "retailer", "from", "to", F.col("item_no").cast("int").alias("item_no"),
+                        _item_fields().alias("fields"), *named)
 
 
 def current_baskets(baskets: DataFrame) -> DataFrame:
