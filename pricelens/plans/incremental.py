@@ -178,9 +178,3 @@ def run_refresh_weekly_state(spark: SparkSession, data_dir: str, state_dir: str)
     rows = H.dedup_history(obs).join(touched, week_start("date") == F.col("_w"), "left_semi")
     _write_rows(rows.drop("category"), state_dir)
     return spark.read.parquet(write_series_version(spark, series, state_dir))
-
-
-def series_to_weekly(series: DataFrame) -> DataFrame:
-    """Keep the non-null cells of a dense series, as the weekly table the statistics read."""
-    return series.filter(F.col("median_price").isNotNull()).select(
-        "category", "week_start", "year_week", "median_price")

@@ -142,16 +142,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Scans smaller than this are not worth redistributing.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when its files cannot be split.
 
     A table landed as a few large files with one row group each scans in a
-    few tasks, and every per-row expression before the first shuffle would
-    run there. Such a scan is redistributed round-robin; a scan that already
-    has enough partitions (the normal case for a large table) is left as it is.
+    few tasks, and the work before the first shuffle would run there. Such a
+    scan is redistributed round-robin; a small scan, or one that already has
+    enough partitions (the normal case for a large table), is left as it is.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() * 2 <= target:
         return df.repartition(target)
     return df
 

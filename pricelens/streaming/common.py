@@ -13,7 +13,6 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -73,10 +72,3 @@ def file_stream(spark: SparkSession, source: str, schema, fmt: str = "parquet",
         reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
     return reader.load(source)
 
-
-def with_batch_columns(df: DataFrame, **cols: Column) -> DataFrame:
-    return df.select("*", *[c.alias(n) for n, c in cols.items()])
-
-
-def utc_date(ts: str) -> Column:
-    return F.to_date(F.col(ts))

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import feed as FD
