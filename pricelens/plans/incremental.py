@@ -23,6 +23,7 @@ from pricelens.operators import history as H
 from pricelens.operators import incremental as I
 from pricelens.sources.sinks import write_partitions
 from pricelens.sources.tables import read_dashboard_docs, read_observations
+from pricelens.streaming.weekly import merge_batch, published_series
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,3 +179,40 @@ def run_refresh_weekly_state(spark: SparkSession, data_dir: str, state_dir: str)
     rows = H.dedup_history(obs).join(touched, week_start("date") == F.col("_w"), "left_semi")
     _write_rows(rows.drop("category"), state_dir)
     return spark.read.parquet(write_series_version(spark, series, state_dir))
+
+
+# -- daily refresh over stored rows ---------------------------------------------------------------
+
+
+def run_state_bootstrap(spark: SparkSession, obs: DataFrame, state_dir: str) -> DataFrame:
+    """Seed the row state and publish the first series from every landed snapshot.
+
+    The state layout is the one the streaming job keeps (rows by month of
+    their week, versioned weekly series), so the daily refresh and the
+    stream can share it.
+    """
+    merge_batch(spark, obs, state_dir, _version())
+    return published_series(spark, state_dir)
+
+
+def run_daily_refresh(spark: SparkSession, snapshot: DataFrame, state_dir: str,
+                      policy: str = "dominant_week") -> DataFrame:
+    """Fold one landed snapshot into the stored state and publish the updated series.
+
+    Only the stored rows of the weeks the snapshot touches are read (their
+    month folders), so the cost follows the snapshot, not the history.
+    `dominant_week` folds in the snapshot's rows of its dominant week only;
+    `all_weeks` folds in every readable row. A snapshot folded in twice
+    changes nothing.
+    """
+    rows = snapshot.withColumn("parsed_date", parse_day_first("date"))
+    if policy == "dominant_week":
+        rows = I.in_week(rows, I.dominant_week(rows), "parsed_date")
+    elif policy != "all_weeks":
+        raise ValueError("policy must be 'dominant_week' or 'all_weeks'")
+    merge_batch(spark, rows.drop("parsed_date"), state_dir, _version())
+    return published_series(spark, state_dir)
+
+
+def _version() -> int:
+    return int(time.time() * 1000)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.functions import round_exact
+from pricelens.operators import history as H
 from pricelens.operators import incremental as I
 from pricelens.plans import dashboard, incremental
 from pricelens.plans.weekly import SeriesContext
@@ -75,3 +76,18 @@ def test_all_weeks_policy_recomputes_touched_weeks(spark, obs, stored):
 def test_unknown_policy_is_rejected(spark, obs, stored):
     with pytest.raises(ValueError):
         dashboard.refresh(spark, obs, stored, policy="newest_file")
+
+
+def test_daily_refresh_over_stored_rows(spark, obs, tmp_dir):
+    """Bootstrap from every file but the newest, then fold the newest in: its dominant week
+    then holds the medians of all of that week's rows."""
+    newest = H.latest_snapshot(obs).drop("snapshot_date")
+    earlier = obs.join(newest.select("source_file").distinct(), "source_file", "left_anti")
+    incremental.run_state_bootstrap(spark, earlier, tmp_dir)
+    series = incremental.run_daily_refresh(spark, newest, tmp_dir)
+    week = incremental.open_week(obs).collect()[0].week_start
+    got = {r.category: r.median_price for r in series.filter(F.col("week_start") == F.lit(week)).collect()}
+    want = {r.category: r.median_price for r in incremental.accumulated_medians(obs).collect()}
+    assert got == want
+    again = incremental.run_daily_refresh(spark, newest, tmp_dir)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, series.collect()))
