@@ -2,8 +2,8 @@
 
 After `weekly_median` every table here is categories x weeks in size, tiny
 next to the observations. Table-wide scalars (first, last and previous week)
-are a one-row aggregate that is broadcast to the rows needing it, never
-collected to the driver. Per-category windows partition by category, so the
+are a one-row aggregate read through scalar subqueries, never collected to
+the driver. Per-category windows partition by category, so the
 work spreads over categories and no window ever sees raw observations.
 """
 
@@ -26,8 +26,13 @@ MAD_FLOOR = 0.5
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a single-row aggregate to every row (broadcast, no shuffle)."""
-    return df.crossJoin(F.broadcast(one_row))
+    """Attach the columns of a single-row table to every row as scalar subqueries.
+
+    Spark evaluates the subquery once, shares it between columns and hands
+    the values to every task; no join is planned, and a table with more than
+    one row fails instead of multiplying rows. An empty table gives nulls.
+    """
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 def weekly_median(hist: DataFrame, key: str = "category", value: str = "price") -> DataFrame:
