@@ -8,6 +8,7 @@ document's own file name and modification time identify it.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,12 +93,12 @@ def snapshot_headers(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
         finally:
             stream.close()
         if header:
-            groups.setdefault(header.lstrip("﻿"), []).append(st.getPath().toString())
+            groups.setdefault(header.lstrip("\ufeff"), []).append(st.getPath().toString())
     return groups
 
 
 def _csv_columns(header: str) -> list[str]:
-    import csv
+    """Column names of a CSV header line (quoted names may hold commas)."""
     return next(csv.reader([header]))
 
 
