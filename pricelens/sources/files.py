@@ -74,14 +74,17 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def snapshot_headers(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
-    """Header line -> files, for every CSV file matching `pattern`.
+def snapshot_headers(spark: SparkSession, pattern: str | list[str]) -> dict[str, list[str]]:
+    """Header line -> files, for every CSV file matching `pattern` (a glob or a list of paths).
 
     Only the first line of each file is read; this is file metadata, like a
     listing, and stays small however large the files are.
     """
-    jvm, fs, p = _hadoop_fs(spark, pattern)
-    statuses = fs.globStatus(p) or []
+    patterns = [pattern] if isinstance(pattern, str) else list(pattern)
+    statuses = []
+    for one in patterns:
+        jvm, fs, p = _hadoop_fs(spark, one)
+        statuses.extend(fs.globStatus(p) or [])
     groups: dict[str, list[str]] = {}
     for st in statuses:
         if st.isDirectory():
@@ -102,8 +105,8 @@ def _csv_columns(header: str) -> list[str]:
     return next(csv.reader([header]))
 
 
-def read_snapshots(spark: SparkSession, pattern: str, columns: list[str] | None = None) -> DataFrame:
-    """Every snapshot CSV matching `pattern`, columns matched by name.
+def read_snapshots(spark: SparkSession, pattern: str | list[str], columns: list[str] | None = None) -> DataFrame:
+    """Every snapshot CSV matching `pattern` (a glob or a list of paths), columns matched by name.
 
     Spark's CSV reader maps columns by position, and a snapshot's column
     order can differ (a column set conditionally moves to the end), so files

@@ -13,8 +13,20 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from pricelens.sources.files import read_snapshots
+from pricelens.sources.tables import OBSERVATIONS
+
+# The binary-file source's fixed columns.
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -72,3 +84,37 @@ def file_stream(spark: SparkSession, source: str, schema, fmt: str = "parquet",
         reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
     return reader.load(source)
 
+
+
+def landed_file_stream(spark: SparkSession, source: str, glob: str = "*.csv",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the paths of files landing in `source`, oldest first.
+
+    Only names are streamed (the binary-file source reads contents only when
+    asked for them), so a batch body can read its files with a reader of its
+    own, for example CSV files whose column order differs between files.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(source).select("path")
+
+
+def batch_paths(batch: DataFrame) -> list[str]:
+    """The file paths of one micro-batch of a `landed_file_stream` (bounded by the trigger size)."""
+    return [r.path for r in batch.select("path").collect()]
+
+
+def snapshot_stream(spark: SparkSession, source: str, fmt: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Snapshot rows (Parquet) or the paths of landed snapshot CSV files, as a stream."""
+    if fmt == "csv":
+        return landed_file_stream(spark, source, "*.csv", max_files_per_trigger)
+    return file_stream(spark, source, OBSERVATIONS, fmt, max_files_per_trigger)
+
+
+def snapshot_rows(spark: SparkSession, batch: DataFrame, fmt: str) -> DataFrame:
+    """The observation rows of one batch: the batch itself, or its CSV files read by column name."""
+    if fmt != "csv":
+        return batch
+    paths = batch_paths(batch)
+    return read_snapshots(spark, paths) if paths else spark.createDataFrame([], OBSERVATIONS)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from pricelens.functions import parse_day_first
 from pricelens.sources.tables import OBSERVATION_COLUMNS, OBSERVATIONS
-from pricelens.streaming.common import file_stream, only_new, read_state, run_available
+from pricelens.streaming.common import only_new, read_state, run_available, snapshot_rows, snapshot_stream
 
 _DATA = {f.name: f for f in OBSERVATIONS.fields}
 
@@ -48,8 +48,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> None:
 def run_history_dedup(spark: SparkSession, source: str, state_dir: str, fmt: str = "parquet",
                       max_files_per_trigger: int | None = 1) -> DataFrame:
     """Append every landed snapshot row never seen before; return the history so far."""
-    stream = file_stream(spark, source, OBSERVATIONS, fmt, max_files_per_trigger)
-    run_available(stream, lambda b, e: merge_batch(spark, b, state_dir), f"{state_dir}/checkpoint")
+    stream = snapshot_stream(spark, source, fmt, max_files_per_trigger)
+    run_available(stream, lambda b, e: merge_batch(spark, snapshot_rows(spark, b, fmt), state_dir),
+                  f"{state_dir}/checkpoint")
     return read_state(spark, f"{state_dir}/history", HISTORY)
 
 

@@ -28,8 +28,7 @@ from pyspark.sql import types as T
 
 from pricelens.functions import iso_week_label, leaf_category, parse_day_first, week_start
 from pricelens.operators.history import DEDUP_KEY
-from pricelens.sources.tables import OBSERVATIONS
-from pricelens.streaming.common import file_stream, only_new, read_state, run_available
+from pricelens.streaming.common import only_new, read_state, run_available, snapshot_rows, snapshot_stream
 
 ROW_STATE = T.StructType([
     T.StructField("product_id", T.StringType()),
@@ -132,13 +131,15 @@ def run_weekly_medians(spark: SparkSession, source: str, state_dir: str, fmt: st
                        after_batch: Callable[[SparkSession, str, int], None] | None = None) -> DataFrame:
     """Process every snapshot file landed in `source` so far and return the published series.
 
-    `after_batch(spark, state_dir, epoch)` runs once a batch's weeks are
-    published, for example to rebuild the dashboard document.
+    `fmt` is `parquet` for typed snapshot tables or `csv` for snapshot CSV
+    files, whose columns are matched by name. `after_batch(spark, state_dir,
+    epoch)` runs once a batch's weeks are published, for example to rebuild
+    the dashboard document.
     """
-    stream = file_stream(spark, source, OBSERVATIONS, fmt, max_files_per_trigger)
+    stream = snapshot_stream(spark, source, fmt, max_files_per_trigger)
 
     def body(batch: DataFrame, epoch: int) -> None:
-        merge_batch(spark, batch, state_dir, epoch)
+        merge_batch(spark, snapshot_rows(spark, batch, fmt), state_dir, epoch)
         if after_batch is not None:
             after_batch(spark, state_dir, epoch)
 

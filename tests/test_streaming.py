@@ -134,3 +134,19 @@ def test_basket_stream_refetch_replaces_period(spark, tmp_dir):
     cols = ["basket_id", "retailer", "from", "to", "item_no", "fields"]
     assert as_set(got, cols) == as_set(expected, cols)
     assert {r.basket_id for r in got.collect()} == {2}
+
+
+def test_csv_snapshots_with_drifting_headers_stream_by_column_name(spark, tmp_dir):
+    """Two CSV snapshots (made up for the test) list their columns in different orders."""
+    cols = ["product_id", "name", "date", "unit", "category_name", "category_codes", "monimi_meiosi", "promo",
+            "supplier_name", "supplier_code", "merchant", "price"]
+    moved = [c for c in cols if c != "category_name"] + ["category_name"]
+    first = ",".join(cols) + "\n" + '01,"Milk, 1l",6-1-2025,l,"Food, Dairy, Milk",[1],False,,Farm,7,Alpha,2.0\n'
+    second = ",".join(moved) + "\n" + '02,Milk 2l,7-1-2025,l,[1],False,,Farm,7,Beta,3.0,"Food, Dairy, Milk"\n'
+    source, state = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "state")
+    os.makedirs(source)
+    for name, text in [("data_6_1_2025.csv", first), ("data_7_1_2025.csv", second)]:
+        with open(os.path.join(source, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    got = SW.run_weekly_medians(spark, source, state, fmt="csv", max_files_per_trigger=1).collect()
+    assert [(r.category, r.median_price, r.n_rows) for r in got] == [("Milk", 2.5, 2)]
