@@ -18,12 +18,13 @@ from pricelens.functions.columns import (
     round_scaled,
     snapshot_date,
     strip_unicode,
+    utc_date,
     week_start,
 )
 
 __all__ = [
     "FALL", "RISE", "UNCHANGED", "direction", "iso_week_label", "leaf_category",
     "month_ordinal", "nan_to_null", "parse_day_first", "pct_change", "prior_year_label",
-    "round_exact", "round_scaled", "snapshot_date", "strip_unicode", "week_start", "exact_mean",
+    "round_exact", "round_scaled", "snapshot_date", "strip_unicode", "utc_date", "week_start", "exact_mean",
     "format_date",
 ]

@@ -40,6 +40,11 @@ def parse_day_first(s: str | Column) -> Column:
     return F.when(s.rlike(_DAY_FIRST), F.try_to_date(s, "d-M-yyyy"))
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def format_date(d: str | Column) -> Column:
     """ISO text (yyyy-MM-dd) of a date."""
     return F.date_format(_col(d), "yyyy-MM-dd")

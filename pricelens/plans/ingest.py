@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.functions import utc_date
 from pricelens.operators import feed as FD
 from pricelens.operators import history as H
 from pricelens.sources.sinks import write_basket_periods, write_by_fetch_date, write_sorted
@@ -26,7 +27,7 @@ def run_normalize_feed(spark: SparkSession, data_dir: str, output_dir: str) -> D
     """Normalise every landed feed and write the rows per fetch date (UTC)."""
     feeds = read_feeds(spark, data_dir)
     rows = FD.normalize_feed(feeds, read_feed_products(spark, data_dir))
-    dated = rows.join(feeds.select("feed_id", F.to_date("fetched_at").alias("fetch_date")), "feed_id")
+    dated = rows.join(feeds.select("feed_id", utc_date("fetched_at").alias("fetch_date")), "feed_id")
     write_by_fetch_date(dated, output_dir)
     return spark.read.parquet(output_dir)
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.functions import utc_date
 from pricelens.operators.feed import normalize_feed
 from pricelens.sources.tables import FEED_PRODUCTS, FEEDS
 from pricelens.streaming.common import file_stream, only_new, read_state, run_available
@@ -82,7 +83,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> None:
     feeds = read_state(spark, f"{state_dir}/headers", FEEDS).join(touched, "feed_id", "left_semi")
     prods = read_state(spark, f"{state_dir}/products", FEED_PRODUCTS).join(touched, "feed_id", "left_semi")
     rows = (normalize_feed(feeds, prods)
-            .join(feeds.select("feed_id", F.to_date("fetched_at").alias("fetch_date")), "feed_id"))
+            .join(feeds.select("feed_id", utc_date("fetched_at").alias("fetch_date")), "feed_id"))
     emitted = read_state(spark, f"{state_dir}/rows", ROWS).join(touched, "feed_id", "left_semi")
     (only_new(rows, emitted, ROW_KEY).select(*ROWS.fieldNames())
      .write.mode("append").partitionBy("fetch_date").parquet(f"{state_dir}/rows"))

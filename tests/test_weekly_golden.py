@@ -105,3 +105,15 @@ def test_zero_previous_median_gives_null_change(spark):
         rows, "category string, week_start date, median_price double"))
     assert ctx.wow.collect()[0].pct_change is None
     assert tuple(S.wow_summary(ctx.wow).collect()[0]) == (0, 0, 0)
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    from pricelens.functions import utc_date
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 6, 23, 30),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = df.select(utc_date("t")).collect()[0][0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tokyo == df.select(utc_date("t")).collect()[0][0]
