@@ -101,12 +101,13 @@ def week_medians(rows: DataFrame, key: str = "category") -> DataFrame:
                     "median_price", "n_rows", "last_date"))
 
 
-def upsert_week(stored: DataFrame, update: DataFrame, key: str = "category") -> DataFrame:
+def upsert_week(stored: DataFrame, update: DataFrame, key: str = "category",
+                weeks: DataFrame | None = None) -> DataFrame:
     """Cell-level upsert of fresh weekly medians into a long stored series.
 
     The update wins where it has a cell; stored cells are kept otherwise,
     new keys get null history, and the calendar is extended to cover both
-    with every Monday in between.
+    (and any further `weeks`) with every Monday in between.
     """
     cells = (stored.select(key, "week_start", F.col("median_price").alias("_old"))
              .join(update.select(key, "week_start", F.col("median_price").alias("_new"),
@@ -114,7 +115,10 @@ def upsert_week(stored: DataFrame, update: DataFrame, key: str = "category") ->
                    [key, "week_start"], "full_outer"))
     merged = cells.select(key, "week_start",
                           F.when(F.col("_in_update"), F.col("_new")).otherwise(F.col("_old")).alias("median_price"))
-    return densify_cells(merged, key, update.select("week_start"))
+    span = update.select("week_start")
+    if weeks is not None:
+        span = span.unionByName(weeks.select("week_start"))
+    return densify_cells(merged, key, span)
 
 
 def densify_cells(cells: DataFrame, key: str = "category", weeks: DataFrame | None = None) -> DataFrame:
@@ -142,8 +146,9 @@ def refresh_weekly_state(stored: DataFrame, written_at: DataFrame, obs: DataFram
     """Bring a stored series up to date with every row landed after it was written.
 
     Touched weeks (ISO weeks of the unseen rows' dates) are recomputed from
-    all deduplicated rows of those weeks, old and new; untouched weeks keep
-    the stored values.
+    all deduplicated rows of those weeks, old and new, and upserted cell by
+    cell: a recomputed median replaces the stored one, stored cells without
+    a recomputed value are kept, and the calendar covers the touched weeks.
     """
     unseen = (with_scalars(obs, written_at.select(F.col("written_at").alias("_t")))
               .filter(F.col("landed_at") > F.col("_t")))
@@ -154,12 +159,7 @@ def refresh_weekly_state(stored: DataFrame, written_at: DataFrame, obs: DataFram
             .join(F.broadcast(touched), week_start("_d") == touched["week_start"], "left_semi")
             .drop("_d"))
     fresh = week_medians(H.dedup_history(rows, key), key)
-    kept = stored.join(touched, "week_start", "left_anti")
-    cells = (kept.select(key, "week_start", "median_price")
-             .unionByName(fresh.select(key, "week_start", "median_price"))
-             .unionByName(stored.join(touched, "week_start", "left_semi")
-                          .select(key, "week_start", F.lit(None).cast("double").alias("median_price"))))
-    return densify_cells(cells, key, touched)
+    return upsert_week(stored, fresh.select(key, "week_start", "median_price"), key, touched)
 
 
 def replay_files(obs: DataFrame, key: str = "category") -> DataFrame:

@@ -93,14 +93,13 @@ _TOUCHED = f"""
 SELECT DISTINCT date_trunc('week', {_P})::DATE AS w FROM observations, doc
 WHERE observations.landed_at > doc.written_at AND {_P} IS NOT NULL"""
 
+_FRESH = f"""
+SELECT category, date_trunc('week', date)::DATE AS week_start, median(price) AS median_price FROM keyed_cat k
+WHERE EXISTS (SELECT 1 FROM ({_TOUCHED}) t WHERE t.w = date_trunc('week', k.date)::DATE) GROUP BY 1, 2"""
+
 _REFRESH_CELLS = f"""
-SELECT category, week_start, median_price FROM stored s
-WHERE NOT EXISTS (SELECT 1 FROM ({_TOUCHED}) t WHERE t.w = s.week_start)
-UNION ALL
-SELECT category, date_trunc('week', date)::DATE, median(price) FROM keyed_cat k
-WHERE EXISTS (SELECT 1 FROM ({_TOUCHED}) t WHERE t.w = date_trunc('week', k.date)::DATE) GROUP BY 1, 2
-UNION ALL
-SELECT category, week_start, NULL FROM stored s
-WHERE EXISTS (SELECT 1 FROM ({_TOUCHED}) t WHERE t.w = s.week_start)"""
+SELECT coalesce(s.category, u.category) AS category, coalesce(s.week_start, u.week_start) AS week_start,
+       CASE WHEN u.category IS NOT NULL THEN u.median_price ELSE s.median_price END AS median_price
+FROM stored s FULL OUTER JOIN ({_FRESH}) u ON s.category = u.category AND s.week_start = u.week_start"""
 
 REFRESH_WEEKLY_STATE = _with(_dense(_REFRESH_CELLS, _TOUCHED))
