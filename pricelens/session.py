@@ -36,11 +36,13 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
-    It is read from `spark.checkpoint.dir`. Only a local-mode session without
-    that setting gets a private temporary folder; a cluster session must name one.
+    It is read from `spark.checkpoint.dir` (or the folder set with
+    `setCheckpointDir`). Only a local-mode session without either gets a
+    private temporary folder; a cluster session must name one.
     """
     conf = spark.sparkContext.getConf()
-    d = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    d = (spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+         or spark.sparkContext.getCheckpointDir())
     if d:
         return d.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
