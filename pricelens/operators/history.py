@@ -119,8 +119,8 @@ def newest_files(obs: DataFrame) -> DataFrame:
     files = (obs.select("source_file").distinct()
              .withColumn("snapshot_date", snapshot_date("source_file"))
              .filter(F.col("snapshot_date").isNotNull()))
-    newest = files.agg(F.max("snapshot_date").alias("snapshot_date"))
-    return files.join(F.broadcast(newest), "snapshot_date", "left_semi")
+    newest = files.agg(F.max("snapshot_date").alias("snapshot_date")).scalar()
+    return files.filter(F.col("snapshot_date") == newest)
 
 
 def latest_snapshot(obs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Stored state is long tables (weekly series, deduplicated rows per week), so
 a refresh touches the weeks that changed instead of rebuilding everything.
 Table-wide scalars (the newest snapshot, the open week, the stored write
-time) are one-row aggregates joined by broadcast, never collected.
+time) are one-row aggregates read through scalar subqueries, never collected.
 """
 
 from __future__ import annotations
@@ -155,6 +155,7 @@ def refresh_weekly_state(stored: DataFrame, written_at: DataFrame, obs: DataFram
     touched = (unseen.select(week_start(parse_day_first("date")).alias("week_start"))
                .filter(F.col("week_start").isNotNull()).distinct())
     rows = obs.select(*H.DEDUP_KEY).withColumn("_d", parse_day_first("date"))
+    # The touched Mondays are bounded by the calendar, so broadcasting them is safe.
     rows = (rows.filter(F.col("_d").isNotNull())
             .join(F.broadcast(touched), week_start("_d") == touched["week_start"], "left_semi")
             .drop("_d"))

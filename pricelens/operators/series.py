@@ -125,7 +125,7 @@ def calendar(meta: DataFrame) -> DataFrame:
 def densify(weekly: DataFrame, meta: DataFrame, key: str = "category") -> DataFrame:
     """Every key gets every calendar Monday, with a null median where it has no data.
 
-    Each key row generates its own calendar from the broadcast bounds, so no
+    Each key row generates its own calendar from the calendar bounds, so no
     table is cross-joined with another; the left join back is on (key, week).
     """
     keys = weekly.select(key).distinct()

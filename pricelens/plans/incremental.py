@@ -173,8 +173,7 @@ def run_refresh_weekly_state(spark: SparkSession, data_dir: str, state_dir: str)
             return stored_series(docs)
         stored, written_at = stored_series(docs), I.current_document(docs).select("written_at")
     series = I.refresh_weekly_state(stored, written_at, obs)
-    unseen = obs.join(F.broadcast(written_at.select(F.col("written_at").alias("_t"))),
-                      F.col("landed_at") > F.col("_t"))
+    unseen = obs.filter(F.col("landed_at") > written_at.select("written_at").scalar())
     touched = unseen.select(week_start(parse_day_first("date")).alias("_w")).distinct()
     rows = H.dedup_history(obs).join(touched, week_start("date") == F.col("_w"), "left_semi")
     _write_rows(rows.drop("category"), state_dir)
