@@ -2,14 +2,17 @@
 
 State under `state_dir`:
 
-    history/     rows never seen before, appended with the earliest landing time of their copies
-    quarantine/  distinct rows whose date cannot be read, kept unchanged
-    checkpoint/  the stream's progress
+    history/month=<first day>/  rows never seen before, with the earliest landing time of
+                                their copies, by the month of their date
+    quarantine/                 distinct rows whose date cannot be read, kept unchanged
+    checkpoint/                 the stream's progress
 
 A batch keeps one row per group of rows equal in the twelve data columns
 (with the earliest landing time among its copies), drops those already in
 the history (null equal to null) and appends the rest, so a row arriving
-again later adds nothing and a replayed batch is harmless. Files are
+again later adds nothing and a replayed batch is harmless. The date is part
+of a row's identity, so copies share a month: a batch compares its rows
+only with the stored months it touches, never with the whole history. Files are
 expected in landing order, which makes the first appended copy the
 earliest one.
 """
@@ -30,6 +33,8 @@ HISTORY = T.StructType(
     [T.StructField(c, T.DateType() if c == "date" else _DATA[c].dataType) for c in OBSERVATION_COLUMNS]
     + [T.StructField("first_landed_at", T.TimestampType())])
 
+_STORED = T.StructType(HISTORY.fields + [T.StructField("month", T.DateType())])
+
 QUARANTINE = T.StructType(
     [_DATA[c] for c in OBSERVATION_COLUMNS] + [T.StructField("first_landed_at", T.TimestampType())])
 
@@ -37,11 +42,18 @@ QUARANTINE = T.StructType(
 def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> None:
     groups = batch.groupBy(*OBSERVATION_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
     parsed = parse_day_first("date")
-    good = groups.filter(parsed.isNotNull()).withColumn("date", parsed)
+    good = (groups.filter(parsed.isNotNull()).withColumn("date", parsed)
+            .withColumn("month", F.trunc("date", "month")).persist())
+    try:
+        months = [r.month for r in good.select("month").distinct().collect()]
+        stored = read_state(spark, f"{state_dir}/history", _STORED).filter(F.col("month").isin(months))
+        new_good = only_new(good, stored, OBSERVATION_COLUMNS)
+        (new_good.select(*_STORED.fieldNames()).repartition("month")
+         .write.mode("append").partitionBy("month").parquet(f"{state_dir}/history"))
+    finally:
+        good.unpersist()
     bad = groups.filter(parsed.isNull())
-    new_good = only_new(good, read_state(spark, f"{state_dir}/history", HISTORY), OBSERVATION_COLUMNS)
     new_bad = only_new(bad, read_state(spark, f"{state_dir}/quarantine", QUARANTINE), OBSERVATION_COLUMNS)
-    new_good.select(*HISTORY.fieldNames()).write.mode("append").parquet(f"{state_dir}/history")
     new_bad.select(*QUARANTINE.fieldNames()).write.mode("append").parquet(f"{state_dir}/quarantine")
 
 
@@ -51,7 +63,12 @@ def run_history_dedup(spark: SparkSession, source: str, state_dir: str, fmt: str
     stream = snapshot_stream(spark, source, fmt, max_files_per_trigger)
     run_available(stream, lambda b, e: merge_batch(spark, snapshot_rows(spark, b, fmt), state_dir),
                   f"{state_dir}/checkpoint")
-    return read_state(spark, f"{state_dir}/history", HISTORY)
+    return history_so_far(spark, state_dir)
+
+
+def history_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every row appended so far, without the month folder column."""
+    return read_state(spark, f"{state_dir}/history", _STORED).select(*HISTORY.fieldNames())
 
 
 def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
