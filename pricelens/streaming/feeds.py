@@ -7,14 +7,17 @@ product can miss a header that lands in a concurrent batch.
 
 State under `state_dir`:
 
-    headers/, products/   every header and product entry seen, once each
-    rows/fetch_date=<d>/  normalised observation rows, appended per fetch date (UTC)
-    checkpoint/           the stream's progress
+    headers/                    every header seen, once each (one row per document)
+    products/feed_id=<id>/      every product entry seen, once each, by document
+    rows/fetch_date=<d>/        normalised observation rows, appended per fetch date (UTC)
+    checkpoint/                 the stream's progress
 
 A batch stores its new headers and products, then normalises every stored
 product whose document has a header and whose document was touched by the
 batch, emitting only rows not emitted before. A product waiting for its
-header is thus emitted by the batch that brings the header.
+header is thus emitted by the batch that brings the header. A batch reads
+only the product folders of the documents it touches and the row folders of
+their fetch dates; both lists are bounded by the documents in the batch.
 """
 
 from __future__ import annotations
@@ -73,18 +76,22 @@ ROWS = T.StructType([
 def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> None:
     headers = _untag(batch, "header", FEEDS, "h_")
     products = _untag(batch, "product", FEED_PRODUCTS, "p_")
+    ids = [r.feed_id for r in batch.select("feed_id").distinct().collect()]
+    if not ids:
+        return
     stored_h = read_state(spark, f"{state_dir}/headers", FEEDS)
-    stored_p = read_state(spark, f"{state_dir}/products", FEED_PRODUCTS)
+    stored_p = read_state(spark, f"{state_dir}/products", FEED_PRODUCTS).filter(F.col("feed_id").isin(ids))
     only_new(headers.dropDuplicates(["feed_id"]), stored_h, ["feed_id"]).write.mode("append").parquet(
         f"{state_dir}/headers")
-    only_new(products.dropDuplicates(["feed_id", "position"]), stored_p, ["feed_id", "position"]) \
-        .write.mode("append").parquet(f"{state_dir}/products")
-    touched = batch.select("feed_id").distinct()
-    feeds = read_state(spark, f"{state_dir}/headers", FEEDS).join(touched, "feed_id", "left_semi")
-    prods = read_state(spark, f"{state_dir}/products", FEED_PRODUCTS).join(touched, "feed_id", "left_semi")
-    rows = (normalize_feed(feeds, prods)
-            .join(feeds.select("feed_id", utc_date("fetched_at").alias("fetch_date")), "feed_id"))
-    emitted = read_state(spark, f"{state_dir}/rows", ROWS).join(touched, "feed_id", "left_semi")
+    (only_new(products.dropDuplicates(["feed_id", "position"]), stored_p, ["feed_id", "position"])
+     .repartition("feed_id").write.mode("append").partitionBy("feed_id").parquet(f"{state_dir}/products"))
+    feeds = read_state(spark, f"{state_dir}/headers", FEEDS).filter(F.col("feed_id").isin(ids))
+    prods = read_state(spark, f"{state_dir}/products", FEED_PRODUCTS).filter(F.col("feed_id").isin(ids))
+    dated = feeds.select("feed_id", utc_date("fetched_at").alias("fetch_date"))
+    days = [r.fetch_date for r in dated.select("fetch_date").distinct().collect()]
+    rows = normalize_feed(feeds, prods).join(dated, "feed_id")
+    emitted = (read_state(spark, f"{state_dir}/rows", ROWS)
+               .filter(F.col("fetch_date").isin(days) & F.col("feed_id").isin(ids)))
     (only_new(rows, emitted, ROW_KEY).select(*ROWS.fieldNames())
      .write.mode("append").partitionBy("fetch_date").parquet(f"{state_dir}/rows"))
 
