@@ -117,3 +117,14 @@ def test_dashboard_document_file_round_trip(spark, tmp_dir):
               for r in I.import_dashboard_state(files.read_dashboard(spark, tmp_dir)).collect()}
     assert series == {("Milk", "2024-12-30", 2.5), ("Milk", "2025-01-06", None),
                       ("Tea", "2024-12-30", 4.0), ("Tea", "2025-01-06", None)}
+
+
+def test_named_basket_fields_become_columns(spark):
+    from pricelens.sources.tables import BASKETS
+    # made-up basket document with a free item key and a document-level key inside an item
+    doc = [(1, dt.datetime(2025, 1, 5), "6-1-2025", "12-1-2025",
+            {"Alpha": {"basket": [{"name": "milk", "origin": "GR", "to": "x"}, {"name": "tea"}]}})]
+    items = FD.explode_basket(spark.createDataFrame(doc, BASKETS), fields=["name", "origin", "to"]).orderBy("item_no")
+    assert items.columns[-2:] == ["name", "origin"]
+    assert [(r["name"], r["origin"], r["to"]) for r in items.collect()] == [
+        ("milk", "GR", dt.date(2025, 1, 12)), ("tea", None, dt.date(2025, 1, 12))]

@@ -51,3 +51,20 @@ def test_rerunning_partitioned_sinks_is_idempotent(spark, tiny, tmp_dir):
     first = ingest.run_ingest_baskets(spark, tiny, os.path.join(tmp_dir, "baskets")).count()
     again = ingest.run_ingest_baskets(spark, tiny, os.path.join(tmp_dir, "baskets"))
     assert first == again.count() == ingest.ingest_baskets(spark, tiny).count()
+
+
+def test_basket_history_is_written_by_validity_start(spark, tiny, tmp_dir):
+    written = ingest.run_consolidate_baskets(spark, tiny, os.path.join(tmp_dir, "baskets"))
+    assert written.count() == ingest.consolidate_baskets(spark, tiny).count()
+    files = sorted(f for f in os.listdir(os.path.join(tmp_dir, "baskets")) if f.endswith(".parquet"))
+    starts = [d for f in files for d in pq.read_table(os.path.join(tmp_dir, "baskets", f))["from"].to_pylist()]
+    assert starts == sorted(starts)
+
+
+def test_written_history_reads_back_typed_and_pruned(spark, tiny, tmp_dir):
+    from pricelens.sources.files import read_history
+    ingest.run_consolidate_history(spark, tiny, tmp_dir)
+    back = read_history(spark, os.path.join(tmp_dir, "history"), ["date", "price"])
+    assert back.columns == ["date", "price"]
+    assert dict(back.dtypes) == {"date": "date", "price": "double"}
+    assert back.count() == ingest.consolidate_history(spark, tiny).count()
