@@ -117,3 +117,14 @@ def test_utc_date_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert tokyo == df.select(utc_date("t")).collect()[0][0]
+
+
+def test_table_wide_values_never_multiply_rows(spark):
+    rows = spark.range(3)
+    one = spark.createDataFrame([(7,)], "v int")
+    assert [r.v for r in S.with_scalars(rows, one).collect()] == [7, 7, 7]
+    empty = spark.createDataFrame([], "v int")
+    assert [r.v for r in S.with_scalars(rows, empty).collect()] == [None, None, None]
+    two = spark.createDataFrame([(7,), (8,)], "v int")
+    with pytest.raises(Exception, match="(?i)more than one row"):
+        S.with_scalars(rows, two).collect()
