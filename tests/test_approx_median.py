@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+
 from pricelens.plans import weekly, weekly_sql
 from tests.compare import duck
 
 
-def test_within_rank_bound(spark, data_root):
-    path = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_within_rank_bound(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
     con = duck(path)
     groups = con.execute(weekly_sql.HISTORY_CTE.join(["WITH ", ""]) + """
         SELECT category, date_trunc('week', date)::DATE AS week_start, list_sort(list(price)) AS prices
