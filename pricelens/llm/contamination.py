@@ -41,6 +41,28 @@ def _with_fingerprints(df: DataFrame, window: int) -> DataFrame:
         f" flatten(transform(array({lows}), low -> {prints}))))"))
 
 
+def _screen(spark: SparkSession, docs: DataFrame, keys: DataFrame, window: int, short: list[int]) -> DataFrame:
+    """One row per document with n_words, and one with null there for each fingerprint that it
+    shares with the benchmark.
+
+    Fingerprints have no places here, which keeps this pass cheap. Runs at the end of a text
+    are cut short and may add some that others don't have; that does no harm.
+    """
+    k = (window + 1) // 2
+    grams = f"transform(h, (x, i) -> xxhash64(x, {', '.join(f'get(h, i + {j})' for j in range(1, k))}))"
+    lows = f"transform(g, (x, i) -> least(x, {', '.join(f'get(g, i + {j})' for j in range(1, window - k + 1))}))"
+    found = ["array(xxhash64('document', doc_id))",
+             f"if(size(h) < {window}, {NO_WORDS}, get(transform(array({grams}), g -> array_distinct({lows})), 0))"]
+    found += [f"if(size(h) < {n}, {NO_WORDS}, transform(sequence(1, size(h) - {n - 1}), i -> xxhash64({n}, slice(h, i, {n}))))"
+              for n in short]
+    # The outer form: for the inner one Spark adds a filter that works the array out a second time.
+    rows = (_with_hashes(docs.select("doc_id", "text"))
+            .select("doc_id", F.size("h").alias("n_words"), F.posexplode_outer(F.expr(f"concat({', '.join(found)})")).alias("pos", "key")))
+    return materialize(
+        rows.join(keys.select("key", F.lit(True).alias("known")), "key", "left").where("known or pos = 0")
+        .select("doc_id", F.when(F.col("pos") == 0, F.col("n_words")).alias("n_words")), spark, "screened")
+
+
 def _whole(n: str, words: str, at: str) -> str:
     """A fingerprint that is a passage by itself: the `n` words of an item below the window."""
     return (f"struct(xxhash64({n}, {words}) as key, {at} as at, {n} as size, {n} as need,"
@@ -66,8 +88,9 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wi
     Both sides keep the smallest k-gram hash of every sliding window and meet on it; hits are
     then extended word by word and count from `window` words on. The benchmark's fingerprints
     are written first, so that Spark knows their real size: it broadcasts a small table and
-    splits the hot keys of a large one. Documents are read once; a marker row carries each
-    document's word count through the join.
+    splits the hot keys of a large one. A first pass over all documents finds those with any
+    shared fingerprint; places and neighbouring words are worked out for these alone. Marker
+    rows carry the documents' word counts through the joins.
     """
     items = materialize(
         _with_hashes(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text"))
@@ -81,13 +104,21 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wi
         .select("key", "item_id", F.col("before").alias("item_before"), F.col("after").alias("item_after"))
         .distinct(), spark, "benchmark-fingerprints")
 
+    screened = _screen(spark, docs, wanted.select("key").distinct(), window, short)
+    suspects = materialize(screened.where("n_words is null").select(F.col("doc_id").alias("suspect")).distinct(), spark, "suspects")
+    suspect = F.col("doc_id").eqNullSafe(F.col("suspect"))
+    clean = screened.where("n_words is not null").join(suspects, suspect, "left_anti").select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+        F.expr("cast(array() as array<string>)").alias("item_ids"))
+
     texts = _with_fingerprints(_with_hashes(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")), window)
+        docs.join(suspects, suspect, "left_semi")
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")), window)
     parts = ["prints", "array(struct(xxhash64('document', row) as key, -1 as at, size(h) as size, 0 as need,"
                        f" {NO_WORDS} as before, {NO_WORDS} as after))"]
     parts += [f"if(size(h) < {n}, {'slice(prints, 1, 0)'}, transform(sequence(0, size(h) - {n}),"
               f" i -> {_whole(str(n), f'slice(h, i + 1, {n})', 'i')}))" for n in short]
-    met = (texts.select("row", "doc_id", F.inline(F.expr(f"concat({', '.join(parts)})")))
+    met = (texts.select("row", "doc_id", F.inline_outer(F.expr(f"concat({', '.join(parts)})")))
            .join(wanted, "key", "left").where("at < 0 or item_before is not null"))
     back, on = _agreement("before", "item_before"), _agreement("after", "item_after")
     extended = met.select("row", "doc_id", "at", "size", "item_id", "need", back.alias("back"), on.alias("on"))
@@ -100,7 +131,7 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wi
         F.sort_array(F.collect_set(F.when(hit, F.col("item_id")))).alias("item_ids"))
     covered = F.expr("aggregate(array_sort(spans), struct(0L as n, 0 as upto), (s, x) -> struct("
                      "s.n + greatest(x.end - greatest(x.first, s.upto), 0) as n, greatest(x.end, s.upto) as upto), s -> s.n)")
-    return found.select("doc_id", "n_words", covered.alias("n_hit"), "item_ids")
+    return found.select("doc_id", "n_words", covered.alias("n_hit"), "item_ids").unionByName(clean)
 
 
 def is_contaminated() -> Column:

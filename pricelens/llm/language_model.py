@@ -26,7 +26,7 @@ SCORED = 32_768
 
 def word_counts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """How often each word occurs in the whole texts, and one end per text."""
-    words = docs.select(F.explode(F.split(ascii_lower(F.coalesce("text", F.lit(""))), BLANKS)).alias("word")).where("word != ''")
+    words = docs.select(F.explode_outer(F.split(ascii_lower(F.coalesce("text", F.lit(""))), BLANKS)).alias("word")).where("word != ''")
     ends = docs.agg(F.count(F.lit(1)).alias("n")).where("n > 0").select(F.lit(END).alias("word"), "n")
     return materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).unionByName(ends), spark, "word-counts")
 
