@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -21,7 +23,7 @@ DIMENSIONS = 24
 NOISE = 64
 BATCH = 2_048
 EPOCHS = 3
-SCORED = 32_768
+SCORED = 2_048  # contexts at a time; their scores fit the processor's cache
 
 
 def word_counts(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -72,12 +74,25 @@ class WordClasses:
         self.unseen = (total.once or 0) / max(total.n or 0, 1)
         sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
         self.tokens, self.types = sums.n or 0, sums.v
-        self.frequent = dict(zip([*words, END.encode()], [*n.tolist(), end.n if end else 0]))
+        # The frequent words' places in `counts` and `classes`; a last entry stands for all others.
+        frequent = [*words, END.encode()]
+        self.frequent = {w: i for i, w in enumerate(frequent)}
+        self.counts = np.array([*n.tolist(), end.n if end else 0, 0], np.int64)
+        self.classes = np.array([*map(self._class, frequent), 0], np.int64)
 
-    def of(self, word: bytes) -> int:
+    def _class(self, word: bytes) -> int:
         c = self.own.get(word)
         return c if c is not None else self.starts.get(_start(word), self.rest)
 
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's count, 0 if it isn't frequent, and its class if it is known."""
+        other = len(self.counts) - 1
+        at = np.fromiter(map(self.frequent.get, words, repeat(other)), np.int64, len(words))
+        classes = self.classes[at]
+        for i in np.flatnonzero(at == other).tolist():
+            classes[i] = self.starts.get(_start(words[i]), self.rest)
+        return self.counts[at], classes
+
 
 class LogBilinear:
     """Predicts the next word's class: the vectors of the classes before it, each weighted by
@@ -127,11 +142,16 @@ class LogBilinear:
                     moved[k] += g**2
                     setattr(self, k, getattr(self, k) + 0.1 * g / np.sqrt(moved[k]))
 
-    def log10(self, before: np.ndarray) -> np.ndarray:
-        """Normalised log10 probabilities of all classes after each context."""
-        scores = np.einsum("ncd,cd->nd", self.inputs[before], self.weights) @ self.outputs.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.float32(np.log(10))
+    def log10(self, before: np.ndarray, target: np.ndarray, other: int) -> tuple[np.ndarray, np.ndarray]:
+        """Normalised log10 probabilities of the target classes, and of class `other`, after each context."""
+        wanted = sum((self.inputs * self.weights[c])[before[:, c]] for c in range(CONTEXT))
+        scores = wanted @ self.outputs.T
+        scores += self.bias
+        chosen, beside = scores[np.arange(len(scores)), target], scores[:, other].copy()
+        top = scores.max(axis=1)
+        scores -= top[:, None]
+        total = np.log(np.exp(scores, out=scores).sum(axis=1)) + top
+        return (chosen - total) / np.log(10), (beside - total) / np.log(10)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -150,8 +170,8 @@ def train_model(docs: DataFrame, classes: WordClasses) -> LogBilinear:
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").toArrow().sort_by("doc_id")["text"].to_pylist()
     words = [_words(t) for t in texts]
     flat = [w for ws in words for w in ws]
-    known = np.array([classes.of(w) for w in flat], np.int64)
-    rare = np.array([w not in classes.frequent or classes.frequent[w] == 1 for w in flat], bool)
+    n, known = classes.look_up(flat)
+    rare = n <= 1
     n_rare = max(rare.sum(), 1)
     n_unseen = classes.unseen * np.count_nonzero(known > OWN_CLASSES)
     unseen = rare & (np.random.default_rng(4).random(len(flat)) < n_unseen / n_rare)
@@ -186,15 +206,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, counts: DataFrame, classes
             words = [_words(t) for t in texts[top:top + 64]]
             sizes = np.array([len(w) for w in words], np.int64)
             flat = [w for ws in words for w in ws]
-            n = np.fromiter((cls.frequent.get(w, 0) for w in flat), np.int64, len(flat))
-            of = np.fromiter((cls.of(w) for w in flat), np.int64, len(flat))
+            n, of = cls.look_up(flat)
             before = _contexts(of, sizes, OWN_CLASSES)
             known, unknown = np.empty(len(flat)), np.empty(len(flat))
             for i in range(0, len(flat), SCORED):
                 rows = slice(i, i + SCORED)
-                p = lbl.log10(before[rows])
-                known[rows] = p[np.arange(len(p)), of[rows]] - log_mass[of[rows]]
-                unknown[rows] = p[:, cls.unknown]
+                known[rows], unknown[rows] = lbl.log10(before[rows], of[rows], cls.unknown)
+            known -= log_mass[of]
             text = np.repeat(np.arange(len(words)), sizes)
             seen = n > 0
             log_n = np.log10(n + 0.5)
