@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pricelens.llm.simhash import LOWER_BYTES
-from pricelens.llm.text import BLANKS, ascii_lower
+from pricelens.llm.text import BLANKS, ascii_lower, blocks
 from pricelens.session import materialize
 
 END = " "  # no word holds a blank
@@ -23,6 +23,7 @@ DIMENSIONS = 24
 NOISE = 64
 BATCH = 2_048
 EPOCHS = 3
+BLOCK_CHARS = 4_000_000
 SCORED = 2_048  # contexts at a time; their scores fit the processor's cache
 
 
@@ -143,15 +144,27 @@ class LogBilinear:
                     setattr(self, k, getattr(self, k) + 0.1 * g / np.sqrt(moved[k]))
 
     def log10(self, before: np.ndarray, target: np.ndarray, other: int) -> tuple[np.ndarray, np.ndarray]:
-        """Normalised log10 probabilities of the target classes, and of class `other`, after each context."""
-        wanted = sum((self.inputs * self.weights[c])[before[:, c]] for c in range(CONTEXT))
-        scores = wanted @ self.outputs.T
-        scores += self.bias
-        chosen, beside = scores[np.arange(len(scores)), target], scores[:, other].copy()
-        top = scores.max(axis=1)
-        scores -= top[:, None]
-        total = np.log(np.exp(scores, out=scores).sum(axis=1)) + top
-        return (chosen - total) / np.log(10), (beside - total) / np.log(10)
+        """Normalised log10 probabilities of the target classes, and of class `other`, after each context.
+
+        Texts repeat contexts, so the sum over all classes is taken once for each distinct one.
+        """
+        size = len(self.outputs)
+        keys, at = np.unique((before[:, 0] * size + before[:, 1]) * size + before[:, 2], return_inverse=True)
+        places = [keys // size**2, keys // size % size, keys % size]
+        wanted = sum((self.inputs * self.weights[c])[places[c]] for c in range(CONTEXT))
+        total, beside = np.empty(len(keys), np.float32), np.empty(len(keys), np.float32)
+        for i in range(0, len(keys), SCORED):
+            rows = slice(i, i + SCORED)
+            scores = wanted[rows] @ self.outputs.T
+            scores += self.bias
+            beside[rows] = scores[:, other]
+            top = scores.max(axis=1)
+            scores -= top[:, None]
+            total[rows] = np.log(np.exp(scores, out=scores).sum(axis=1)) + top
+        chosen = self.bias[target]
+        for d in range(DIMENSIONS):
+            chosen += wanted[:, d][at] * self.outputs[:, d][target]
+        return (chosen - total[at]) / np.log(10), (beside - total)[at] / np.log(10)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -201,18 +214,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, counts: DataFrame, classes
         cls, lbl = shared.value
         log_mass = np.log10(cls.mass)
         heads, rare, ends = [], [], [0]
-        texts = column.to_pylist()
-        for top in range(0, len(texts), 64):
-            words = [_words(t) for t in texts[top:top + 64]]
+        for block in blocks(column.to_pylist(), BLOCK_CHARS):
+            words = [_words(t) for t in block]
             sizes = np.array([len(w) for w in words], np.int64)
             flat = [w for ws in words for w in ws]
             n, of = cls.look_up(flat)
-            before = _contexts(of, sizes, OWN_CLASSES)
-            known, unknown = np.empty(len(flat)), np.empty(len(flat))
-            for i in range(0, len(flat), SCORED):
-                rows = slice(i, i + SCORED)
-                known[rows], unknown[rows] = lbl.log10(before[rows], of[rows], cls.unknown)
-            known -= log_mass[of]
+            known, unknown = lbl.log10(_contexts(of, sizes, OWN_CLASSES), of, cls.unknown)
+            known = known - log_mass[of]
             text = np.repeat(np.arange(len(words)), sizes)
             seen = n > 0
             log_n = np.log10(n + 0.5)
