@@ -154,5 +154,5 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame) -> DataF
 
     hashes = [F.transform("keys", lambda k: F.xxhash64(k)), F.transform("keys", lambda k: F.xxhash64(F.lit("second"), k))]
     found = parsed.withColumn("keys", keys).withColumn("found", listed("keys", *hashes))
-    return (found.withColumns({"rule": F.nullif(F.get("found", F.lit(0)), F.lit("")), "verdict": F.get("found", F.lit(1))})
+    return (found.withColumns({"rule": F.when(F.get("found", F.lit(0)) != "", F.get("found", F.lit(0))), "verdict": F.get("found", F.lit(1))})
             .drop("keys", "found"))
