@@ -153,6 +153,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame) -> DataF
         return pa.array(out, pa.list_(pa.string()))
 
     hashes = [F.transform("keys", lambda k: F.xxhash64(k)), F.transform("keys", lambda k: F.xxhash64(F.lit("second"), k))]
-    found = parsed.withColumn("keys", keys).withColumn("found", listed("keys", *hashes))
+    # Marked as not deterministic, so that later filters on the result don't draw it in and run it twice.
+    found = parsed.withColumn("keys", keys).withColumn("found", listed.asNondeterministic()("keys", *hashes))
     return (found.withColumns({"rule": F.when(F.get("found", F.lit(0)) != "", F.get("found", F.lit(0))), "verdict": F.get("found", F.lit(1))})
             .drop("keys", "found"))
