@@ -134,31 +134,37 @@ POLICIES = ("dominant_week", "all_weeks")
 
 
 def refresh(spark: SparkSession, obs: DataFrame, docs: DataFrame,
-            run_date: dt.date | None = None, policy: str = "dominant_week") -> DataFrame:
+            run_date: dt.date | None = None, policy: str = "all_weeks") -> DataFrame:
     """The daily incremental job over observations and stored documents.
 
-    Gate: when the newest snapshot brings nothing newer than the stored
-    document, the stored document is returned unchanged. Otherwise the
+    Without news the stored document is returned unchanged. Otherwise the
     stored series is brought forward and the document is rebuilt with the
     trend fitted on monthly levels of the weekly medians:
 
-    - `dominant_week`: the newest snapshot's dominant week is recomputed from
-      every deduplicated row of that week and upserted cell by cell (rows of
-      other weeks in that snapshot wait for a full rebuild);
-    - `all_weeks`: every week touched by a snapshot landed after the stored
-      document was written is recomputed, so late rows and missed days are
-      absorbed too.
+    - `all_weeks`: any row landed after the stored document was written is
+      news. Every week that such rows touch is recomputed, so late rows,
+      corrections and missed days are absorbed too;
+    - `dominant_week`: only a newest snapshot with a later data date is news.
+      Its dominant week is recomputed from every deduplicated row of that
+      week and upserted cell by cell (rows of other weeks in that snapshot
+      wait for a full rebuild).
 
     Without a stored document the series is bootstrapped from all snapshots.
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
-    newest = materialize(I.newest_snapshot_rows(obs), spark, "newest-snapshot")
-    gate = I.freshness_of(newest, docs).first()
     stored_doc = I.current_document(docs)
-    if gate["up_to_date"]:
+    written = stored_doc.select("written_at").first()
+    if written is None:
+        up_to_date = False
+    elif policy == "all_weeks":
+        up_to_date = obs.filter(F.col("landed_at") > F.lit(written["written_at"])).isEmpty()
+    else:
+        newest = materialize(I.newest_snapshot_rows(obs), spark, "newest-snapshot")
+        up_to_date = I.freshness_of(newest, docs).first()["up_to_date"]
+    if up_to_date:
         return stored_doc.select(*[f.name for f in DASHBOARD.fields])
-    if gate["state_date"] is None:
+    if written is None:
         series = INC.bootstrap_series(obs)
         last = latest_data_date(obs)
     elif policy == "all_weeks":
@@ -177,8 +183,8 @@ def refresh(spark: SparkSession, obs: DataFrame, docs: DataFrame,
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily refresh of the stored dashboard document from the newest snapshot."""
-    return refresh(spark, read_observations(spark, data_dir), read_dashboard_docs(spark, data_dir))
+    """Daily refresh of the stored dashboard document from the newest snapshot's week."""
+    return refresh(spark, read_observations(spark, data_dir), read_dashboard_docs(spark, data_dir), policy="dominant_week")
 
 
 def run_refresh_dashboard(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

@@ -190,18 +190,18 @@ def run_state_bootstrap(spark: SparkSession, obs: DataFrame, state_dir: str) ->
     their week, versioned weekly series), so the daily refresh and the
     stream can share it.
     """
-    merge_batch(spark, obs, state_dir, _version())
+    merge_batch(spark, obs, state_dir)
     return published_series(spark, state_dir)
 
 
 def run_daily_refresh(spark: SparkSession, snapshot: DataFrame, state_dir: str,
-                      policy: str = "dominant_week") -> DataFrame:
+                      policy: str = "all_weeks") -> DataFrame:
     """Fold one landed snapshot into the stored state and publish the updated series.
 
     Only the stored rows of the weeks the snapshot touches are read (their
     month folders), so the cost follows the snapshot, not the history.
-    `dominant_week` folds in the snapshot's rows of its dominant week only;
-    `all_weeks` folds in every readable row. A snapshot folded in twice
+    `all_weeks` folds in every readable row; `dominant_week` folds in the
+    snapshot's rows of its dominant week only and forgets the others. A snapshot folded in twice
     changes nothing.
     """
     rows = snapshot.withColumn("parsed_date", parse_day_first("date"))
@@ -209,9 +209,5 @@ def run_daily_refresh(spark: SparkSession, snapshot: DataFrame, state_dir: str,
         rows = I.in_week(rows, I.dominant_week(rows), "parsed_date")
     elif policy != "all_weeks":
         raise ValueError("policy must be 'dominant_week' or 'all_weeks'")
-    merge_batch(spark, rows.drop("parsed_date"), state_dir, _version())
+    merge_batch(spark, rows.drop("parsed_date"), state_dir)
     return published_series(spark, state_dir)
-
-
-def _version() -> int:
-    return int(time.time() * 1000)

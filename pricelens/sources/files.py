@@ -20,7 +20,6 @@ from pricelens.sources.tables import (
     FEED_PRODUCTS,
     FEEDS,
     OBSERVATIONS,
-    spread,
 )
 
 # Product entries as they appear inside a feed document (category kept as raw JSON text).
@@ -100,6 +99,10 @@ def snapshot_headers(spark: SparkSession, pattern: str | list[str]) -> dict[str,
     return groups
 
 
+# Without these a row says nothing about a price.
+KEY_COLUMNS = ("product_id", "date", "merchant", "price")
+
+
 def _csv_columns(header: str) -> list[str]:
     """Column names of a CSV header line (quoted names may hold commas)."""
     return next(csv.reader([header]))
@@ -111,17 +114,18 @@ def read_snapshots(spark: SparkSession, pattern: str | list[str], columns: list[
     Spark's CSV reader maps columns by position, and a snapshot's column
     order can differ (a column set conditionally moves to the end), so files
     are grouped by header and each group is read once with its own column
-    order, then the groups are unioned by name. A group lacking a required
-    column is rejected; unreadable files are skipped; no files give an empty
-    table. Each row carries its file name and landing time.
+    order, then the groups are unioned by name. A column that a file lacks is
+    null in its rows; a file without one of the key columns stops the read,
+    and the error names it. Unreadable files are skipped; no files give an
+    empty table. Each row carries its file name and landing time.
     """
     wanted = columns or [f.name for f in OBSERVATIONS.fields if f.name not in ("source_file", "landed_at")]
     frames = []
     for header, files in snapshot_headers(spark, pattern).items():
         cols = _csv_columns(header)
-        missing = [c for c in wanted if c not in cols and c != "category_name"]
+        missing = [c for c in KEY_COLUMNS if c in wanted and c not in cols]
         if missing:
-            continue
+            raise ValueError(f"no column {', '.join(missing)} in {', '.join(files)}")
         schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
         frames.append(spark.read.schema(schema)
                       .option("header", True).option("escape", '"').option("multiLine", True)
@@ -134,7 +138,7 @@ def read_snapshots(spark: SparkSession, pattern: str | list[str], columns: list[
     rows = union_snapshots(frames)
     typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in rows.columns
              else F.lit(None).cast(f.dataType).alias(f.name) for f in OBSERVATIONS.fields]
-    return spread(rows.select(*typed))
+    return rows.select(*typed)
 
 
 def union_snapshots(frames: list[DataFrame]) -> DataFrame:
@@ -148,7 +152,7 @@ def read_history(spark: SparkSession, path: str, columns: list[str] | None = Non
     schema = T.StructType([T.StructField(f.name, T.DateType() if f.name == "date" else f.dataType)
                            for f in OBSERVATIONS.fields if f.name not in ("source_file", "landed_at")])
     reader = spark.read.schema(schema)
-    df = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+    df = reader.option("header", True).option("escape", '"').csv(path) if fmt == "csv" else reader.parquet(path)
     return df.select(*(columns or schema.fieldNames()))
 
 
@@ -162,7 +166,7 @@ def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
 def write_snapshot(rows: DataFrame, path: str, snapshot_date, fmt: str = "csv") -> None:
     """One day's snapshot rows; a rerun for the same day replaces only that day."""
     dated = rows.withColumn("snapshot_date", F.lit(snapshot_date).cast("date"))
-    (dated.repartition(1).write.mode("overwrite")
+    (dated.hint("rebalance").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", True).option("escape", '"')
      .partitionBy("snapshot_date").format(fmt).save(path))

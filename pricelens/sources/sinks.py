@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Replace exactly the partitions present in `df`, keeping every other partition."""
-    (df.repartition(*partition_cols)
+    """Replace exactly the partitions present in `df`, keeping every other partition.
+
+    Rows are gathered by partition; Spark divides a large one among tasks.
+    """
+    (df.hint("rebalance", *partition_cols)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
@@ -34,10 +37,12 @@ def write_sorted(df: DataFrame, path: str, sort_col: str, fmt: str = "parquet")
     """A history in ascending `sort_col` order: range-partitioned files, each sorted.
 
     Reading the files in name order yields the global order without a
-    single-task sort.
+    single-task sort. Rows that tie are ordered by their hash, so one date
+    with very many rows is spread over several files.
     """
-    (df.orderBy(F.asc_nulls_last(sort_col))
-     .write.mode("overwrite").format(fmt).option("header", True).save(path))
+    others = [c for c, kind in df.dtypes if c != sort_col and not kind.startswith("map")]
+    (df.orderBy(F.asc_nulls_last(sort_col), *([F.xxhash64(*others)] if others else []))
+     .write.mode("overwrite").format(fmt).option("header", True).option("escape", '"').save(path))
 
 
 def write_snapshot_csv(rows: DataFrame, path: str) -> None:

@@ -33,7 +33,9 @@ HISTORY = T.StructType(
     [T.StructField(c, T.DateType() if c == "date" else _DATA[c].dataType) for c in OBSERVATION_COLUMNS]
     + [T.StructField("first_landed_at", T.TimestampType())])
 
-_STORED = T.StructType(HISTORY.fields + [T.StructField("month", T.DateType())])
+# Rows are told apart by the date's text as it came: 6-1-2025 and 06-01-2025 are two rows.
+_STORED = T.StructType(HISTORY.fields + [T.StructField("date_text", T.StringType()), T.StructField("month", T.DateType())])
+_KEY = [c if c != "date" else "date_text" for c in OBSERVATION_COLUMNS]
 
 QUARANTINE = T.StructType(
     [_DATA[c] for c in OBSERVATION_COLUMNS] + [T.StructField("first_landed_at", T.TimestampType())])
@@ -42,12 +44,12 @@ QUARANTINE = T.StructType(
 def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> None:
     groups = batch.groupBy(*OBSERVATION_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
     parsed = parse_day_first("date")
-    good = (groups.filter(parsed.isNotNull()).withColumn("date", parsed)
+    good = (groups.filter(parsed.isNotNull()).withColumn("date_text", F.col("date")).withColumn("date", parsed)
             .withColumn("month", F.trunc("date", "month")).persist())
     try:
         months = [r.month for r in good.select("month").distinct().collect()]
         stored = read_state(spark, f"{state_dir}/history", _STORED).filter(F.col("month").isin(months))
-        new_good = only_new(good, stored, OBSERVATION_COLUMNS)
+        new_good = only_new(good, stored, _KEY)
         (new_good.select(*_STORED.fieldNames()).repartition("month")
          .write.mode("append").partitionBy("month").parquet(f"{state_dir}/history"))
     finally:
@@ -67,7 +69,7 @@ def run_history_dedup(spark: SparkSession, source: str, state_dir: str, fmt: str
 
 
 def history_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every row appended so far, without the month folder column."""
+    """Every row appended so far, in the columns of the consolidated history."""
     return read_state(spark, f"{state_dir}/history", _STORED).select(*HISTORY.fieldNames())
 
 

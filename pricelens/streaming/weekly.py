@@ -75,11 +75,13 @@ def _stored_rows(spark: SparkSession, state_dir: str, weeks: list, months: list)
             .filter(F.col("month").isin(months) & F.col("week_start").isin(weeks)))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str, epoch: int) -> list:
+def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
     """Fold one batch into the state and publish a new series version; returns the touched Mondays.
 
     The touched Mondays are a short list bounded by the calendar, used as
-    partition filters.
+    partition filters. Versions are numbered on from the newest one, whoever
+    wrote it. A batch replayed after a failure adds no rows and publishes the
+    same series again.
     """
     keys = batch_keys(batch).persist()
     try:
@@ -93,34 +95,33 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str, epoch: in
          .repartition("month").sortWithinPartitions("week_start")
          .write.mode("append").partitionBy("month").parquet(f"{state_dir}/rows"))
         recomputed = week_medians_from_rows(_stored_rows(spark, state_dir, weeks, months))
-        previous = published_series(spark, state_dir, before=epoch)
+        previous = published_series(spark, state_dir)
         kept = previous.filter(~F.col("week_start").isin(weeks))
-        version = f"{state_dir}/weekly/v={epoch:012d}"
+        number = max([_number(v) for v in _versions(spark, f"{state_dir}/weekly")], default=0) + 1
+        version = f"{state_dir}/weekly/v={number:012d}"
         kept.unionByName(recomputed).write.mode("overwrite").parquet(version)
         return weeks
     finally:
         keys.unpersist()
 
 
+def _number(version: str) -> int:
+    return int(version.split("=", 1)[1])
+
+
 def _versions(spark: SparkSession, folder: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(root)
-                  if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+    return sorted((s.getPath().getName() for s in fs.listStatus(root)
+                   if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))), key=_number)
 
 
-def published_series(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
-    """The newest complete weekly medians: category, week_start, year_week, median_price, n_rows.
-
-    With `before`, the newest version written by an earlier batch, so a
-    replayed batch never reads the version it is rewriting.
-    """
+def published_series(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest complete weekly medians: category, week_start, year_week, median_price, n_rows."""
     versions = _versions(spark, f"{state_dir}/weekly")
-    if before is not None:
-        versions = [v for v in versions if int(v.split("=", 1)[1]) < before]
     if not versions:
         return spark.createDataFrame([], WEEKLY_STATE)
     return spark.read.schema(WEEKLY_STATE).parquet(f"{state_dir}/weekly/{versions[-1]}")
@@ -139,7 +140,7 @@ def run_weekly_medians(spark: SparkSession, source: str, state_dir: str, fmt: st
     stream = snapshot_stream(spark, source, fmt, max_files_per_trigger)
 
     def body(batch: DataFrame, epoch: int) -> None:
-        merge_batch(spark, snapshot_rows(spark, batch, fmt), state_dir, epoch)
+        merge_batch(spark, snapshot_rows(spark, batch, fmt), state_dir)
         if after_batch is not None:
             after_batch(spark, state_dir, epoch)
 

@@ -12,6 +12,10 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
+from pyspark.sql import functions as F
+
 from pricelens.operators import feed as FD
 from pricelens.operators import incremental as I
 from pricelens.sources import files
@@ -128,3 +132,41 @@ def test_named_basket_fields_become_columns(spark):
     assert items.columns[-2:] == ["name", "origin"]
     assert [(r["name"], r["origin"], r["to"]) for r in items.collect()] == [
         ("milk", "GR", dt.date(2025, 1, 12)), ("tea", None, dt.date(2025, 1, 12))]
+
+
+def test_snapshot_without_a_column_keeps_its_rows(spark, tmp_dir):
+    """Made-up files: one has no promo column, one no price."""
+    head = "product_id,name,date,merchant,price"
+    for name, text in {"data_1_1_2025.csv": head + ",promo\n1,Tea,01-01-2025,A,1.5,yes\n",
+                       "data_2_1_2025.csv": head + "\n2,Tea,02-01-2025,A,2.5\n"}.items():
+        with open(os.path.join(tmp_dir, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = {r.product_id: (r.promo, r.price) for r in files.read_snapshots(spark, os.path.join(tmp_dir, "data_*.csv")).collect()}
+    assert rows == {"1": ("yes", 1.5), "2": (None, 2.5)}
+    with open(os.path.join(tmp_dir, "data_3_1_2025.csv"), "w", encoding="utf-8") as f:
+        f.write("product_id,date,merchant\n3,03-01-2025,A\n")
+    with pytest.raises(ValueError, match="price in .*data_3_1_2025.csv"):
+        files.read_snapshots(spark, os.path.join(tmp_dir, "data_*.csv"))
+
+
+def test_csv_history_keeps_quoted_names(spark, tmp_dir):
+    from pricelens.sources.sinks import write_sorted
+    schema = files.read_history(spark, tmp_dir, fmt="csv").schema
+    row = {f.name: None for f in schema} | {"name": 'Milk, "fresh", 1L', "merchant": "A", "price": 2.0}
+    write_sorted(spark.createDataFrame([row], schema), os.path.join(tmp_dir, "history"), "date", "csv")
+    back = files.read_history(spark, os.path.join(tmp_dir, "history"), fmt="csv").first()
+    assert (back.name, back.merchant, back.price) == (row["name"], "A", 2.0)
+
+
+def test_one_dominant_date_is_written_as_several_files(spark, tmp_dir):
+    from pricelens.sources.sinks import write_sorted
+    rows = spark.range(200_000).select(F.when(F.col("id") % 10 == 0, "2025-01-01").otherwise("2025-01-02").cast("date").alias("date"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_sorted(rows, os.path.join(tmp_dir, "history"), "date")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = spark.read.parquet(os.path.join(tmp_dir, "history")).groupBy(F.input_file_name().alias("f")).agg(
+        F.min("date").alias("low"), F.max("date").alias("high")).orderBy("f").collect()
+    assert sum(str(p.high) == "2025-01-02" for p in parts) > 1
+    assert all(a.high <= b.low for a, b in zip(parts, parts[1:]))

@@ -38,7 +38,7 @@ def series_of(doc):
 
 
 def test_refresh_upserts_open_week(spark, obs, stored):
-    refreshed = dashboard.refresh(spark, obs, stored, run_date=dt.date(2027, 1, 1))
+    refreshed = dashboard.refresh(spark, obs, stored, run_date=dt.date(2027, 1, 1), policy="dominant_week")
     expected = I.upsert_week(I.import_dashboard_state(stored), incremental.accumulated_medians(obs))
     want = {(r.category, r.week_start.isoformat(), r.m) for r in
             expected.select("category", "week_start", round_exact("median_price", 2).alias("m")).collect()}
@@ -51,7 +51,7 @@ def test_refresh_upserts_open_week(spark, obs, stored):
 
 def test_up_to_date_state_is_returned_unchanged(spark, obs, stored):
     far = stored.withColumn("last_data_date", F.lit("2099-01-01"))
-    again = dashboard.refresh(spark, obs, far)
+    again = dashboard.refresh(spark, obs, far, policy="dominant_week")
     assert again.collect()[0] == far.select(*DASHBOARD.fieldNames()).collect()[0]
 
 
@@ -84,10 +84,28 @@ def test_daily_refresh_over_stored_rows(spark, obs, tmp_dir):
     newest = H.latest_snapshot(obs).drop("snapshot_date")
     earlier = obs.join(newest.select("source_file").distinct(), "source_file", "left_anti")
     incremental.run_state_bootstrap(spark, earlier, tmp_dir)
-    series = incremental.run_daily_refresh(spark, newest, tmp_dir)
+    series = incremental.run_daily_refresh(spark, newest, tmp_dir, "dominant_week")
     week = incremental.open_week(obs).collect()[0].week_start
     got = {r.category: r.median_price for r in series.filter(F.col("week_start") == F.lit(week)).collect()}
     want = {r.category: r.median_price for r in incremental.accumulated_medians(obs).collect()}
     assert got == want
-    again = incremental.run_daily_refresh(spark, newest, tmp_dir)
+    again = incremental.run_daily_refresh(spark, newest, tmp_dir, "dominant_week")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, series.collect()))
+
+
+def test_late_rows_and_corrections_are_news(spark, obs, stored, tmp_dir):
+    """Rows landed later count even if no data date is newer: here a made-up correction of old rows."""
+    seen = obs.filter(F.col("landed_at") <= F.lit(CUT))
+    assert dashboard.refresh(spark, seen, stored).collect()[0] == stored.select(*DASHBOARD.fieldNames()).collect()[0]
+    late = seen.filter("price > 0").withColumn("price", F.col("price") * 10).withColumn("landed_at", F.lit(CUT + dt.timedelta(days=1)))
+    seen.unionByName(late).write.parquet(f"{tmp_dir}/obs")
+    assert series_of(dashboard.refresh(spark, spark.read.parquet(f"{tmp_dir}/obs"), stored)) != series_of(stored)
+
+
+def test_daily_refresh_stores_rows_of_other_weeks_and_versions_rise(spark, obs, tmp_dir):
+    newest = H.latest_snapshot(obs).drop("snapshot_date")
+    incremental.run_state_bootstrap(spark, obs.join(newest.select("source_file").distinct(), "source_file", "left_anti"), tmp_dir)
+    got = incremental.run_daily_refresh(spark, newest, tmp_dir)
+    full = incremental.run_state_bootstrap(spark, obs, tmp_dir + "/full")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+    assert sorted(os.listdir(tmp_dir + "/weekly")) == ["v=000000000001", "v=000000000002"]

@@ -73,7 +73,7 @@ def test_weekly_medians_stream_equals_batch_with_restart_and_replay(spark, tmp_d
     cols = ["category", "week_start", "year_week", "median_price", "n_rows"]
     assert as_set(got, cols) == as_set(expected, cols)
     assert ("Milk", dt.date(2025, 1, 6)) in {(c, w) for c, w, *_ in as_set(got, cols)}
-    SW.merge_batch(spark, spark.createDataFrame(FILES[3], OBSERVATIONS), state, 99)
+    SW.merge_batch(spark, spark.createDataFrame(FILES[3], OBSERVATIONS), state)
     assert as_set(SW.published_series(spark, state), cols) == as_set(expected, cols)
 
 
@@ -150,3 +150,12 @@ def test_csv_snapshots_with_drifting_headers_stream_by_column_name(spark, tmp_di
             fh.write(text)
     got = SW.run_weekly_medians(spark, source, state, fmt="csv", max_files_per_trigger=1).collect()
     assert [(r.category, r.median_price, r.n_rows) for r in got] == [("Milk", 2.5, 2)]
+
+
+def test_dates_written_differently_are_different_rows(spark, tmp_dir):
+    row = FILES[0][0]
+    at = OBSERVATIONS.fieldNames().index("date")
+    for text in ("6-1-2025", "06-01-2025", "6-1-2025"):
+        one = tuple(text if i == at else v for i, v in enumerate(row))
+        SH.merge_batch(spark, spark.createDataFrame([one], OBSERVATIONS), tmp_dir)
+    assert SH.history_so_far(spark, tmp_dir).count() == 2
