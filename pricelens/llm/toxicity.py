@@ -108,11 +108,11 @@ class ToxicTagger:
 def train_tagger(texts: list[str], toxic: np.ndarray) -> ToxicTagger:
     """Label the words of toxic texts, then fit the tagger on them; no texts give one that finds nothing."""
     tagger = ToxicTagger()
-    t = Tokens(texts, letters_only=True) if texts else None
-    if t is not None:
-        features = _features(t)
-        text = np.repeat(np.arange(len(texts)), np.diff(t.offsets))
-        tagger.fit(features, t.offsets, label_words(features, text, toxic))
+    if texts:
+        found = [(_features(t), np.diff(t.offsets)) for t in (Tokens(b, letters_only=True) for b in blocks(texts))]
+        features, sizes = (np.concatenate(x) for x in zip(*found))
+        text = np.repeat(np.arange(len(texts)), sizes)
+        tagger.fit(features, np.concatenate([[0], np.cumsum(sizes)]), label_words(features, text, toxic))
     return tagger
 
 
