@@ -139,12 +139,13 @@ def explode_prices(products: DataFrame, extra: list[str] | None = None,
              *[F.col(f"p.{f}").alias(f) for f in (price_fields or [])]).drop("p")
 
 
-def normalize_feed(feeds: DataFrame, products: DataFrame) -> DataFrame:
+def normalize_feed(feeds: DataFrame, products: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Observation rows from feed documents: one per product and merchant price.
 
     Category names are resolved per product entry before the prices multiply
     the rows; merchant and supplier names come from the same document's
-    dictionaries, the first listed entry winning.
+    dictionaries, the first listed entry winning. `extra` names further
+    product columns to keep.
     """
     def with_merchant(p):
         name = F.try_element_at(F.col("merchant_map"), p["merchant_uuid"].try_cast("bigint"))
@@ -157,14 +158,14 @@ def normalize_feed(feeds: DataFrame, products: DataFrame) -> DataFrame:
              .withColumn("supplier_name", F.try_element_at("supplier_map", F.col("supplier")))
              .withColumn("prices", F.transform("prices", with_merchant))
              .drop("category_map", "supplier_map", "merchant_map"))
-    rows = explode_prices(named, extra=["category_codes", "category_name", "supplier_name"],
+    rows = explode_prices(named, extra=["category_codes", "category_name", "supplier_name", *(extra or [])],
                           price_fields=["merchant"])
     return rows.select(
         "feed_id", F.col("position").cast("int").alias("position"),
         F.col("price_index").cast("int").alias("price_index"), "product_id", "name", "date", "unit",
         "category_name", "category_codes", "monimi_meiosi", "promo",
         F.coalesce("supplier_name", F.lit(NOT_FOUND_NAME)).alias("supplier_name"), "supplier_code",
-        F.coalesce("merchant", F.lit(NOT_FOUND_NAME)).alias("merchant"), "merchant_uuid", "price")
+        F.coalesce("merchant", F.lit(NOT_FOUND_NAME)).alias("merchant"), "merchant_uuid", "price", *(extra or []))
 
 
 def _item_fields(item: str = "item"):
@@ -209,3 +210,22 @@ def consolidate_baskets(baskets: DataFrame) -> DataFrame:
     return (explode_basket(baskets)
             .filter(F.col("from").isNotNull() & F.col("to").isNotNull())
             .select("retailer", "from", "to", "fields").distinct())
+
+
+def merge_baskets(archived: DataFrame, documents: DataFrame) -> DataFrame:
+    """One basket history from archived items (a map `item` each) and fetched documents.
+
+    Documents name the retailer and period of their items, archived items carry them as
+    columns. Empty and null fields don't count, so an item is the same in either form. Items
+    whose period can't be read are left out; equal ones are kept once.
+    """
+    place = [F.try_element_at("item", F.lit(k)).alias(k) for k in DOCUMENT_KEYS]
+    filed = archived.select(*place, _item_fields().alias("fields"))
+    fetched = (documents.select("from", "to", F.explode("retailers").alias("retailer", "r"))
+               .select("retailer", "from", "to", F.explode("r.basket").alias("item"))
+               .select("retailer", "from", "to", _item_fields().alias("fields")))
+    return (filed.unionByName(fetched)
+            .select("retailer", parse_day_first("from").alias("from"), parse_day_first("to").alias("to"),
+                    F.filter("fields", lambda e: e["value"] != "").alias("fields"))
+            .filter(F.col("from").isNotNull() & F.col("to").isNotNull())
+            .distinct())

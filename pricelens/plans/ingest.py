@@ -1,14 +1,19 @@
-"""Ingest and consolidation jobs: feed documents, baskets and the snapshot history."""
+"""Ingest and consolidation jobs: feed documents, baskets and the snapshot history.
+
+A job named `run_...` writes its outputs under the folder it is given. The plain name does the
+same in a new folder below the cluster's shared one, and returns the rows read back from there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions import utc_date
+from pricelens.functions import parse_day_first, utc_date
 from pricelens.operators import feed as FD
 from pricelens.operators import history as H
-from pricelens.sources.sinks import write_basket_periods, write_by_fetch_date, write_sorted
+from pricelens.session import materialize, new_work_dir
+from pricelens.sources.sinks import read_basket_periods, write_basket_periods, write_by_fetch_date, write_sorted
 from pricelens.sources.tables import (
     OBSERVATION_COLUMNS,
     read_baskets,
@@ -20,16 +25,20 @@ from pricelens.sources.tables import (
 
 def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation rows from the landed feed documents, names resolved per document."""
-    return FD.normalize_feed(read_feeds(spark, data_dir), read_feed_products(spark, data_dir))
+    return run_normalize_feed(spark, data_dir, new_work_dir(spark, "feed-rows")).drop("fetch_date")
 
 
 def run_normalize_feed(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Normalise every landed feed and write the rows per fetch date (UTC)."""
     feeds = read_feeds(spark, data_dir)
-    rows = FD.normalize_feed(feeds, read_feed_products(spark, data_dir))
-    dated = rows.join(feeds.select("feed_id", utc_date("fetched_at").alias("fetch_date")), "feed_id")
+    return _store_feed_rows(feeds, FD.normalize_feed(feeds, read_feed_products(spark, data_dir)), output_dir)
+
+
+def _store_feed_rows(feeds: DataFrame, rows: DataFrame, output_dir: str) -> DataFrame:
+    """Write normalised rows by the day their document was fetched and read them back."""
+    dated = rows.join(feeds.select("feed_id", utc_date("fetched_at").alias("fetch_date")), "feed_id", "left")
     write_by_fetch_date(dated, output_dir)
-    return spark.read.parquet(output_dir)
+    return rows.sparkSession.read.schema(dated.schema).parquet(output_dir).select(*dated.columns)
 
 
 def category_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,24 +62,39 @@ def category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.ingest_baskets(read_baskets(spark, data_dir))
+    """Basket items of the latest fetch of every validity period."""
+    return run_ingest_baskets(spark, data_dir, new_work_dir(spark, "basket-periods"))
 
 
 def run_ingest_baskets(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write one output per validity period; a later fetch of a period replaces it."""
-    write_basket_periods(FD.ingest_baskets(read_baskets(spark, data_dir)), output_dir)
-    return spark.read.parquet(output_dir)
+    """Write one output per validity period; a later fetch of a period replaces it, even an empty one."""
+    baskets = read_baskets(spark, data_dir)
+    items = FD.ingest_baskets(baskets)
+    periods = baskets.select(parse_day_first("from").alias("from"), parse_day_first("to").alias("to"))
+    write_basket_periods(items, output_dir, periods)
+    return read_basket_periods(spark, output_dir, items.schema)
 
 
 def consolidate_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.consolidate_baskets(read_baskets(spark, data_dir))
+    """Every basket item ever fetched, once."""
+    return run_consolidate_baskets(spark, data_dir, new_work_dir(spark, "basket-history"))
 
 
 def run_consolidate_baskets(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the basket history by validity start."""
     write_sorted(FD.consolidate_baskets(read_baskets(spark, data_dir)), output_dir, "from")
     return spark.read.parquet(output_dir)
 
 
+def merge_basket_files(archived: DataFrame, documents: DataFrame, output_dir: str) -> DataFrame:
+    """Merge archived basket items with fetched documents and write the history by validity start.
+
+    The inputs come from `read_basket_csv` and `read_basket_feed`.
+    """
+    write_sorted(FD.merge_baskets(archived, documents), output_dir, "from")
+    return archived.sparkSession.read.parquet(output_dir)
+
+
 def consolidated_history(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(history, quarantine): distinct data rows with parsed dates, and the unreadable-date rows."""
     return H.consolidate(obs.select(*OBSERVATION_COLUMNS), ["date"])
@@ -78,8 +102,9 @@ def consolidated_history(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, typed observation history (rows with unreadable dates set aside)."""
-    good, _ = consolidated_history(read_observations(spark, data_dir))
-    return good.select(*OBSERVATION_COLUMNS)
+    output_dir = new_work_dir(spark, "history")
+    run_consolidate_history(spark, data_dir, output_dir)
+    return spark.read.parquet(f"{output_dir}/history")
 
 
 def run_consolidate_history(spark: SparkSession, data_dir: str, output_dir: str) -> dict:
@@ -101,3 +126,26 @@ def run_consolidate_history(spark: SparkSession, data_dir: str, output_dir: str)
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the newest snapshot file by the date in its name."""
     return H.latest_snapshot(read_observations(spark, data_dir))
+
+
+def update_price_archive(snapshots: DataFrame, feeds: DataFrame, products: DataFrame, output_dir: str) -> DataFrame:
+    """The daily ingest: merge newly landed feed documents with the archived snapshots.
+
+    `snapshots` comes from `read_snapshots`, `feeds` and `products` from `read_price_feed`.
+    Under `output_dir` each document's rows are stored as the snapshot of its fetch day
+    (snapshots), all distinct rows form the history in date order (history), and rows whose
+    date can't be read are set aside with the date as it was written (quarantine). Both
+    sources take one form first: empty text is null, dates are dates, category codes a list.
+    """
+    spark = snapshots.sparkSession
+    dated = products.withColumn("date_text", F.get_json_object("extra_fields", "$.date"))
+    fetched = _store_feed_rows(feeds, FD.normalize_feed(feeds, dated, ["date_text"]), f"{output_dir}/snapshots")
+    archived = snapshots.withColumn("category_codes", FD.parse_category_codes("category_codes"))
+    rows = (archived.select(*OBSERVATION_COLUMNS)
+            .unionByName(fetched.withColumn("date", F.col("date_text")).select(*OBSERVATION_COLUMNS)))
+    texts = [c for c, kind in rows.dtypes if kind == "string"]
+    rows = materialize(rows.withColumns({c: F.nullif(c, F.lit("")) for c in texts}), spark, "archive-rows")
+    good, bad = H.split_unreadable_dates(rows)
+    write_sorted(good.distinct(), f"{output_dir}/history", "date")
+    bad.distinct().write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    return spark.read.parquet(f"{output_dir}/history")

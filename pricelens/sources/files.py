@@ -9,6 +9,7 @@ document's own file name and modification time identify it.
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pricelens.sources.tables import (
     DASHBOARD,
     FEED_PRODUCTS,
     FEEDS,
+    OBSERVATION_COLUMNS,
     OBSERVATIONS,
 )
 
@@ -47,13 +49,17 @@ def _document_id() -> F.Column:
 
 
 def read_price_feed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Landed feed documents as (headers, product entries) in the shapes of `feeds` and `feed_products`."""
+    """Landed feed documents as (headers, product entries) in the shapes of `feeds` and `feed_products`.
+
+    The headers also have `file_path`, where each document landed.
+    """
     docs = (spark.read.schema(FEED_DOCUMENT).option("multiLine", True).json(path)
             .select(_document_id().alias("feed_id"),
                     F.col("_metadata.file_modification_time").alias("fetched_at"),
                     F.col("_metadata.file_name").alias("source_file"),
+                    F.col("_metadata.file_path").alias("file_path"),
                     F.col("context.MAPP_PRODUCTS.result").alias("r")))
-    headers = docs.select("feed_id", "fetched_at", "source_file", "r.merchants", "r.suppliers", "r.categories")
+    headers = docs.select("feed_id", "fetched_at", "source_file", "r.merchants", "r.suppliers", "r.categories", "file_path")
     products = (docs.select("feed_id", F.posexplode("r.products").alias("position", "p"))
                 .select("feed_id", F.col("position").cast("int").alias("position"), "p.*"))
     return headers, products.select(*FEED_PRODUCTS.fieldNames())
@@ -108,37 +114,69 @@ def _csv_columns(header: str) -> list[str]:
     return next(csv.reader([header]))
 
 
-def read_snapshots(spark: SparkSession, pattern: str | list[str], columns: list[str] | None = None) -> DataFrame:
+def read_csv_groups(spark: SparkSession, pattern: str | list[str]) -> Iterator[tuple[list[str], list[str], DataFrame]]:
+    """CSV files grouped by header: the column names, the files, and their records.
+
+    Spark's CSV reader maps columns by position, so files that share a header are read at once
+    and their columns are named c0, c1 and so on; names may then be free, repeated or empty.
+    All values are text; an empty field, quoted or not, is null. Empty files are left out.
+    """
+    for header, files in snapshot_headers(spark, pattern).items():
+        names = _csv_columns(header)
+        places = [f"c{i}" for i in range(len(names))]
+        rows = (spark.read.schema(", ".join(f"{c} string" for c in places))
+                .option("header", True).option("escape", '"').option("multiLine", True)
+                .option("ignoreCorruptFiles", True).csv(files))
+        yield names, files, rows.select(*[F.nullif(c, F.lit("")).alias(c) for c in places], file_metadata().alias("_file"))
+
+
+def file_metadata() -> F.Column:
+    """Path, name and landing time of the file that a row comes from."""
+    return F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("name"),
+                    F.col("_metadata.file_modification_time").alias("landed_at"))
+
+
+def _typed(text: F.Column, kind: T.DataType) -> F.Column:
+    """A CSV value as `kind`, null if it isn't one; whole numbers may be written with decimals."""
+    return text.try_cast("decimal(38, 6)").try_cast(kind) if isinstance(kind, T.LongType) else text.try_cast(kind)
+
+
+def read_snapshots(spark: SparkSession, pattern: str | list[str], columns: list[str] | None = None,
+                   required: tuple[str, ...] = KEY_COLUMNS, with_path: bool = False) -> DataFrame:
     """Every snapshot CSV matching `pattern` (a glob or a list of paths), columns matched by name.
 
-    Spark's CSV reader maps columns by position, and a snapshot's column
-    order can differ (a column set conditionally moves to the end), so files
-    are grouped by header and each group is read once with its own column
-    order, then the groups are unioned by name. A column that a file lacks is
-    null in its rows; a file without one of the key columns stops the read,
-    and the error names it. Unreadable files are skipped; no files give an
-    empty table. Each row carries its file name and landing time.
+    A snapshot's column order can differ (a column set conditionally moves to the end), so each
+    group of files with one header is read with its own order. A column that a file lacks is
+    null in its rows and others than a snapshot's are ignored; a file without one of the
+    `required` columns stops the read, and the error names it. Unreadable files are skipped; no
+    files give an empty table. Each row carries its file name and landing time, and `with_path`
+    adds the file's path as `file_path`.
     """
-    wanted = columns or [f.name for f in OBSERVATIONS.fields if f.name not in ("source_file", "landed_at")]
+    wanted = columns or OBSERVATION_COLUMNS
+    path = [T.StructField("file_path", T.StringType())] if with_path else []
     frames = []
-    for header, files in snapshot_headers(spark, pattern).items():
-        cols = _csv_columns(header)
-        missing = [c for c in KEY_COLUMNS if c in wanted and c not in cols]
+    for names, files, rows in read_csv_groups(spark, pattern):
+        missing = [c for c in required if c in wanted and c not in names]
         if missing:
             raise ValueError(f"no column {', '.join(missing)} in {', '.join(files)}")
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-        frames.append(spark.read.schema(schema)
-                      .option("header", True).option("escape", '"').option("multiLine", True)
-                      .option("ignoreCorruptFiles", True)
-                      .csv(files)
-                      .select("*", F.col("_metadata.file_name").alias("source_file"),
-                              F.col("_metadata.file_modification_time").alias("landed_at")))
-    if not frames:
-        return spark.createDataFrame([], OBSERVATIONS)
-    rows = union_snapshots(frames)
-    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in rows.columns
-             else F.lit(None).cast(f.dataType).alias(f.name) for f in OBSERVATIONS.fields]
-    return rows.select(*typed)
+        value = {"source_file": F.col("_file.name"), "landed_at": F.col("_file.landed_at"), "file_path": F.col("_file.path"),
+                 **{c: F.col(f"c{names.index(c)}") for c in wanted if c in names}}
+        frames.append(rows.select(*[_typed(value.get(f.name, F.lit(None).cast("string")), f.dataType).alias(f.name)
+                                    for f in [*OBSERVATIONS.fields, *path]]))
+    return union_snapshots(frames) if frames else spark.createDataFrame([], T.StructType([*OBSERVATIONS.fields, *path]))
+
+
+def read_basket_csv(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
+    """Items of archived basket CSV files: one row per record, its columns as the map `item`.
+
+    The columns are free and differ between files; empty fields are left out.
+    """
+    frames = []
+    for names, _, rows in read_csv_groups(spark, pattern):
+        entries = F.array(*[F.struct(F.lit(n).alias("key"), F.col(f"c{i}").alias("value"))
+                            for i, n in enumerate(names) if n not in names[:i]])
+        frames.append(rows.select(F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull())).alias("item")))
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], "item map<string, string>")
 
 
 def union_snapshots(frames: list[DataFrame]) -> DataFrame:

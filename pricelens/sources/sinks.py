@@ -6,8 +6,9 @@ partitions (fetch dates, validity periods) it writes and leaves the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -28,11 +29,22 @@ def write_by_fetch_date(rows: DataFrame, path: str) -> None:
     write_partitions(rows, path, ["fetch_date"])
 
 
-def write_basket_periods(items: DataFrame, path: str) -> None:
-    """One output per validity period (`from`, `to`); a later fetch replaces that period."""
+def write_basket_periods(items: DataFrame, path: str, periods: DataFrame | None = None) -> None:
+    """One output per validity period (`from`, `to`); a later fetch replaces that period.
+
+    `periods` names the periods fetched. Each gets one row without an item, so that a fetch
+    that came back empty replaces the earlier items too; `read_basket_periods` leaves it out.
+    """
+    if periods is not None:
+        items = items.unionByName(periods.select("from", "to").distinct(), allowMissingColumns=True)
     write_partitions(items, path, ["from", "to"])
 
 
+def read_basket_periods(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The items of all periods written under `path`."""
+    return spark.read.schema(schema).parquet(path).filter(F.col("item_no").isNotNull()).select(*schema.fieldNames())
+
+
 def write_sorted(df: DataFrame, path: str, sort_col: str, fmt: str = "parquet") -> None:
     """A history in ascending `sort_col` order: range-partitioned files, each sorted.
 
@@ -45,12 +57,6 @@ def write_sorted(df: DataFrame, path: str, sort_col: str, fmt: str = "parquet")
      .write.mode("overwrite").format(fmt).option("header", True).option("escape", '"').save(path))
 
 
-def write_snapshot_csv(rows: DataFrame, path: str) -> None:
-    """Snapshot rows as CSV with a header, quoting by doubling quotes."""
-    (rows.write.mode("overwrite").option("header", True).option("escape", '"')
-     .csv(path))
-
-
 def write_dashboard(doc: DataFrame, path: str) -> None:
     """The one-row dashboard document as UTF-8 JSON, nulls written explicitly."""
     doc.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
