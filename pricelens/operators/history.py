@@ -20,6 +20,7 @@ from pricelens.functions import (
     snapshot_date,
     week_start,
 )
+from pricelens.session import materialize
 from pricelens.sources.tables import OBSERVATION_COLUMNS
 
 # The incremental path's duplicate key: a corrected price adds a row, a promo change does not.
@@ -110,23 +111,31 @@ def dedup_parsed(rows: DataFrame, key: str = "category") -> DataFrame:
             .filter(F.col(key).isNotNull()))
 
 
-def newest_files(obs: DataFrame) -> DataFrame:
-    """The file names carrying the newest snapshot date, with that date.
+def file_weeks(obs: DataFrame) -> DataFrame:
+    """Rows and latest date per snapshot file and ISO week, written once as a small table.
 
-    The date is parsed from the distinct file names (a partially aggregated
-    distinct of one column), not from every row.
+    Which file is newest, how fresh it is and which week it is about can all be read from it,
+    so only its columns are scanned for these questions, and only once. The week is null for
+    rows with unreadable dates; `snapshot_date` comes from the file's name.
     """
-    files = (obs.select("source_file").distinct()
-             .withColumn("snapshot_date", snapshot_date("source_file"))
-             .filter(F.col("snapshot_date").isNotNull()))
-    newest = files.agg(F.max("snapshot_date").alias("snapshot_date")).scalar()
-    return files.filter(F.col("snapshot_date") == newest)
+    return materialize(
+        obs.select("source_file", parse_day_first("date").alias("_d"))
+        .groupBy("source_file", week_start("_d").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.max("_d").alias("last_date"))
+        .withColumn("snapshot_date", snapshot_date("source_file")), obs.sparkSession, "file-weeks")
 
 
-def latest_snapshot(obs: DataFrame) -> DataFrame:
-    """Rows of the newest snapshot file, judged by the date in its name, not by name order.
+def newest_file_weeks(obs: DataFrame) -> DataFrame:
+    """The rows of `file_weeks` about the newest snapshot, judged by the date in the file name."""
+    weeks = file_weeks(obs)
+    return weeks.filter(F.col("snapshot_date") == weeks.agg(F.max("snapshot_date").alias("d")).scalar())
 
-    The rows are picked by a broadcast join with the newest file names,
-    which are bounded by the files landed for one day.
-    """
-    return obs.join(F.broadcast(newest_files(obs)), "source_file").select(*obs.columns, "snapshot_date")
+
+def rows_of_files(obs: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The observations of the files in a `file_weeks` table, with their snapshot date."""
+    return obs.join(weeks.select("source_file", "snapshot_date").distinct(), "source_file").select(*obs.columns, "snapshot_date")
+
+
+def latest_snapshot(obs: DataFrame) -> DataFrame:
+    """Rows of the newest snapshot file, judged by the date in its name, not by name order."""
+    return rows_of_files(obs, newest_file_weeks(obs))

@@ -38,20 +38,15 @@ def import_dashboard_state(docs: DataFrame) -> DataFrame:
                     F.get("c.weekly_median", F.col("i")).alias("median_price")))
 
 
-def newest_snapshot_rows(obs: DataFrame) -> DataFrame:
-    """Rows of the newest snapshot with the day-first date parsed (null if unreadable)."""
-    return H.latest_snapshot(obs).withColumn("parsed_date", parse_day_first("date"))
-
-
 def freshness(obs: DataFrame, docs: DataFrame) -> DataFrame:
     """One row: newest snapshot date, its latest data date, the stored date, and up_to_date."""
-    return freshness_of(newest_snapshot_rows(obs), docs)
+    return freshness_of(H.newest_file_weeks(obs), docs)
 
 
 def freshness_of(newest: DataFrame, docs: DataFrame) -> DataFrame:
-    """The freshness row for already selected newest-snapshot rows (with `parsed_date`)."""
+    """The freshness row from the newest snapshot's `file_weeks`."""
     snap = newest.agg(F.max("snapshot_date").alias("newest_snapshot_date"),
-                      F.max("parsed_date").alias("newest_data_date"))
+                      F.max("last_date").alias("newest_data_date"))
     state = docs.agg(F.max_by("last_data_date", F.struct("written_at", "doc_id")).alias("_s"))
     out = with_scalars(snap, state.select(F.try_to_date("_s").alias("state_date")))
     up = (F.col("newest_data_date").isNotNull() & F.col("state_date").isNotNull()
@@ -59,10 +54,12 @@ def freshness_of(newest: DataFrame, docs: DataFrame) -> DataFrame:
     return out.select("newest_snapshot_date", "newest_data_date", "state_date", up.alias("up_to_date"))
 
 
-def dominant_week(rows: DataFrame, date_col: str = "parsed_date") -> DataFrame:
-    """The ISO week holding most rows (ties to the latest week); empty when no row has a date."""
-    counts = (rows.filter(F.col(date_col).isNotNull())
-              .groupBy(week_start(date_col).alias("week_start")).agg(F.count(F.lit(1)).alias("n_rows")))
+def dominant_week(weeks: DataFrame) -> DataFrame:
+    """The ISO week holding most rows (ties to the latest week); empty when no row has a date.
+
+    `weeks` has week_start and n_rows, possibly from several files.
+    """
+    counts = weeks.filter(F.col("week_start").isNotNull()).groupBy("week_start").agg(F.sum("n_rows").alias("n_rows"))
     best = counts.agg(F.max_by(F.struct("week_start", "n_rows"), F.struct("n_rows", "week_start")).alias("b"))
     return (best.filter(F.col("b").isNotNull())
             .select("b.week_start", iso_week_label("b.week_start").alias("year_week"), "b.n_rows"))
@@ -77,8 +74,9 @@ def in_week(rows: DataFrame, week: DataFrame, date_col: str) -> DataFrame:
 
 def dominant_week_rows(obs: DataFrame) -> DataFrame:
     """The newest snapshot's rows inside its dominant week, all columns plus the parsed date."""
-    rows = newest_snapshot_rows(obs)
-    return in_week(rows, dominant_week(rows), "parsed_date").select(
+    newest = H.newest_file_weeks(obs)
+    rows = H.rows_of_files(obs, newest).withColumn("parsed_date", parse_day_first("date"))
+    return in_week(rows, dominant_week(newest), "parsed_date").select(
         *[f.name for f in OBSERVATIONS.fields], "parsed_date")
 
 
@@ -155,9 +153,8 @@ def refresh_weekly_state(stored: DataFrame, written_at: DataFrame, obs: DataFram
     touched = (unseen.select(week_start(parse_day_first("date")).alias("week_start"))
                .filter(F.col("week_start").isNotNull()).distinct())
     rows = obs.select(*H.DEDUP_KEY).withColumn("_d", parse_day_first("date"))
-    # The touched Mondays are bounded by the calendar, so broadcasting them is safe.
     rows = (rows.filter(F.col("_d").isNotNull())
-            .join(F.broadcast(touched), week_start("_d") == touched["week_start"], "left_semi")
+            .join(touched, week_start("_d") == touched["week_start"], "left_semi")
             .drop("_d"))
     fresh = week_medians(H.dedup_history(rows, key), key)
     return upsert_week(stored, fresh.select(key, "week_start", "median_price"), key, touched)

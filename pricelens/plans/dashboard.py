@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions import parse_day_first
+from pricelens.operators import history as H
 from pricelens.operators import incremental as I
 from pricelens.operators import series as S
 from pricelens.plans import incremental as INC
@@ -110,19 +111,40 @@ def latest_data_date(obs: DataFrame) -> DataFrame:
 
 
 def dashboard_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full rebuild of the dashboard document from every observation."""
-    obs = read_observations(spark, data_dir)
-    ctx = SeriesContext(obs, spark=spark)
-    return document(ctx, latest_data_date(obs))
+    """Full rebuild of the dashboard document from every observation, as written."""
+    return run_dashboard(spark, data_dir, new_work_dir(spark, "dashboard"))
 
 
 def run_dashboard(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
     """Rebuild the document and write it as JSON with explicit nulls."""
-    doc = dashboard_document(spark, data_dir)
-    write_dashboard(doc, output_path)
+    obs = read_observations(spark, data_dir)
+    last = materialize(latest_data_date(obs), spark, "last-date")
+    write_dashboard(document(SeriesContext(obs, spark=spark), last), output_path)
     return spark.read.schema(DASHBOARD).json(output_path)
 
 
+def highlight_rows(docs: DataFrame) -> DataFrame:
+    """The weekly highlights of dashboard documents as flat rows, one per list and rank."""
+    def ranked(name: str, pct: str, zscore: str, earlier: str) -> str:
+        return (f"transform(weekly_highlights.{name}, (x, i) -> struct('{name}' as list, i + 1 as rank, x.name as name,"
+                f" x.{pct} as pct_change, {zscore} as zscore, x.current_median as current_median,"
+                f" x.{earlier} as earlier_median, cast(null as bigint) as n_categories))")
+
+    nothing = "cast(null as double)"
+    counts = ", ".join(
+        f"struct('wow_summary' as list, {i} as rank, '{n}' as name, {nothing} as pct_change, {nothing} as zscore,"
+        f" {nothing} as current_median, {nothing} as earlier_median, weekly_highlights.wow_summary.{n} as n_categories)"
+        for i, n in enumerate(("increase", "decrease", "unchanged"), 1))
+    lists = [ranked("top5_wow", "pct_change", nothing, "prev_median"), ranked("top5_yoy", "pct_change", nothing, "last_year_median"),
+             ranked("top5_zscore", "wow_pct", "x.zscore", "prev_median"), f"array({counts})"]
+    return docs.select(F.inline(F.expr(f"concat({', '.join(lists)})")))
+
+
+def dashboard_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highlights that the rebuilt dashboard document shows, as flat rows."""
+    return highlight_rows(dashboard_document(spark, data_dir))
+
+
 def series_context(spark: SparkSession, series: DataFrame) -> SeriesContext:
     """A context whose weekly table is the non-null cells of a stored dense series."""
     weekly = materialize(series.filter(F.col("median_price").isNotNull())
@@ -133,13 +155,23 @@ def series_context(spark: SparkSession, series: DataFrame) -> SeriesContext:
 POLICIES = ("dominant_week", "all_weeks")
 
 
-def refresh(spark: SparkSession, obs: DataFrame, docs: DataFrame,
-            run_date: dt.date | None = None, policy: str = "all_weeks") -> DataFrame:
+def refresh(spark: SparkSession, obs: DataFrame, docs: DataFrame, run_date: dt.date | None = None,
+            policy: str = "all_weeks", state_dir: str | None = None) -> DataFrame:
     """The daily incremental job over observations and stored documents.
 
-    Without news the stored document is returned unchanged. Otherwise the
-    stored series is brought forward and the document is rebuilt with the
-    trend fitted on monthly levels of the weekly medians:
+    Without news the stored document is returned unchanged. Otherwise the stored series is
+    brought forward and the document is rebuilt with the trend fitted on monthly levels of the
+    weekly medians. See `refresh_series` for the policies.
+    """
+    series, last = refresh_series(spark, obs, docs, policy, state_dir)
+    if last is None:
+        return I.current_document(docs).select(*[f.name for f in DASHBOARD.fields])
+    return document(series_context(spark, series), last, run_date, trend_source="weekly")
+
+
+def refresh_series(spark: SparkSession, obs: DataFrame, docs: DataFrame, policy: str = "all_weeks",
+                   state_dir: str | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Bring the stored weekly series forward; returns it with the latest data date (one row).
 
     - `all_weeks`: any row landed after the stored document was written is
       news. Every week that such rows touch is recomputed, so late rows,
@@ -147,48 +179,53 @@ def refresh(spark: SparkSession, obs: DataFrame, docs: DataFrame,
     - `dominant_week`: only a newest snapshot with a later data date is news.
       Its dominant week is recomputed from every deduplicated row of that
       week and upserted cell by cell (rows of other weeks in that snapshot
-      wait for a full rebuild).
+      wait for a full rebuild). The week's rows are kept under `state_dir`
+      and count again in the next run that is given the same folder.
 
-    Without a stored document the series is bootstrapped from all snapshots.
+    Without a stored document the series is bootstrapped from all snapshots. Without news it is
+    the stored one and there is no date.
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
     stored_doc = I.current_document(docs)
     written = stored_doc.select("written_at").first()
     if written is None:
-        up_to_date = False
-    elif policy == "all_weeks":
-        up_to_date = obs.filter(F.col("landed_at") > F.lit(written["written_at"])).isEmpty()
-    else:
-        newest = materialize(I.newest_snapshot_rows(obs), spark, "newest-snapshot")
-        up_to_date = I.freshness_of(newest, docs).first()["up_to_date"]
-    if up_to_date:
-        return stored_doc.select(*[f.name for f in DASHBOARD.fields])
-    if written is None:
-        series = INC.bootstrap_series(obs)
-        last = latest_data_date(obs)
-    elif policy == "all_weeks":
-        series = I.refresh_weekly_state(I.import_dashboard_state(docs), stored_doc.select("written_at"), obs)
-        last = (S.with_scalars(stored_doc.select(F.try_to_date("last_data_date").alias("_s")),
-                               latest_data_date(obs).select(F.col("last_data_date").alias("_u")))
-                .select(F.greatest("_s", "_u").alias("last_data_date")))
+        return INC.bootstrap_series(obs), latest_data_date(obs)
+    stored = I.import_dashboard_state(docs)
+    if policy == "all_weeks":
+        if obs.filter(F.col("landed_at") > F.lit(written["written_at"])).isEmpty():
+            return stored, None
+        series = I.refresh_weekly_state(stored, stored_doc.select("written_at"), obs)
+        newest = latest_data_date(obs).select(F.col("last_data_date").alias("_u"))
     else:
-        update = materialize(INC.accumulated_medians(obs, newest), spark, "open-week")
-        series = I.upsert_week(I.import_dashboard_state(docs), update)
-        last = (S.with_scalars(stored_doc.select(F.try_to_date("last_data_date").alias("_s")),
-                               update.agg(F.max("last_date").alias("_u")))
-                .select(F.greatest("_s", "_u").alias("last_data_date")))
-    ctx = series_context(spark, series)
-    return document(ctx, last, run_date, trend_source="weekly")
+        files = H.newest_file_weeks(obs)
+        if I.freshness_of(files, docs).first()["up_to_date"]:
+            return stored, None
+        update = materialize(INC.accumulate(spark, obs, I.dominant_week(files), state_dir or new_work_dir(spark, "weekly-state")),
+                             spark, "open-week")
+        series = I.upsert_week(stored, update)
+        newest = update.agg(F.max("last_date").alias("_u"))
+    last = S.with_scalars(stored_doc.select(F.try_to_date("last_data_date").alias("_s")), newest)
+    return series, materialize(last.select(F.greatest("_s", "_u").alias("last_data_date")), spark, "last-date")
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily refresh of the stored dashboard document from the newest snapshot's week."""
-    return refresh(spark, read_observations(spark, data_dir), read_dashboard_docs(spark, data_dir), policy="dominant_week")
+    """Daily refresh of the stored dashboard document from the newest snapshot's week, as written."""
+    return run_refresh_dashboard(spark, data_dir, new_work_dir(spark, "dashboard"))
+
+
+def run_refresh_dashboard(spark: SparkSession, data_dir: str, output_path: str, policy: str = "dominant_week",
+                          state_dir: str | None = None) -> DataFrame:
+    """Run the daily refresh and write the new document."""
+    write_dashboard(refresh(spark, read_observations(spark, data_dir), read_dashboard_docs(spark, data_dir),
+                            policy=policy, state_dir=state_dir), output_path)
+    return spark.read.schema(DASHBOARD).json(output_path)
 
 
-def run_refresh_dashboard(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Run the daily refresh and write the new document (a fresh folder by default)."""
-    out = output_path or new_work_dir(spark, "dashboard")
-    write_dashboard(refresh_dashboard(spark, data_dir), out)
-    return spark.read.schema(DASHBOARD).json(out)
+def refresh_dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly series that the daily refresh holds, after writing the document made from it."""
+    series, last = refresh_series(spark, read_observations(spark, data_dir), read_dashboard_docs(spark, data_dir), "dominant_week")
+    if last is not None:
+        series = materialize(series, spark, "refreshed-series")
+        write_dashboard(document(series_context(spark, series), last, trend_source="weekly"), new_work_dir(spark, "dashboard"))
+    return series

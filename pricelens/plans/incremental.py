@@ -1,29 +1,24 @@
 """Incremental refresh jobs: gate, open week, upsert, bootstrap, catch-up and replay.
 
-State lives under a folder the caller names (normally below the cluster's
-shared checkpoint folder):
-
-    <state>/rows/week_start=<Monday>/   deduplicated incremental-key rows per week
-    <state>/series/v=<version>/         complete weekly series, one folder per version
-
-A new series version is written completely before readers can pick it (they
-read the highest version holding a `_SUCCESS` marker), so a failed run never
-leaves a half-written series in place.
+All jobs, the stream included, share one state under a folder the caller names (normally below
+the cluster's shared checkpoint folder): deduplicated rows by month, versions of the weekly
+series, and the landing time up to which observations were seen. A new series version is
+written completely before readers can pick it, so a failed run never leaves a half-written
+series in place. Jobs without a state folder start a new one.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions import parse_day_first, week_start
 from pricelens.operators import history as H
 from pricelens.operators import incremental as I
-from pricelens.sources.sinks import write_partitions
+from pricelens.session import materialize, new_work_dir
 from pricelens.sources.tables import read_dashboard_docs, read_observations
-from pricelens.streaming.weekly import merge_batch, published_series
+from pricelens.streaming.common import read_state
+from pricelens.streaming.weekly import merge_batch, publish_series, published_series, store_rows, stored_rows
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,24 +27,31 @@ def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_week(obs: DataFrame) -> DataFrame:
     """The one-row open week: the newest snapshot's dominant week."""
-    return I.dominant_week(I.newest_snapshot_rows(obs))
+    return I.dominant_week(H.newest_file_weeks(obs))
+
 
+MEDIANS = ["category", "week_start", "year_week", "median_price", "n_rows", "last_date"]
 
-def accumulated_medians(obs: DataFrame, newest: DataFrame | None = None) -> DataFrame:
-    """The open week's category medians from every deduplicated row of that week.
 
-    `newest` may hold the newest snapshot's rows already selected (with `parsed_date`).
+def accumulated_medians(obs: DataFrame) -> DataFrame:
+    """The open week's category medians from every deduplicated row of that week."""
+    return I.week_medians(I.open_week_rows(obs, open_week(obs))).select(*MEDIANS)
+
+
+def accumulate(spark: SparkSession, obs: DataFrame, week: DataFrame, state_dir: str) -> DataFrame:
+    """Add one week's rows to the state and return its category medians.
+
+    They are taken from all rows stored for the week, those of earlier runs included.
     """
-    week = open_week(obs) if newest is None else I.dominant_week(newest)
-    rows = I.open_week_rows(obs, week)
-    return I.week_medians(rows).select("category", "week_start", "year_week", "median_price",
-                                       "n_rows", "last_date")
+    rows = I.in_week(obs.withColumn("parsed_date", parse_day_first("date")), week, "parsed_date")
+    touched = store_rows(spark, rows.drop("parsed_date"), state_dir)
+    return I.week_medians(H.dedup_parsed(stored_rows(spark, state_dir, touched))).select(*MEDIANS)
 
 
 def bootstrap_series(obs: DataFrame) -> DataFrame:
     """Dense weekly series from deduplicated incremental-key rows, first to last week with rows."""
-    weekly = I.week_medians(H.dedup_history(obs))
-    return I.densify_cells(weekly.select("category", "week_start", "median_price"))
+    weekly = I.week_medians(H.dedup_history(obs)).select("category", "week_start", "median_price")
+    return I.densify_cells(materialize(weekly, obs.sparkSession, "weekly"))
 
 
 def stored_series(docs: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def dominant_week_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accumulate_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accumulated_medians(_obs(spark, data_dir))
+    return run_accumulate_week(spark, data_dir, new_work_dir(spark, "weekly-state"))
 
 
 def import_dashboard_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +93,11 @@ def new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bootstrap_series(_obs(spark, data_dir))
+    return run_bootstrap(spark, data_dir, new_work_dir(spark, "weekly-state"))
 
 
 def refresh_weekly_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = read_dashboard_docs(spark, data_dir)
-    return I.refresh_weekly_state(stored_series(docs), I.current_document(docs).select("written_at"),
-                                  _obs(spark, data_dir))
+    return run_refresh_weekly_state(spark, data_dir, new_work_dir(spark, "weekly-state"))
 
 
 def dominant_week_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,77 +107,46 @@ def dominant_week_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- state-writing runs -------------------------------------------------------------------------
 
 
-def _write_rows(rows: DataFrame, state_dir: str) -> None:
-    """Store deduplicated rows per week; a rewrite replaces only the weeks present."""
-    write_partitions(rows.withColumn("week_start", week_start("date")), f"{state_dir}/rows", ["week_start"])
-
-
-def write_series_version(spark: SparkSession, series: DataFrame, state_dir: str) -> str:
-    """Write a complete new series version; it becomes current only once fully written."""
-    path = f"{state_dir}/series/v={int(time.time() * 1000)}"
-    series.write.mode("error").parquet(path)
-    return path
-
-
-def read_current_series(spark: SparkSession, state_dir: str) -> tuple[DataFrame, int] | None:
-    """The newest complete series version and its write time (ms), or None without state."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/series")
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    versions = sorted(
-        (s.getPath().getName() for s in fs.listStatus(root)
-         if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))),
-        key=lambda n: int(n.split("=", 1)[1]))
-    if not versions:
-        return None
-    return (spark.read.parquet(f"{state_dir}/series/{versions[-1]}"),
-            int(versions[-1].split("=", 1)[1]))
-
-
 def run_bootstrap(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """Build state from every snapshot: deduplicated rows per week and the dense series."""
-    obs = _obs(spark, data_dir)
-    _write_rows(H.dedup_history(obs).drop("category"), state_dir)
-    rows = H.dedup_parsed(spark.read.parquet(f"{state_dir}/rows").drop("week_start"))
-    series = I.densify_cells(I.week_medians(rows).select("category", "week_start", "median_price"))
-    return spark.read.parquet(write_series_version(spark, series, state_dir))
+    return I.densify_cells(run_state_bootstrap(spark, _obs(spark, data_dir), state_dir))
 
 
 def run_accumulate_week(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """Store the open week's deduplicated rows as state and return its medians."""
     obs = _obs(spark, data_dir)
-    rows = I.open_week_rows(obs, open_week(obs))
-    _write_rows(rows.drop("category"), state_dir)
-    return accumulated_medians(obs)
+    return accumulate(spark, obs, open_week(obs), state_dir)
 
 
 def run_refresh_weekly_state(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """Catch the stored series up with every snapshot landed since it was written.
 
-    Skips all work when the newest snapshot brings nothing newer than the
-    stored state; otherwise recomputes the touched weeks, stores their rows,
-    and publishes a new series version.
+    A new state starts from the stored document's series. Every week that unseen rows touch is
+    recomputed from all its rows; without unseen rows nothing is written. The latest landing
+    time read is stored last, so a run that failed is repeated and rows that land during a run
+    are unseen for the next one.
     """
-    obs = _obs(spark, data_dir)
-    docs = read_dashboard_docs(spark, data_dir)
-    current = read_current_series(spark, state_dir)
-    if current is not None:
-        stored, written_ms = current
-        written_at = spark.range(1).select(
-            F.timestamp_millis(F.lit(written_ms)).alias("written_at"))
-    else:
-        if I.freshness(obs, docs).first()["up_to_date"]:
-            return stored_series(docs)
-        stored, written_at = stored_series(docs), I.current_document(docs).select("written_at")
-    series = I.refresh_weekly_state(stored, written_at, obs)
-    unseen = obs.filter(F.col("landed_at") > written_at.select("written_at").scalar())
-    touched = unseen.select(week_start(parse_day_first("date")).alias("_w")).distinct()
-    rows = H.dedup_history(obs).join(touched, week_start("date") == F.col("_w"), "left_semi")
-    _write_rows(rows.drop("category"), state_dir)
-    return spark.read.parquet(write_series_version(spark, series, state_dir))
+    obs, marks = _obs(spark, data_dir), f"{state_dir}/seen"
+    seen = read_state(spark, marks, "landed_at timestamp").agg(F.max("landed_at").alias("t"))
+    if seen.first()["t"] is None:
+        docs = read_dashboard_docs(spark, data_dir)
+        publish_series(spark, stored_series(docs).withColumn("n_rows", F.lit(None).cast("long")), state_dir)
+        seen = I.current_document(docs).agg(F.max("written_at").alias("t"))
+        seen.select(F.col("t").alias("landed_at")).write.mode("append").parquet(marks)
+    since = seen.first()["t"]
+    unseen = obs if since is None else obs.filter(F.col("landed_at") > F.lit(since))
+    # At most one row per calendar week.
+    news = (unseen.groupBy(week_start(parse_day_first("date")).alias("week_start"))
+            .agg(F.max("landed_at").alias("landed_at")).collect())
+    touched = [r.week_start for r in news if r.week_start is not None]
+    if news:
+        latest = max(r.landed_at for r in news)
+        if touched:
+            merge_batch(spark, obs.filter((F.col("landed_at") <= F.lit(latest))
+                                          & week_start(parse_day_first("date")).isin(touched)), state_dir)
+        spark.range(1).select(F.lit(latest).alias("landed_at")).write.mode("append").parquet(marks)
+    weeks = spark.createDataFrame([(w,) for w in touched], "week_start date")
+    return I.densify_cells(published_series(spark, state_dir), weeks=weeks)
 
 
 # -- daily refresh over stored rows ---------------------------------------------------------------
@@ -206,7 +175,8 @@ def run_daily_refresh(spark: SparkSession, snapshot: DataFrame, state_dir: str,
     """
     rows = snapshot.withColumn("parsed_date", parse_day_first("date"))
     if policy == "dominant_week":
-        rows = I.in_week(rows, I.dominant_week(rows), "parsed_date")
+        weeks = rows.groupBy(week_start("parsed_date").alias("week_start")).agg(F.count(F.lit(1)).alias("n_rows"))
+        rows = I.in_week(rows, I.dominant_week(weeks), "parsed_date")
     elif policy != "all_weeks":
         raise ValueError("policy must be 'dominant_week' or 'all_weeks'")
     merge_batch(spark, rows.drop("parsed_date"), state_dir)

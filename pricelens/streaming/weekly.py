@@ -70,41 +70,53 @@ def week_medians_from_rows(rows: DataFrame) -> DataFrame:
                     "median_price", "n_rows"))
 
 
-def _stored_rows(spark: SparkSession, state_dir: str, weeks: list, months: list) -> DataFrame:
+def stored_rows(spark: SparkSession, state_dir: str, weeks: list) -> DataFrame:
+    """The stored rows of some weeks, named by their Mondays; only their month folders are read."""
+    months = sorted({w.replace(day=1) for w in weeks})
     return (read_state(spark, f"{state_dir}/rows", ROW_STATE)
             .filter(F.col("month").isin(months) & F.col("week_start").isin(weeks)))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
-    """Fold one batch into the state and publish a new series version; returns the touched Mondays.
+def store_rows(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
+    """Add a batch's unseen rows to the state; returns the Mondays of the weeks it touches.
 
-    The touched Mondays are a short list bounded by the calendar, used as
-    partition filters. Versions are numbered on from the newest one, whoever
-    wrote it. A batch replayed after a failure adds no rows and publishes the
-    same series again.
+    The Mondays are a short list bounded by the calendar, used as partition filters.
     """
     keys = batch_keys(batch).persist()
     try:
-        span = keys.select("week_start", "month").distinct().collect()
-        weeks = [r.week_start for r in span]
-        months = sorted({r.month for r in span})
-        if not weeks:
-            return []
-        fresh = only_new(keys, _stored_rows(spark, state_dir, weeks, months), DEDUP_KEY)
-        (fresh.select(*ROW_STATE.fieldNames())
-         .repartition("month").sortWithinPartitions("week_start")
-         .write.mode("append").partitionBy("month").parquet(f"{state_dir}/rows"))
-        recomputed = week_medians_from_rows(_stored_rows(spark, state_dir, weeks, months))
-        previous = published_series(spark, state_dir)
-        kept = previous.filter(~F.col("week_start").isin(weeks))
-        number = max([_number(v) for v in _versions(spark, f"{state_dir}/weekly")], default=0) + 1
-        version = f"{state_dir}/weekly/v={number:012d}"
-        kept.unionByName(recomputed).write.mode("overwrite").parquet(version)
+        weeks = [r.week_start for r in keys.select("week_start").distinct().collect()]
+        if weeks:
+            fresh = only_new(keys, stored_rows(spark, state_dir, weeks), DEDUP_KEY)
+            (fresh.select(*ROW_STATE.fieldNames())
+             .hint("rebalance", "month").sortWithinPartitions("month", "week_start")
+             .write.mode("append").partitionBy("month").parquet(f"{state_dir}/rows"))
         return weeks
     finally:
         keys.unpersist()
 
 
+def publish_series(spark: SparkSession, series: DataFrame, state_dir: str) -> None:
+    """Write a new version of the series, numbered on from the newest one, whoever wrote it."""
+    number = max([_number(v) for v in _versions(spark, f"{state_dir}/weekly")], default=0) + 1
+    series.select(*WEEKLY_STATE.fieldNames()).write.mode("overwrite").parquet(f"{state_dir}/weekly/v={number:012d}")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
+    """Fold one batch into the state and publish a new series version; returns the touched Mondays.
+
+    Cells of touched weeks are recomputed from all their stored rows; every other cell stays.
+    A batch replayed after a failure adds no rows and publishes the same series again.
+    """
+    weeks = store_rows(spark, batch, state_dir)
+    if weeks:
+        old = published_series(spark, state_dir).withColumn("fresh", F.lit(False))
+        new = week_medians_from_rows(stored_rows(spark, state_dir, weeks)).withColumn("fresh", F.lit(True))
+        cells = old.unionByName(new).groupBy("category", "week_start").agg(
+            F.max_by(F.struct("year_week", "median_price", "n_rows"), "fresh").alias("cell"))
+        publish_series(spark, cells.select("category", "week_start", "cell.*"), state_dir)
+    return weeks
+
+
 def _number(version: str) -> int:
     return int(version.split("=", 1)[1])
 

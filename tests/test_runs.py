@@ -8,7 +8,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from pricelens.operators import incremental as I
 from pricelens.plans import incremental, ingest, weekly
+from pricelens.sources.tables import BASKETS, read_dashboard_docs, read_observations
 
 
 @pytest.fixture(scope="module")
@@ -29,18 +31,21 @@ def test_history_is_written_in_date_order_with_counts(spark, tiny, tmp_dir):
 
 def test_bootstrap_writes_rows_and_series(spark, tiny, tmp_dir):
     series = incremental.run_bootstrap(spark, tiny, tmp_dir)
-    expected = incremental.bootstrap_weekly(spark, tiny)
+    expected = incremental.bootstrap_series(read_observations(spark, tiny))
     assert sorted(map(tuple, series.collect())) == sorted(map(tuple, expected.collect()))
     assert os.path.isdir(os.path.join(tmp_dir, "rows"))
 
 
 def test_catch_up_publishes_a_new_version_only_when_needed(spark, tiny, tmp_dir):
     first = incremental.run_refresh_weekly_state(spark, tiny, tmp_dir)
-    expected = incremental.refresh_weekly_state(spark, tiny)
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, expected.collect()))
+    docs = read_dashboard_docs(spark, tiny)
+    expected = I.refresh_weekly_state(I.import_dashboard_state(docs), I.current_document(docs).select("written_at"),
+                                      read_observations(spark, tiny))
+    assert sorted(map(str, first.collect())) == sorted(map(str, expected.collect()))
+    versions = os.listdir(os.path.join(tmp_dir, "weekly"))
     again = incremental.run_refresh_weekly_state(spark, tiny, tmp_dir)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
-    assert len(os.listdir(os.path.join(tmp_dir, "series"))) >= 1
+    assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
+    assert os.listdir(os.path.join(tmp_dir, "weekly")) == versions
 
 
 def test_rerunning_partitioned_sinks_is_idempotent(spark, tiny, tmp_dir):
@@ -68,3 +73,13 @@ def test_written_history_reads_back_typed_and_pruned(spark, tiny, tmp_dir):
     assert back.columns == ["date", "price"]
     assert dict(back.dtypes) == {"date": "date", "price": "double"}
     assert back.count() == ingest.consolidate_history(spark, tiny).count()
+
+
+def test_an_empty_refetch_clears_its_period(spark, tmp_dir):
+    """Made-up baskets: the second fetch of the period has no items."""
+    fetches = [(1, dt.datetime(2025, 1, 5), "6-1-2025", "12-1-2025", {"Alpha": {"basket": [{"name": "milk"}]}}),
+               (2, dt.datetime(2025, 1, 6), "06-01-2025", "12-01-2025", {"Alpha": {"basket": []}})]
+    for n, left in ((1, 1), (2, 0)):
+        folder = os.path.join(tmp_dir, str(n))
+        spark.createDataFrame(fetches[:n], BASKETS).write.parquet(os.path.join(folder, "baskets.parquet"))
+        assert ingest.run_ingest_baskets(spark, folder, os.path.join(tmp_dir, "periods")).count() == left
