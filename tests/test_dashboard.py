@@ -62,3 +62,23 @@ def test_highlights_and_stats_match_flat_tables(spark, sf_small, written):
     assert tuple(doc.weekly_highlights.wow_summary) == tuple(summary)
     stats = {r.category: tuple(r)[1:] for r in weekly.category_stats(spark, sf_small).collect()}
     assert {c.name: tuple(c.stats) for c in doc.categories} == stats
+
+
+def test_highlight_rows_equal_the_flat_tables(spark, sf_tiny):
+    rows = dashboard.dashboard_highlights(spark, sf_tiny).collect()
+    listed = lambda name: [tuple(r)[1:] for r in sorted(rows, key=lambda r: r["rank"]) if r["list"] == name]
+    assert listed("top5_wow") == [(r["rank"], r.name, r.pct_change, None, r.current_median, r.prev_median, None)
+                                  for r in weekly.top_wow(spark, sf_tiny).orderBy("rank").collect()]
+    assert listed("top5_yoy") == [(r["rank"], r.name, r.pct_change, None, r.current_median, r.last_year_median, None)
+                                  for r in weekly.top_yoy(spark, sf_tiny).orderBy("rank").collect()]
+    assert listed("top5_zscore") == [(r["rank"], r.name, r.wow_pct, r.zscore, r.current_median, r.prev_median, None)
+                                     for r in weekly.top_anomalies(spark, sf_tiny).orderBy("rank").collect()]
+    counts = weekly.wow_summary(spark, sf_tiny).first()
+    assert [(r[1], r[6]) for r in listed("wow_summary")] == [(n, counts[n]) for n in ("increase", "decrease", "unchanged")]
+
+
+def test_refreshed_series_is_the_upsert_of_the_open_week(spark, sf_tiny):
+    from pricelens.plans import incremental
+    fresh = incremental.freshness_check(spark, sf_tiny).first().up_to_date
+    want = incremental.import_dashboard_state(spark, sf_tiny) if fresh else incremental.upsert_week(spark, sf_tiny)
+    assert sorted(map(str, dashboard.refresh_dashboard_series(spark, sf_tiny).collect())) == sorted(map(str, want.collect()))

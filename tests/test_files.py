@@ -170,3 +170,36 @@ def test_one_dominant_date_is_written_as_several_files(spark, tmp_dir):
         F.min("date").alias("low"), F.max("date").alias("high")).orderBy("f").collect()
     assert sum(str(p.high) == "2025-01-02" for p in parts) > 1
     assert all(a.high <= b.low for a, b in zip(parts, parts[1:]))
+
+
+def test_archived_and_fetched_baskets_merge_into_one_history(spark, tmp_dir):
+    """Made-up files: the same item archived as CSV and fetched as JSON counts once."""
+    from pricelens.plans.ingest import merge_basket_files
+    with open(os.path.join(tmp_dir, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('name,retailer,from,to,origin\n"Milk, ""fresh""",Alpha,6-1-2025,12-1-2025,\nTea,Alpha,31-2-2025,12-1-2025,\n')
+    doc = {"from": "06-01-2025", "to": "12-01-2025",
+           "retailers": {"Alpha": {"basket": [{"name": 'Milk, "fresh"', "origin": None, "from": "x"}, {"name": "Tea"}]}}}
+    with open(os.path.join(tmp_dir, "b.json"), "w", encoding="utf-8") as f:
+        json.dump(doc, f)
+    merged = merge_basket_files(files.read_basket_csv(spark, f"{tmp_dir}/*.csv"), files.read_basket_feed(spark, f"{tmp_dir}/*.json"),
+                                os.path.join(tmp_dir, "history"))
+    assert sorted((r.retailer, str(r["from"]), [tuple(e) for e in r.fields]) for r in merged.collect()) == [
+        ("Alpha", "2025-01-06", [("name", 'Milk, "fresh"')]), ("Alpha", "2025-01-06", [("name", "Tea")])]
+
+
+def test_archive_stores_fetch_days_and_sets_unreadable_dates_aside(spark, tmp_dir):
+    """The worked example's document beside a made-up snapshot that already holds one of its rows."""
+    from pricelens.plans.ingest import update_price_archive
+    with open(os.path.join(tmp_dir, "prices.json"), "w", encoding="utf-8") as f:
+        json.dump(FEED, f, ensure_ascii=False)
+    with open(os.path.join(tmp_dir, "data_6_1_2025.csv"), "w", encoding="utf-8") as f:
+        f.write("price,merchant,product_id,name,date,category_name,category_codes,supplier_name,supplier_code\n"
+                '0.5,not found,0002,Pepper,6-1-2025,"Food, Salt, pepper","[10, 13]",not found,8.0\n'
+                "1.5,Beta,0009,Tea,30-2-2025,,,,\n")
+    out = os.path.join(tmp_dir, "out")
+    history = update_price_archive(files.read_snapshots(spark, f"{tmp_dir}/*.csv"),
+                                   *files.read_price_feed(spark, f"{tmp_dir}/*.json"), out)
+    assert sorted((r.product_id, r.merchant) for r in history.collect()) == [("0001", "Alpha"), ("0001", "Beta"), ("0002", "not found")]
+    aside = spark.read.parquet(f"{out}/quarantine").collect()
+    assert {(r.product_id, r.date) for r in aside} == {("0003", None), ("0004", None), ("0009", "30-2-2025")}
+    assert spark.read.parquet(f"{out}/snapshots").select("fetch_date").distinct().count() == 1
