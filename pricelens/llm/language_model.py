@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -17,12 +20,13 @@ END = " "  # no word holds a blank
 OWN_CLASSES = 160
 START_CLASSES = 93
 FREQUENT = 100_000
-SAMPLE_TEXTS = 3_000
 CONTEXT = 3
 DIMENSIONS = 24
 NOISE = 64
 BATCH = 2_048
+LANES = 32
 EPOCHS = 3
+PART_ROWS = 256
 BLOCK_CHARS = 4_000_000
 SCORED = 2_048  # contexts at a time; their scores fit the processor's cache
 
@@ -51,30 +55,39 @@ class WordClasses:
     """
 
     def __init__(self, counts: DataFrame):
-        top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+        sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
+        self.tokens, self.types = sums.n or 0, sums.v
+        most = OWN_CLASSES
+        top = (counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(max(FREQUENT, most)).toArrow())
         words = [w.encode("utf-8", "surrogatepass") for w in top["word"].to_pylist()]
         n = top["n"].to_numpy()
         end = counts.where(F.col("word") == END).first()
-        self.own = {w: i for i, w in enumerate(words[:OWN_CLASSES])} | {END.encode(): OWN_CLASSES}
-        own = F.lit([w.decode("utf-8", "surrogatepass") for w in self.own] or [END])
-        others = counts.where(~F.array_contains(own, F.col("word")))
+        self.end = min(most, len(words))
+        self.own = {w: i for i, w in enumerate(words[:self.end])} | {END.encode(): self.end}
+        others = counts.where(F.col("word") != END)
+        if self.end:
+            last = F.lit(int(n[self.end - 1])), F.lit(words[self.end - 1].decode("utf-8", "surrogatepass"))
+            others = others.where((F.col("n") < last[0]) | ((F.col("n") == last[0]) & (F.col("word") > last[1])))
         by_start = others.groupBy(F.substring("word", 1, 2).alias("start")).agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") + 0.5).alias("mass"), F.sum(F.when(F.col("n") == 1, 1).otherwise(0)).alias("once"))
+            F.sum("n").alias("n"), F.sum(F.col("n") + 0.5).alias("mass"))
         first = by_start.orderBy(F.desc("n"), "start").limit(START_CLASSES).collect()
-        total = by_start.agg(F.sum("n").alias("n"), F.sum("mass").alias("mass"), F.sum("once").alias("once")).first()
-        self.starts = {r.start.encode("utf-8", "surrogatepass"): OWN_CLASSES + 1 + i for i, r in enumerate(first)}
-        self.rest, self.unknown = OWN_CLASSES + 1 + START_CLASSES, OWN_CLASSES + 2 + START_CLASSES
+        total = by_start.agg(F.sum("mass").alias("mass")).first()
+        self.starts = {r.start.encode("utf-8", "surrogatepass"): self.end + 1 + i for i, r in enumerate(first)}
+        self.rest = self.end + 1 + len(first)
+        self.unknown = self.rest + 1
         self.size = self.unknown + 1
         self.mass = np.ones(self.size)
-        self.mass[:len(words[:OWN_CLASSES])] = n[:OWN_CLASSES] + 0.5
-        self.mass[OWN_CLASSES] = (end.n if end else 0) + 0.5
-        for i, r in enumerate(first):
-            self.mass[OWN_CLASSES + 1 + i] = r.mass
+        self.mass[:self.end] = n[:self.end] + 0.5
+        self.mass[self.end] = (end.n if end else 0) + 0.5
+        self.mass[self.end + 1:self.rest] = [r.mass for r in first]
         self.mass[self.rest] = max((total.mass or 0) - sum(r.mass for r in first), 0.5)
-        # A word seen once would be unknown without the text it is in.
-        self.unseen = (total.once or 0) / max(total.n or 0, 1)
-        sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
-        self.tokens, self.types = sums.n or 0, sums.v
+        # A word seen once would be unknown without the text it is in. Of the words that `look_up`
+        # can't tell from these, as large a share stands for the unknown word.
+        once = counts.where("n = 1").where(F.col("word") != END).count()
+        rare = self.tokens - int(n[n > 1].sum()) - (end.n if end else 0)
+        self.unseen = once / max(rare, 1)
+        self.noise = self.mass.copy()
+        self.noise[self.unknown] = once + 0.5
         # The frequent words' places in `counts` and `classes`; a last entry stands for all others.
         frequent = [*words, END.encode()]
         self.frequent = {w: i for i, w in enumerate(frequent)}
@@ -96,79 +109,123 @@ class WordClasses:
 
 
 class LogBilinear:
-    """Predicts the next word's class: the vectors of the classes before it, each weighted by
-    its distance, add up to a vector whose products with all classes' vectors give the scores."""
+    """Predicts the next word's group of classes, and its class within the group.
 
-    def __init__(self, size: int):
+    The vectors of the classes before a word, each weighted by its distance, add up to a vector
+    whose products with the groups' and classes' vectors give the scores of both levels. All
+    parameters are rows of one table: the classes' inputs, the classes' outputs, the groups'
+    outputs (both with their bias in the last column) and the weights. `moved` has the squared
+    steps of each row so far.
+    """
+
+    def __init__(self, noise: np.ndarray):
+        self.size = len(noise)
+        self.width = max(int(np.ceil(np.sqrt(self.size - 1))), 1)
+        # The last class, the unknown word, is a group by itself.
+        self.groups = -(-(self.size - 1) // self.width) + 1
         rng = np.random.default_rng(5)
-        self.inputs = rng.normal(0, 0.1, (size, DIMENSIONS)).astype(np.float32)
-        self.weights = np.ones((CONTEXT, DIMENSIONS), np.float32) / CONTEXT
-        self.outputs = rng.normal(0, 0.1, (size, DIMENSIONS)).astype(np.float32)
-        self.bias = np.zeros(size, np.float32)
+        self.table = rng.normal(0, 0.1, (2 * self.size + self.groups + CONTEXT, DIMENSIONS + 1)).astype(np.float32)
+        self.moved = np.ones(len(self.table), np.float32)
+        self.noise = [noise, np.bincount(self.group(np.arange(self.size)), noise, self.groups)]
+        self.table[self.size:-CONTEXT, -1] = np.log(np.concatenate(self.noise))
+        self.table[-CONTEXT:] = 1 / CONTEXT
 
-    def fit(self, before: np.ndarray, target: np.ndarray, noise: np.ndarray) -> None:
-        """Noise-contrastive estimation: tell true next classes from draws of `noise`.
+    def group(self, classes: np.ndarray) -> np.ndarray:
+        return np.where(classes == self.size - 1, self.groups - 1, classes // self.width)
 
-        Every batch shares its draws, so scores are one matrix product; steps shrink with the
-        squares summed up so far (Adagrad).
+    def fit(self, words: np.ndarray, target: np.ndarray, rng: np.random.Generator) -> None:
+        """Noise-contrastive estimation: tell true next classes and groups from draws of noise.
+
+        `words` has the classes of texts in order, `target` what to predict at each place, -1 for
+        nothing. A batch reads on at LANES places at once and shares its draws, so scores are one
+        matrix product; steps shrink with the squares summed up so far (Adagrad).
         """
-        if not len(target):
-            return
-        self.bias[:] = np.log(noise)
-        rng = np.random.default_rng(6)
-        parts = ("inputs", "weights", "outputs", "bias")
-        moved = {k: np.full_like(getattr(self, k), 1e-6) for k in parts}
-        log_noise = np.log(noise * NOISE).astype(np.float32)
-        for _ in range(EPOCHS):
-            order = rng.permutation(len(target))
-            for top in range(0, len(order), BATCH):
-                rows = order[top:top + BATCH]
-                drawn = rng.choice(len(noise), NOISE, p=noise)
-                vectors = self.inputs[before[rows]]
-                wanted = np.einsum("ncd,cd->nd", vectors, self.weights)
-                true = target[rows]
-                up = 1 - _sigmoid((wanted * self.outputs[true]).sum(1) + self.bias[true] - log_noise[true])
-                down = -_sigmoid(wanted @ self.outputs[drawn].T + self.bias[drawn] - log_noise[drawn])
-                slope = {k: np.zeros_like(getattr(self, k)) for k in parts}
-                for k, values in (("outputs", up[:, None] * wanted), ("bias", up)):
-                    np.add.at(slope[k], true, values)
-                np.add.at(slope["outputs"], drawn, down.T @ wanted)
-                np.add.at(slope["bias"], drawn, down.sum(0))
-                back = up[:, None] * self.outputs[true] + down @ self.outputs[drawn]
-                slope["weights"] = np.einsum("nd,ncd->cd", back, vectors)
-                for c in range(CONTEXT):
-                    np.add.at(slope["inputs"], before[rows, c], back * self.weights[c])
-                for k in parts:
-                    g = slope[k] / len(rows)
-                    moved[k] += g**2
-                    setattr(self, k, getattr(self, k) + 0.1 * g / np.sqrt(moved[k]))
+        wide = -(-len(words) // LANES)
+        more = (0, wide * LANES - len(words))
+        words, target = np.pad(words, more), np.pad(target, more, constant_values=-1)
+        outputs, weights = self.table[self.size:], self.table[-CONTEXT:, :-1]
+        sums = [np.cumsum(n) / n.sum() for n in self.noise]
+        log_noise = np.log(np.concatenate(self.noise) * NOISE).astype(np.float32)
+        for left in range(0, wide, BATCH // LANES):
+            n = min(BATCH // LANES, wide - left)
+            at = np.arange(LANES)[:, None] * wide + np.arange(left - CONTEXT, left + n)
+            before, true = words[at], target[at[:, CONTEXT:]].ravel()
+            vectors = self.table[before, :-1]
+            near = [slice(CONTEXT - c, CONTEXT - c + n) for c in range(1, CONTEXT + 1)]
+            wanted = np.ones((LANES, n, DIMENSIONS + 1), np.float32)
+            wanted[:, :, :-1] = sum(vectors[:, s] * w for s, w in zip(near, weights))
+            wanted = wanted.reshape(-1, DIMENSIONS + 1)
+            drawn = np.concatenate([np.searchsorted(t, rng.random(NOISE)) + f for t, f in zip(sums, (0, self.size))])
+            noise = outputs[drawn]
+            noise[:, -1] -= log_noise[drawn]
+            down = _sigmoid(wanted @ noise.T)
+            down[true < 0] = 0
+            back = -(down @ noise)
+            rows, slopes = [self.size + drawn], [-(down.T @ wanted)]
+            for right in (true, self.size + self.group(true)):
+                given = outputs[right]
+                up = _sigmoid(log_noise[right] - np.einsum("nd,nd->n", wanted, given))
+                up[true < 0] = 0
+                back += up[:, None] * given
+                rows.append(self.size + right)
+                slopes.append(up[:, None] * wanted)
+            back = back[:, :-1].reshape(LANES, n, DIMENSIONS)
+            given = np.zeros((*before.shape, DIMENSIONS + 1), np.float32)
+            turn = np.zeros((CONTEXT, DIMENSIONS + 1), np.float32)
+            for c, s in enumerate(near):
+                given[:, s, :-1] += back * weights[c]
+                turn[c, :-1] = np.einsum("lnd,lnd->d", back, vectors[:, s])
+            rows += [before.ravel(), np.arange(len(self.table) - CONTEXT, len(self.table))]
+            self._step(np.concatenate(rows), np.concatenate([*slopes, given.reshape(-1, DIMENSIONS + 1), turn]))
+
+    def _step(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        slope, rows = np.add.reduceat(slopes[order], first), rows[first]
+        self.moved[rows] += np.einsum("nd,nd->n", slope, slope) / DIMENSIONS
+        self.table[rows] += 0.1 * slope / np.sqrt(self.moved[rows])[:, None]
 
     def log10(self, before: np.ndarray, target: np.ndarray, other: int) -> tuple[np.ndarray, np.ndarray]:
-        """Normalised log10 probabilities of the target classes, and of class `other`, after each context.
-
-        Texts repeat contexts, so the sum over all classes is taken once for each distinct one.
-        """
-        size = len(self.outputs)
-        keys, at = np.unique((before[:, 0] * size + before[:, 1]) * size + before[:, 2], return_inverse=True)
-        places = [keys // size**2, keys // size % size, keys % size]
-        wanted = sum((self.inputs * self.weights[c])[places[c]] for c in range(CONTEXT))
-        total, beside = np.empty(len(keys), np.float32), np.empty(len(keys), np.float32)
-        for i in range(0, len(keys), SCORED):
+        """Normalised log10 probabilities of the target classes, and of group `other`, after each context."""
+        wanted = np.ones((len(target), DIMENSIONS + 1), np.float32)
+        wanted[:, :-1] = sum((self.table[:self.size, :-1] * w)[before[:, c]] for c, w in enumerate(self.table[-CONTEXT:, :-1]))
+        of = self.group(target)
+        chosen, beside = np.empty(len(target), np.float32), np.empty(len(target), np.float32)
+        outputs = self.table[2 * self.size:-CONTEXT].T
+        for i in range(0, len(target), SCORED):
             rows = slice(i, i + SCORED)
-            scores = wanted[rows] @ self.outputs.T
-            scores += self.bias
-            beside[rows] = scores[:, other]
-            top = scores.max(axis=1)
-            scores -= top[:, None]
-            total[rows] = np.log(np.exp(scores, out=scores).sum(axis=1)) + top
-        chosen = self.bias[target]
-        for d in range(DIMENSIONS):
-            chosen += wanted[:, d][at] * self.outputs[:, d][target]
-        return (chosen - total[at]) / np.log(10), (beside - total)[at] / np.log(10)
+            scores = wanted[rows] @ outputs
+            right, left = scores[np.arange(len(scores)), of[rows]], scores[:, other].copy()
+            total = _log_sums(scores)
+            chosen[rows], beside[rows] = right - total, left - total
+        order = np.argsort(of.astype(np.int32), kind="stable")
+        ends = np.cumsum(np.bincount(of, minlength=self.groups))
+        for g in range(self.groups - 1):  # the last group has one class
+            first = g * self.width
+            outputs = self.table[self.size + first:self.size + min(first + self.width, self.size - 1)].T
+            for i in range(ends[g - 1] if g else 0, ends[g], SCORED):
+                rows = order[i:min(i + SCORED, ends[g])]
+                scores = wanted[rows] @ outputs
+                right = scores[np.arange(len(rows)), target[rows] - first]
+                chosen[rows] += right - _log_sums(scores)
+        return chosen / np.log(10), beside / np.log(10)
+
+
+def _log_sums(scores: np.ndarray) -> np.ndarray:
+    """log(sum(exp(scores))) of each row; overwrites `scores`."""
+    top = np.zeros(len(scores), np.float32)
+    if scores.max() > 80 or scores.min() < -80:  # exp would leave the range of 32 bits
+        top = scores.max(axis=1)
+        scores -= top[:, None]
+    return np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32)) + top
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    """1 / (1 + exp(-x)); overwrites `x`."""
+    np.exp(-np.clip(x, -30, 30, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _contexts(classes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
@@ -177,21 +234,68 @@ def _contexts(classes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     return np.stack([np.where(place >= c, np.roll(classes, c), end) for c in range(1, CONTEXT + 1)], axis=1)
 
 
+def _training_words(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Each text's classes as 32-bit numbers: CONTEXT times -1 for the ends before it, then its
+    words and its end. Words that stand for the unknown one as a target have `size` added."""
+    @arrow_udf("binary")
+    def encode(column: pa.Array) -> pa.Array:
+        classes, made = shared.value, []
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for text in column.to_pylist():
+            n, known = classes.look_up(_words(text))
+            unseen = (n <= 1) & (rng.random(len(n)) < classes.unseen)
+            made.append(np.concatenate([[-1] * CONTEXT, known + unseen * classes.size]).astype(np.int32).tobytes())
+        return pa.array(made, pa.binary())
+
+    return docs.select(encode("text").alias("words"))
+
+
+def _average(table: pa.Table) -> pa.Table:
+    """The mean change of a part's rows, each task weighing as much as its steps on the row."""
+    total = change = squares = 0
+    for moved, by in zip(table["moved"], table["change"]):
+        weight = np.frombuffer(moved.as_py(), np.float32)
+        total, squares = total + weight, squares + weight**2
+        change = change + weight[:, None] * np.frombuffer(by.as_py(), np.float16).reshape(len(weight), -1)
+    total = np.maximum(total, 1e-12)
+    return pa.table({"part": table["part"][:1], "moved": [(squares / total).astype(np.float32).tobytes()],
+                     "change": [(change / total[:, None]).astype(np.float32).tobytes()]})
+
+
 def train_model(docs: DataFrame, classes: WordClasses) -> LogBilinear:
-    """Fit the model on the whole texts of at most SAMPLE_TEXTS documents, the first by hash of doc_id."""
-    picked = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
-    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").toArrow().sort_by("doc_id")["text"].to_pylist()
-    words = [_words(t) for t in texts]
-    flat = [w for ws in words for w in ws]
-    n, known = classes.look_up(flat)
-    rare = n <= 1
-    n_rare = max(rare.sum(), 1)
-    n_unseen = classes.unseen * np.count_nonzero(known > OWN_CLASSES)
-    unseen = rare & (np.random.default_rng(4).random(len(flat)) < n_unseen / n_rare)
-    target = np.where(unseen, classes.unknown, known)
-    noise = np.bincount(target, minlength=classes.size) + 0.5
-    model = LogBilinear(classes.size)
-    model.fit(_contexts(known, np.array([len(w) for w in words], np.int64), OWN_CLASSES), target, noise / noise.sum())
+    """Fit the model on the whole texts of all documents.
+
+    In every pass each task goes on from the same model with its own texts; the changes are
+    averaged part by part in further tasks, and only the averages come back.
+    """
+    spark = docs.sparkSession
+    texts = materialize(_training_words(docs, spark.sparkContext.broadcast(classes)), spark, "training-words")
+    model = LogBilinear(classes.noise / classes.noise.sum())
+    end, unknown = classes.end, classes.unknown
+    kind = "part int, moved binary, change binary"
+    for turn in range(EPOCHS):
+        shared = spark.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            start = shared.value
+            own = copy.deepcopy(start)
+            rng = np.random.default_rng([turn, TaskContext.get().partitionId()])
+            for b in batches:
+                words = np.frombuffer(b"".join(b["words"].to_pylist()), np.int32)
+                known = np.where(words < 0, end, words % own.size)
+                own.fit(known, np.where(words < own.size, words, unknown), rng)
+            moved, change = own.moved - start.moved, (own.table - start.table).astype(np.float16)
+            for part in range(0, len(moved), PART_ROWS):
+                rows = slice(part, part + PART_ROWS)
+                if moved[rows].any():
+                    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "moved": [moved[rows].tobytes()],
+                                                      "change": [change[rows].tobytes()]})
+
+        for r in texts.mapInArrow(learn, kind).groupBy("part").applyInArrow(_average, kind).toArrow().to_pylist():
+            moved = np.frombuffer(r["moved"], np.float32)
+            rows = slice(r["part"], r["part"] + len(moved))
+            model.moved[rows] += moved
+            model.table[rows] += np.frombuffer(r["change"], np.float32).reshape(len(moved), -1)
     return model
 
 
@@ -219,7 +323,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, counts: DataFrame, classes
             sizes = np.array([len(w) for w in words], np.int64)
             flat = [w for ws in words for w in ws]
             n, of = cls.look_up(flat)
-            known, unknown = lbl.log10(_contexts(of, sizes, OWN_CLASSES), of, cls.unknown)
+            known, unknown = lbl.log10(_contexts(of, sizes, cls.end), of, lbl.groups - 1)
             known = known - log_mass[of]
             text = np.repeat(np.arange(len(words)), sizes)
             seen = n > 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pricelens.llm import language, language_model, quality, samples, toxicity
 
@@ -87,3 +88,15 @@ def test_language_model(spark):
     classes = language_model.WordClasses(empty)
     scored = language_model.score_texts(spark, test, empty, classes, language_model.train_model(nothing, classes))
     assert {r.n_known for r in scored.collect()} == {0}
+
+
+def test_language_model_learns_from_every_text(spark):
+    # Only the last 400 of 3,400 texts, in order of their ids' hashes, have the words c and d.
+    ids = [r.id for r in spark.range(3_400).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, "a b " * 10 if k < 3_000 else "c d " * 10) for k, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = language_model.WordClasses(language_model.word_counts(spark, docs))
+    model = language_model.train_model(docs, classes)
+    a, b, c, d = classes.look_up([b"a", b"b", b"c", b"d"])[1]
+    likely = model.log10(np.array([[c, d, c], [a, b, a]]), np.array([d, d]), 0)[0]
+    assert likely[0] > likely[1] + 0.5
