@@ -17,8 +17,8 @@ from pricelens.llm.text import BLANKS, ascii_lower, blocks
 from pricelens.session import materialize
 
 END = " "  # no word holds a blank
-OWN_CLASSES = 160
-START_CLASSES = 93
+OWN_CLASSES = 16  # times the square root of the number of distinct words
+START_CLASSES = 1_000
 FREQUENT = 100_000
 CONTEXT = 3
 DIMENSIONS = 24
@@ -48,7 +48,8 @@ def _start(word: bytes) -> bytes:
 
 class WordClasses:
     """Classes of words: frequent words alone, others by their first two characters, the rest
-    together, and one class for the unknown word.
+    together, and one class for the unknown word. The number of words with a class of their own
+    grows with the vocabulary.
 
     `own` and `starts` map words and word starts to classes; `mass[c]` is the sum of n + 0.5
     over the words of class c, so a known word has (n + 0.5) / mass of its class.
@@ -57,8 +58,8 @@ class WordClasses:
     def __init__(self, counts: DataFrame):
         sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
         self.tokens, self.types = sums.n or 0, sums.v
-        most = OWN_CLASSES
-        top = (counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(max(FREQUENT, most)).toArrow())
+        most = int(OWN_CLASSES * self.types**0.5)
+        top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(max(FREQUENT, most)).toArrow()
         words = [w.encode("utf-8", "surrogatepass") for w in top["word"].to_pylist()]
         n = top["n"].to_numpy()
         end = counts.where(F.col("word") == END).first()

@@ -100,3 +100,17 @@ def test_language_model_learns_from_every_text(spark):
     a, b, c, d = classes.look_up([b"a", b"b", b"c", b"d"])[1]
     likely = model.log10(np.array([[c, d, c], [a, b, a]]), np.array([d, d]), 0)[0]
     assert likely[0] > likely[1] + 0.5
+
+
+def test_language_model_tells_words_of_one_start_apart(spark):
+    # 200 more frequent words come first; xxa follows p only, and xxb follows q only.
+    often = " ".join(f"w{i}" for i in range(200))
+    rows = [(i, f"{often} {often}" if i % 2 else "p xxa q xxb " * 40) for i in range(100)]
+    rows += [(100 + i, often) for i in range(2_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = language_model.word_counts(spark, docs)
+    classes = language_model.WordClasses(counts)
+    model = language_model.train_model(docs, classes)
+    test = spark.createDataFrame([(0, "p xxa q xxb p xxa"), (1, "p xxb q xxa p xxb")], docs.schema)
+    right, wrong = (r.score for r in language_model.score_texts(spark, test, counts, classes, model).orderBy("doc_id").collect())
+    assert right > wrong + 0.1  # without vectors of their own, both orders are equally likely
