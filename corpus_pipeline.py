@@ -19,21 +19,40 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where(F.col("told_language.lang") != language.UNKNOWN).select(*docs.columns)
 
 
-def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame, purpose: str) -> DataFrame:
-    """`docs` without those ids. They are written first, so Spark broadcasts them if they are few."""
-    return docs.join(materialize(ids.select("doc_id").distinct(), spark, purpose), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame, *columns: str) -> DataFrame:
+    """Add `key_1` and `key_2`, two hashes that stand for a row's values in these columns."""
+    return docs.withColumns({"key_1": F.xxhash64(*columns), "key_2": F.xxhash64(F.lit("second"), *columns)})
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    groups = simhash.near_duplicates(spark, docs, shingle=3, most=3)
-    return _without(spark, docs, groups.where("doc_id != component_id"), "near-duplicates")
+    """Of each group of near-duplicates, keep one row: the one with the smallest id, null last.
+
+    Ids may be null or repeated; of rows equal in id and text, the smallest stays.
+    """
+    keyed = _keyed(docs, "doc_id", "text")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key_1", "key_2")
+    groups = simhash.near_duplicates(spark, keyed.select(order.alias("doc_id"), "text"), shingle=3, most=3)
+    # Written first, so Spark broadcasts them if they are few.
+    known = materialize(
+        groups.groupBy("doc_id.key_1", "doc_id.key_2")
+        .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("n"))
+        .where("not stays or n > 1").select("key_1", "key_2", "stays"), spark, "near-duplicates")
+    kept = keyed.join(known, ["key_1", "key_2"], "left_anti").select(*docs.columns)
+    repeated = known.where("stays")
+    if repeated.isEmpty():
+        return kept
+    once = (keyed.join(repeated, ["key_1", "key_2"]).groupBy("key_1", "key_2")
+            .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return kept.unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat the benchmark in at least one word of twenty."""
-    found = contamination.contamination(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(spark, docs, found.where(contamination.is_contaminated()), "contaminated")
+    """Drop documents that repeat the benchmark in at least one word of twenty, whatever their ids."""
+    keyed = _keyed(docs, "text")
+    found = contamination.contamination(spark, keyed.select(F.struct("key_1", "key_2").alias("doc_id"), "text"),
+                                        spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    dropped = materialize(found.where(contamination.is_contaminated()).select("doc_id.*").distinct(), spark, "contaminated")
+    return keyed.join(dropped, ["key_1", "key_2"], "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

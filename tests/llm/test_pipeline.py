@@ -25,3 +25,16 @@ def test_stages(spark, tmp_dir):
     assert ids[:4] == [everything - {32, 33}, everything - {30, 32, 33}, everything - {30, 31, 32, 33}, everything - {30, 31, 32, 33}]
     assert ids[4] <= ids[3] and "made-up-1" not in " ".join(r.text for r in kept.collect())
     assert corpus_pipeline.STAGES[4][1](spark, kept.drop("copy").limit(0), tmp_dir).count() == 0
+
+
+def test_rows_without_or_with_repeated_ids(spark, tmp_dir):
+    rng = np.random.default_rng(5)
+    a, b, c, item = (" ".join(f"w{x}" for x in rng.integers(0, 10_000, 60)) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    rows = [(1, a, "x"), (1, a, "x"), (None, a, "x"), (None, b, None), (None, b, None), (2, c, None), (2, a, "x"), (None, item, "x"), (2, item, "x"), (3, None, "x"), (3, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = lambda df: sorted(map(tuple, df.collect()), key=str)
+    wanted = [(1, a, "x"), (None, b, None), (2, c, None), (2, item, "x"), (3, None, "x")]
+    assert found(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, tmp_dir)) == sorted(wanted, key=str)
+    clean = [r for r in rows if r[1] != item]
+    assert found(corpus_pipeline.drop_contaminated(spark, docs, tmp_dir)) == sorted(clean, key=str)
