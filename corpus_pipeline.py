@@ -15,7 +15,10 @@ from pricelens.session import materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without letters."""
-    found = language.identify_language(docs, language.language_profiles(docs), "told_language")
+    profiles = language.language_profiles(docs)
+    if not profiles:  # no document has a language to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(docs, profiles, "told_language")
     return found.where(F.col("told_language.lang") != language.UNKNOWN).select(*docs.columns)
 
 

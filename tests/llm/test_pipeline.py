@@ -38,3 +38,8 @@ def test_rows_without_or_with_repeated_ids(spark, tmp_dir):
     assert found(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, tmp_dir)) == sorted(wanted, key=str)
     clean = [r for r in rows if r[1] != item]
     assert found(corpus_pipeline.drop_contaminated(spark, docs, tmp_dir)) == sorted(clean, key=str)
+
+
+def test_texts_stay_without_any_known_language(spark, tmp_dir):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "été", None), (3, None, None), (4, "12 !?", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, tmp_dir).collect()} == {1, 2}
