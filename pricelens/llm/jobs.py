@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricelens.llm import (contamination as contaminated, embeddings, language, language_model, mixing, quality, secrets, simhash,
-                           toxicity, urls)
+from pricelens.llm import (contamination as contaminated, embeddings, fingerprints, language, language_model, mixing, phrases, quality,
+                           secrets, simhash, toxicity, urls, whitening)
 from pricelens.llm.samples import labelled_sample
 from pricelens.llm.text import id_remainder
 
@@ -106,3 +106,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language_model.score_texts(spark, docs, counts, classes, language_model.train_model(learned, classes))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                         F.lit(classes.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, beside that of the text with its second half replaced."""
+    return fingerprints.compare_with_edits(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first whitened components of each vector, one row per component."""
+    found = whitening.whiten(spark, _table(spark, data_dir, "embeddings"))
+    return (found.select("*", F.inline("components"))
+            .select("vec_id", "component", "n", F.col("deviation").cast("long").alias("deviation"), "whitened", "explained", "identity_error"))
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(spark, _table(spark, data_dir, "documents"))
