@@ -251,3 +251,8 @@ LEFT JOIN ({_TREND.format(m=3, points=_POINTS_RAW)}) t USING (category)
 LEFT JOIN (SELECT p.category, p.pct FROM pct p, meta m WHERE p.week_start = m.last_ws) lp USING (category)
 LEFT JOIN (SELECT category, median(pct) AS pct_typical FROM pct GROUP BY category) tc USING (category)
 LEFT JOIN z USING (category)""")
+
+WEEKLY_PRICE_COUNTS = f"""
+WITH {HISTORY_CTE},
+counts AS (SELECT category, date_trunc('week', date)::DATE AS week_start, price, count(*) AS n_rows FROM hist GROUP BY ALL)
+SELECT *, sum(n_rows) OVER (PARTITION BY category, week_start ORDER BY price)::BIGINT AS n_rows_up_to FROM counts"""
