@@ -9,13 +9,18 @@ document's own file name and modification time identify it.
 from __future__ import annotations
 
 import csv
+import io
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.session import materialize
 from pricelens.sources.tables import (
     DASHBOARD,
     FEED_PRODUCTS,
@@ -73,61 +78,64 @@ def read_basket_feed(spark: SparkSession, path: str) -> DataFrame:
                     "from", "to", "retailers"))
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def snapshot_headers(spark: SparkSession, pattern: str | list[str]) -> dict[str, list[str]]:
-    """Header line -> files, for every CSV file matching `pattern` (a glob or a list of paths).
-
-    Only the first line of each file is read; this is file metadata, like a
-    listing, and stays small however large the files are.
-    """
-    patterns = [pattern] if isinstance(pattern, str) else list(pattern)
-    statuses = []
-    for one in patterns:
-        jvm, fs, p = _hadoop_fs(spark, one)
-        statuses.extend(fs.globStatus(p) or [])
-    groups: dict[str, list[str]] = {}
-    for st in statuses:
-        if st.isDirectory():
-            continue
-        stream = fs.open(st.getPath())
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            header = reader.readLine()
-        finally:
-            stream.close()
-        if header:
-            groups.setdefault(header.lstrip("\ufeff"), []).append(st.getPath().toString())
-    return groups
-
-
 # Without these a row says nothing about a price.
 KEY_COLUMNS = ("product_id", "date", "merchant", "price")
 
 
-def _csv_columns(header: str) -> list[str]:
-    """Column names of a CSV header line (quoted names may hold commas)."""
-    return next(csv.reader([header]))
-
-
-def read_csv_groups(spark: SparkSession, pattern: str | list[str]) -> Iterator[tuple[list[str], list[str], DataFrame]]:
-    """CSV files grouped by header: the column names, the files, and their records.
+def _first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The column names of each file from its lines in order; a quoted name may hold line breaks."""
+    path, header, found = None, None, []
 
-    Spark's CSV reader maps columns by position, so files that share a header are read at once
-    and their columns are named c0, c1 and so on; names may then be free, repeated or empty.
-    All values are text; an empty field, quoted or not, is null. Empty files are left out.
+    def close() -> None:
+        if header:
+            found.append({"file_path": path, "names": next(csv.reader(io.StringIO(header.lstrip("\ufeff"))))})
+
+    for b in batches:
+        codes = b["file_path"].dictionary_encode().indices.to_numpy()
+        starts = np.flatnonzero(np.diff(codes, prepend=-1))
+        for i, end in zip(starts, [*starts[1:], len(b)]):
+            if b["file_path"][i].as_py() != path:
+                close()
+                path, header = b["file_path"][i].as_py(), ""
+            while i < end and (not header or header.count('"') % 2):
+                header += b["value"][i].as_py() + "\n"
+                i += 1
+    close()
+    yield pa.RecordBatch.from_pylist(found, pa.schema([("file_path", pa.string()), ("names", pa.list_(pa.string()))]))
+
+
+def csv_headers(spark: SparkSession, pattern: str | list[str]) -> DataFrame | None:
+    """file_path and names: the first record of every CSV file matching `pattern` (a glob or paths).
+
+    Tasks read the headers of their own files; Spark's driver opens none. Empty files have no
+    header. None if no file matches.
+    """
+    try:
+        lines = spark.read.option("ignoreCorruptFiles", True).text(pattern)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    starts = lines.select("value", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("at")).where("at = 0")
+    return materialize(starts.select("value", "file_path").mapInArrow(_first_records, "file_path string, names array<string>"), spark, "csv-headers")
+
+
+def read_csv_records(spark: SparkSession, pattern: str | list[str], headers: DataFrame) -> DataFrame:
+    """The records of CSV files after their headers: `values` in the order of their file's columns.
+
+    `headers` has one row per file_path; its other columns are added to the file's records, and
+    the column `file` tells where they come from. All values are text; an empty field, quoted or
+    not, is null. All files are read at once, whatever their columns are.
     """
-    for header, files in snapshot_headers(spark, pattern).items():
-        names = _csv_columns(header)
-        places = [f"c{i}" for i in range(len(names))]
-        rows = (spark.read.schema(", ".join(f"{c} string" for c in places))
-                .option("header", True).option("escape", '"').option("multiLine", True)
-                .option("ignoreCorruptFiles", True).csv(files))
-        yield names, files, rows.select(*[F.nullif(c, F.lit("")).alias(c) for c in places], file_metadata().alias("_file"))
+    width = headers.agg(F.max(F.size("names")).alias("n")).first()["n"] or 1
+    places = [f"c{i}" for i in range(width)]
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in places))
+            .option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreCorruptFiles", True).csv(pattern))
+    # In a file whose lines end in two characters, a line break inside a value can hide the first.
+    value = lambda c: F.nullif(F.rtrim(c, F.lit("\r")), F.lit(""))
+    return (rows.select(F.array(*map(value, places)).alias("values"), file_metadata().alias("file"))
+            .join(headers.withColumnRenamed("file_path", "of"), F.col("file.path") == F.col("of")).drop("of"))
 
 
 def file_metadata() -> F.Column:
@@ -146,37 +154,42 @@ def read_snapshots(spark: SparkSession, pattern: str | list[str], columns: list[
     """Every snapshot CSV matching `pattern` (a glob or a list of paths), columns matched by name.
 
     A snapshot's column order can differ (a column set conditionally moves to the end), so each
-    group of files with one header is read with its own order. A column that a file lacks is
+    file's own header tells where its columns stand. A column that a file lacks is
     null in its rows and others than a snapshot's are ignored; a file without one of the
     `required` columns stops the read, and the error names it. Unreadable files are skipped; no
     files give an empty table. Each row carries its file name and landing time, and `with_path`
     adds the file's path as `file_path`.
     """
     wanted = columns or OBSERVATION_COLUMNS
-    path = [T.StructField("file_path", T.StringType())] if with_path else []
-    frames = []
-    for names, files, rows in read_csv_groups(spark, pattern):
-        missing = [c for c in required if c in wanted and c not in names]
-        if missing:
-            raise ValueError(f"no column {', '.join(missing)} in {', '.join(files)}")
-        value = {"source_file": F.col("_file.name"), "landed_at": F.col("_file.landed_at"), "file_path": F.col("_file.path"),
-                 **{c: F.col(f"c{names.index(c)}") for c in wanted if c in names}}
-        frames.append(rows.select(*[_typed(value.get(f.name, F.lit(None).cast("string")), f.dataType).alias(f.name)
-                                    for f in [*OBSERVATIONS.fields, *path]]))
-    return union_snapshots(frames) if frames else spark.createDataFrame([], T.StructType([*OBSERVATIONS.fields, *path]))
+    kinds = [*OBSERVATIONS.fields, *([T.StructField("file_path", T.StringType())] if with_path else [])]
+    headers = csv_headers(spark, pattern)
+    if headers is None:
+        return spark.createDataFrame([], T.StructType(kinds))
+    needed = [c for c in required if c in wanted]
+    lacking = headers.select("file_path", F.array_except(F.lit(needed), "names").alias("missing")).where("size(missing) > 0") if needed else None
+    bad = lacking.orderBy("file_path").limit(20).collect() if needed else []
+    if bad:
+        raise ValueError("; ".join(f"no column {', '.join(r.missing)} in {r.file_path}" for r in bad))
+    place = F.array(*[F.array_position("names", c) - 1 for c in wanted])
+    rows = read_csv_records(spark, pattern, headers.withColumn("place", place))
+    value = {"source_file": F.col("file.name"), "landed_at": F.col("file.landed_at"), "file_path": F.col("file.path"),
+             **{c: F.get("values", F.get("place", F.lit(i)).cast("int")) for i, c in enumerate(wanted)}}
+    return rows.select(*[_typed(value.get(f.name, F.lit(None).cast("string")), f.dataType).alias(f.name) for f in kinds])
 
 
 def read_basket_csv(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
     """Items of archived basket CSV files: one row per record, its columns as the map `item`.
 
-    The columns are free and differ between files; empty fields are left out.
+    The columns are free and differ between files; empty fields are left out, and of columns with
+    one name the first counts.
     """
-    frames = []
-    for names, _, rows in read_csv_groups(spark, pattern):
-        entries = F.array(*[F.struct(F.lit(n).alias("key"), F.col(f"c{i}").alias("value"))
-                            for i, n in enumerate(names) if n not in names[:i]])
-        frames.append(rows.select(F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull())).alias("item")))
-    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], "item map<string, string>")
+    headers = csv_headers(spark, pattern)
+    if headers is None:
+        return spark.createDataFrame([], "item map<string, string>")
+    entries = F.transform("names", lambda name, i: F.struct(name.alias("key"), F.get("values", i).alias("value"), i.alias("i")))
+    kept = F.filter(entries, lambda e: e["value"].isNotNull() & (F.array_position("names", e["key"]) == e["i"] + 1))
+    return read_csv_records(spark, pattern, headers).select(
+        F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"], e["value"]))).alias("item"))
 
 
 def union_snapshots(frames: list[DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ unknown ids, a bare id instead of a list and a product without prices.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 import os
@@ -203,3 +204,20 @@ def test_archive_stores_fetch_days_and_sets_unreadable_dates_aside(spark, tmp_di
     aside = spark.read.parquet(f"{out}/quarantine").collect()
     assert {(r.product_id, r.date) for r in aside} == {("0003", None), ("0004", None), ("0009", "30-2-2025")}
     assert spark.read.parquet(f"{out}/snapshots").select("fetch_date").distinct().count() == 1
+
+
+def test_headers_with_line_breaks_and_many_orders(spark, tmp_dir):
+    """Made-up files: quoted names hold line breaks, commas and quotes; orders differ; one file is empty."""
+    names = ["product_id", "date", "merchant", "price", 'a "note",\nin two lines', "promo"]
+    for i in range(60):
+        order = names[i % 6:] + names[:i % 6]
+        value = {"product_id": str(i), "date": "01-02-2025", "merchant": "A\nB", "price": "1.5", names[4]: 'x\n"y"', "promo": ""}
+        with open(os.path.join(tmp_dir, f"data_{i}.csv"), "w", encoding="utf-8", newline="") as f:
+            csv.writer(f, lineterminator="\r\n" if i % 2 else "\n").writerows([order, [value[n] for n in order], [value[n] for n in order]])
+    open(os.path.join(tmp_dir, "data_none.csv"), "w").close()
+    rows = files.read_snapshots(spark, os.path.join(tmp_dir, "data_*.csv")).collect()
+    assert sorted(r.product_id for r in rows) == sorted([*map(str, range(60))] * 2)
+    assert {(r.date, r.merchant, r.price, r.promo, r.name) for r in rows} == {("01-02-2025", "A\nB", 1.5, None, None)}
+    assert all(r.source_file == f"data_{r.product_id}.csv" for r in rows)
+    headers = files.csv_headers(spark, os.path.join(tmp_dir, "data_*.csv")).collect()
+    assert len(headers) == 60 and all(sorted(h.names) == sorted(names) for h in headers)
