@@ -15,6 +15,7 @@ TILE_ROWS = 4_096
 BLOCK_ROWS = 256
 STEP = 16
 SLACK = 1e-9
+LINKS = "row long, links long, to long"
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
@@ -110,34 +111,14 @@ def _compare(size: int, axes: np.ndarray, threshold: float):
     return compare
 
 
-def embedding_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """Links between vectors whose cosine is at least `threshold`, and the groups they form.
-
-    Reads vec_id and embedding (an array of floats or doubles). One row per row of `vectors`:
-    vec_id, n_links (other rows linked directly) and component_id (smallest vec_id reachable).
-    Vectors that are null, empty or zero, that hold a null or non-finite component, or whose
-    length isn't the most common one link with nothing. Equal vectors are compared once and
-    counted as often as they occur. Rows without vec_id take part and get their group's id.
+def links_of_one_length(spark: SparkSession, distinct: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Links of distinct vectors (row, vector, copies): for each row of a tile pair how many, and
+    one member of the group that they form.
 
     Vectors are sorted into tiles along their first principal axis. Two tiles too far apart on
     it for any pair to reach the threshold never meet; others are compared as a pair. Tiles
     are bounded: one that ties fill up is divided by row.
     """
-    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
-    fit = F.coalesce((F.size("vector") > 0) & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    rows = materialize(
-        vectors.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.col("embedding").alias("vector"))
-        .withColumn("vector", F.when(fit, F.col("vector")))
-        .withColumns({"k1": F.when(F.col("vector").isNotNull(), F.xxhash64("vector")),
-                      "k2": F.xxhash64(F.lit("second"), "vector"), "size": F.size("vector")}), spark, "vectors")
-    usual = rows.where("vector is not null").groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    if usual is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    size = usual["size"]
-    classes = materialize(rows.where(F.col("vector").isNotNull() & (F.col("size") == size)).groupBy("k1", "k2")
-                          .agg(F.min("row").alias("row"), F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")),
-                          spark, "vector-classes")
-    distinct = rows.select("row", "vector").join(classes.select("row", "copies"), "row")
     axes = principal_axes(distinct, size)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +126,7 @@ def embedding_duplicates(spark: SparkSession, vectors: DataFrame, threshold: flo
             if len(b):
                 yield b.append_column("along", pa.array(_unit(_matrix(b["vector"], size)) @ axes[:, 0]))
 
-    kind = dict(rows.dtypes)["vector"]
+    kind = dict(distinct.dtypes)["vector"]
     placed = materialize(distinct.select("row", "vector", "copies").mapInArrow(
         place, f"row long, vector {kind}, copies long, along double"), spark, "placed-vectors")
     n = placed.count()
@@ -166,9 +147,37 @@ def embedding_duplicates(spark: SparkSession, vectors: DataFrame, threshold: flo
                 .withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts"))).drop("parts")
                 .join(plan.drop("parts"), ["stripe", "part"])
                 .withColumn("other", F.explode(F.sequence("first", "last"))))
-    found = materialize(
+    return materialize(
         meetings.groupBy(F.least("tile", "other").alias("left"), F.greatest("tile", "other").alias("right"))
-        .applyInArrow(_compare(size, axes, threshold), "row long, links long, to long"), spark, "links")
+        .applyInArrow(_compare(size, axes, threshold), LINKS), spark, "links")
+
+
+def embedding_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Links between vectors whose cosine is at least `threshold`, and the groups they form.
+
+    Reads vec_id and embedding (an array of floats or doubles). One row per row of `vectors`:
+    vec_id, n_links (other rows linked directly) and component_id (smallest vec_id reachable).
+    Vectors that are null, empty or zero, or that hold a null or non-finite component link with
+    nothing. Vectors of different length don't link; each length is compared by itself. Equal
+    vectors are compared once and counted as often as they occur. Rows without vec_id take part
+    and get their group's id.
+    """
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
+    fit = F.coalesce((F.size("vector") > 0) & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    rows = materialize(
+        vectors.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.col("embedding").alias("vector"))
+        .withColumn("vector", F.when(fit, F.col("vector")))
+        .withColumns({"k1": F.when(F.col("vector").isNotNull(), F.xxhash64("vector")),
+                      "k2": F.xxhash64(F.lit("second"), "vector"), "size": F.size("vector")}), spark, "vectors")
+    classes = materialize(rows.where("vector is not null").groupBy("k1", "k2")
+                          .agg(F.min("row").alias("row"), F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"),
+                               F.first("size").alias("size")), spark, "vector-classes")
+    # A length that only one distinct vector has needs no comparison.
+    sizes = [r["size"] for r in classes.groupBy("size").count().where("count > 1").orderBy("size").collect()]
+    found = spark.createDataFrame([], LINKS)
+    for size in sizes:
+        distinct = rows.select("row", "vector").join(classes.where(F.col("size") == size).select("row", "copies"), "row")
+        found = found.union(links_of_one_length(spark, distinct, size, threshold))
     groups = connected_components(spark, found.select(F.col("row").alias("a"), F.col("to").alias("b")))
     linked = (classes.join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
               .join(groups.withColumnRenamed("node", "row"), "row", "left")

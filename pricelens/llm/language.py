@@ -15,6 +15,8 @@ from pricelens.llm.text import Tokens, blocks
 DIMENSIONS = 1024
 UNKNOWN = "und"
 BLOCK_CHARS = 200_000
+CELLS = 10_000_000  # texts times distinct trigrams at once
+BOUND = 16_384  # trigram vectors at once
 
 
 @lru_cache(maxsize=20_000)
@@ -43,6 +45,28 @@ def _bind(rows: np.ndarray) -> np.ndarray:
     return np.roll(v, 2, axis=1)[index[:, 0]] * np.roll(v, 1, axis=1)[index[:, 1]] * v[index[:, 2]]
 
 
+def _add_up(counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the trigrams' vectors, each as often as every line of `counts` says."""
+    total = np.zeros((len(counts), DIMENSIONS), np.float32)
+    for i in range(0, len(rows), BOUND):
+        total += counts[:, i:i + BOUND].astype(np.float32) @ _bind(rows[i:i + BOUND]).astype(np.float32)
+    return total
+
+
+def _bundle_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """One vector for each text, and whether it has letters.
+
+    Texts that share few trigrams are bundled in smaller groups, so memory stays bounded.
+    """
+    rows, inverse, text = _trigrams(texts)
+    if len(texts) > 1 and len(texts) * len(rows) > CELLS:
+        half = len(texts) // 2
+        parts = _bundle_texts(texts[:half]), _bundle_texts(texts[half:])
+        return tuple(np.concatenate(p) for p in zip(*parts))
+    counts = np.bincount(text * len(rows) + inverse, minlength=len(texts) * len(rows)).reshape(len(texts), -1)
+    return _add_up(counts, rows), np.bincount(text, minlength=len(texts)) > 0
+
+
 def _bundle(langs: list[str], texts: list[str]) -> dict[str, np.ndarray]:
     """Sum of the trigram vectors of each language's texts, every text weighing the same."""
     total: dict[str, np.ndarray] = {}
@@ -54,7 +78,7 @@ def _bundle(langs: list[str], texts: list[str]) -> dict[str, np.ndarray]:
             weight = 1 / np.maximum(np.bincount(text, minlength=len(block)), 1)
             cell = of[at:at + len(block)][text] * len(rows) + inverse
             counts = np.bincount(cell, weight[text], minlength=len(names) * len(rows)).reshape(len(names), -1)
-            for name, v in zip(names, counts.astype(np.float32) @ _bind(rows).astype(np.float32)):
+            for name, v in zip(names, _add_up(counts, rows)):
                 total[name] = total.get(name, 0) + v.astype(np.float64)
         at += len(block)
     return total
@@ -96,17 +120,14 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], into: st
     def nearest(column: pa.Array) -> pa.Array:
         langs, scores = [], []
         for block in blocks(column.to_pylist(), BLOCK_CHARS):
-            rows, inverse, text = _trigrams(block)
-            if known is None or not len(rows):
+            if known is None:
                 langs += [UNKNOWN] * len(block)
                 scores += [0.0] * len(block)
                 continue
-            counts = np.bincount(text * len(rows) + inverse, minlength=len(block) * len(rows))
-            bundled = counts.reshape(len(block), -1).astype(np.float32) @ _bind(rows).astype(np.float32)
+            bundled, lettered = _bundle_texts(block)
             size = np.linalg.norm(bundled, axis=1)
             cosine = bundled @ known.T / np.maximum(size, 1e-9)[:, None]
             best = cosine.argmax(axis=1)
-            lettered = np.bincount(text, minlength=len(block)) > 0
             langs += [names[b] if ok else UNKNOWN for b, ok in zip(best, lettered)]
             scores += np.where(lettered, np.clip(cosine.max(axis=1), 0, 1), 0).tolist()
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])

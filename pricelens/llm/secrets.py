@@ -81,7 +81,10 @@ def secrets_by_document(spark: SparkSession, docs: DataFrame, ledger: str | None
 
 
 def redact(spark: SparkSession, docs: DataFrame, ledger: str | None = None) -> DataFrame:
-    """The same rows and columns, with every secret in `text` replaced by its kind in brackets."""
+    """The same rows and columns, with every secret in `text` replaced by its kind in brackets.
+
+    Findings grow with the corpus, so they always meet the texts in a merge join.
+    """
     @arrow_udf("string")
     def cover(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
@@ -95,9 +98,9 @@ def redact(spark: SparkSession, docs: DataFrame, ledger: str | None = None) -> D
         return pa.array(out, pa.string())
 
     _, findings = scan_versions(spark, docs, ledger)
-    found = findings.select(F.col("blob").alias("found_blob"), F.col("spans").alias("found_spans"))
-    return (docs.join(found, _address() == F.col("found_blob"), "left")
-            .withColumn("text", cover("text", "found_spans")).select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("doc"), _address().alias("blob"))
+    return (rows.join(findings.hint("merge"), "blob", "left")
+            .select(F.col("doc").withField("text", cover("doc.text", "spans")).alias("doc")).select("doc.*"))
 
 
 def digest(spans: str, kinds: list[str] | None = None) -> Column:

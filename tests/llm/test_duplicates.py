@@ -55,10 +55,12 @@ def test_near_duplicate_vectors(spark, monkeypatch):
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     odd = [None, [], [0.0] * 40, [float("nan")] * 40, [float("inf")] + [1.0] * 39, [None] + [1.0] * 39, [1.0]]
     rows += [(1000 + i, v) for i, v in enumerate(odd)]
+    rows += [(2000 + i, v) for i, v in enumerate([[1.0, 2.0], [1.0, 2.1], [-1.0, 0.0], [2.0, 4.0]])]  # another length
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.embedding_duplicates(spark, table).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.9) & ~np.eye(len(x), dtype=bool)
     label = groups(len(x), [tuple(p) for p in np.argwhere(near) if p[0] < p[1]][:4000])
-    assert got == {i: (int(near[i].sum()), label[i]) for i in range(len(x))} | {1000 + i: (0, 1000 + i) for i in range(len(odd))}
+    assert got == {i: (int(near[i].sum()), label[i]) for i in range(len(x))} | {1000 + i: (0, 1000 + i) for i in range(len(odd))} | {
+        2000: (2, 2000), 2001: (2, 2000), 2002: (0, 2002), 2003: (2, 2000)}
     assert embeddings.embedding_duplicates(spark, table.limit(0)).count() == 0

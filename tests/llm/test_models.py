@@ -27,6 +27,17 @@ def test_language(spark):
     assert language.language_profiles(test.limit(0)) == {}
 
 
+def test_language_of_texts_that_share_few_trigrams(monkeypatch):
+    """Made-up short texts of many different characters, bundled in groups and at once."""
+    rng = np.random.default_rng(7)
+    many = ["".join(map(chr, rng.integers(0x4E00, 0x9FA5, 20))) for _ in range(60)] + ["", "12", "".join(map(chr, rng.integers(0x4E00, 0x9FA5, 3_000)))]
+    whole, lettered = language._bundle_texts(many)
+    monkeypatch.setattr(language, "CELLS", 500)
+    monkeypatch.setattr(language, "BOUND", 100)
+    parts, same = language._bundle_texts(many)
+    assert np.array_equal(whole, parts) and lettered.tolist() == same.tolist() == [True] * 60 + [False, False, True]
+
+
 def test_toxic_spans(spark):
     plain = texts(1, 300, [f"word{chr(97 + i)}" for i in range(26)])
     rng = np.random.default_rng(2)

@@ -43,3 +43,19 @@ def test_rows_without_or_with_repeated_ids(spark, tmp_dir):
 def test_texts_stay_without_any_known_language(spark, tmp_dir):
     docs = spark.createDataFrame([(1, "some words", None), (2, "été", None), (3, None, None), (4, "12 !?", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, tmp_dir).collect()} == {1, 2}
+
+
+def test_sources_meet_their_targets_with_null_ids_and_clashing_names(spark, tmp_dir):
+    rng = np.random.default_rng(6)
+    rows = [(None if i % 2 else i % 40, " ".join(["w"] * int(n)), f"s{i % 3}", 7, 7) for i, n in enumerate(rng.integers(5, 40, 900))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int, copy int")
+    docs.write.parquet(f"{tmp_dir}/docs")
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{tmp_dir}/docs"), tmp_dir)
+    assert mixed.columns == docs.columns
+    words, taken = ([sum(len(r.text.split()) for r in df.collect() if r.source == f"s{i}") for i in range(3)] for df in (docs, mixed))
+    first = min(1.5 * sum(words) * 5 / 8, 2 * words[0])
+    second = min((1.5 * sum(words) - first) * 2 / 3, 2 * words[1])
+    for got, target in zip(taken, (first, second, 1.5 * sum(words) - first - second)):
+        assert abs(got - target) < 0.02 * target
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.hide_secrets):
+        assert stage(spark, docs, tmp_dir).columns == docs.columns
