@@ -22,40 +22,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where(F.col("told_language.lang") != language.UNKNOWN).select(*docs.columns)
 
 
-def _keyed(docs: DataFrame, *columns: str) -> DataFrame:
-    """Add `key_1` and `key_2`, two hashes that stand for a row's values in these columns."""
-    return docs.withColumns({"key_1": F.xxhash64(*columns), "key_2": F.xxhash64(F.lit("second"), *columns)})
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as the struct `doc`, with a number of its own that is the same whenever the table is read."""
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep one row: the one with the smallest id, null last.
 
-    Ids may be null or repeated; of rows equal in id and text, the smallest stays.
+    Ids may be null or repeated; among rows equal in id, the first stays. The rows that go grow
+    with the corpus, so they always meet the texts in a merge join, which moves these once.
     """
-    keyed = _keyed(docs, "doc_id", "text")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key_1", "key_2")
-    groups = simhash.near_duplicates(spark, keyed.select(order.alias("doc_id"), "text"), shingle=3, most=3)
-    # Written first, so Spark broadcasts them if they are few.
-    known = materialize(
-        groups.groupBy("doc_id.key_1", "doc_id.key_2")
-        .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("n"))
-        .where("not stays or n > 1").select("key_1", "key_2", "stays"), spark, "near-duplicates")
-    kept = keyed.join(known, ["key_1", "key_2"], "left_anti").select(*docs.columns)
-    repeated = known.where("stays")
-    if repeated.isEmpty():
-        return kept
-    once = (keyed.join(repeated, ["key_1", "key_2"]).groupBy("key_1", "key_2")
-            .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
-    return kept.unionByName(once)
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(spark, rows.select(order.alias("doc_id"), "doc.text"), shingle=3, most=3)
+    gone = materialize(groups.where("doc_id != component_id").select("doc_id.row"), spark, "near-duplicates")
+    return rows.join(gone.hint("merge"), "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat the benchmark in at least one word of twenty, whatever their ids."""
-    keyed = _keyed(docs, "text")
-    found = contamination.contamination(spark, keyed.select(F.struct("key_1", "key_2").alias("doc_id"), "text"),
+    rows = _numbered(docs)
+    found = contamination.contamination(spark, rows.select(F.col("row").alias("doc_id"), "doc.text"),
                                         spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    dropped = materialize(found.where(contamination.is_contaminated()).select("doc_id.*").distinct(), spark, "contaminated")
-    return keyed.join(dropped, ["key_1", "key_2"], "left_anti").select(*docs.columns)
+    dropped = materialize(found.where(contamination.is_contaminated()).select(F.col("doc_id").alias("row")), spark, "contaminated")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,11 +56,15 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring every source to its target: one row per copy taken, numbered in `copy` from 1."""
-    taken = (mixing.mix(spark, docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id"))
-             .agg(F.max("copies").alias("copies")))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
+    """Bring every source to its target: one row per copy taken, numbered in `copy` from 1.
+
+    A column named `copy` is replaced.
+    """
+    rows = _numbered(docs)
+    taken = mixing.mix(spark, rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source")).where("copies > 0")
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return (rows.join(taken.select(F.col("doc_id").alias("row"), "copies"), "row")
+            .select("doc", copies.alias("nth")).select("doc.*", "nth").withColumn("copy", F.col("nth")).drop("nth"))
 
 
 STAGES = [
