@@ -14,10 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions import UNCHANGED, direction, iso_week_label, month_ordinal, round_exact, round_scaled
+from pricelens.functions import UNCHANGED, direction, iso_week_label, month_ordinal, round_exact, round_scaled, week_start
 from pricelens.operators import history as H
 from pricelens.operators import series as S
 from pricelens.operators import trend as TR
+from pricelens.operators.selection import selected_medians
 from pricelens.session import materialize
 from pricelens.sources.tables import read_observations
 
@@ -152,6 +153,13 @@ def weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ctx(spark, data_dir, shared=False).weekly
 
 
+def weekly_median_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same exact medians in bounded memory, for categories with millions of distinct prices a week."""
+    hist = H.history(read_observations(spark, data_dir)).select("category", week_start("date").alias("week_start"), "price")
+    found = selected_medians(spark, materialize(hist, spark, "history-prices"), ["category", "week_start"], "price")
+    return found.select("category", "week_start", iso_week_label("week_start").alias("year_week"), F.col("median").alias("median_price"), "n_rows")
+
+
 def approx_weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly medians with a bounded rank error (1/1000 of the group), exact row counts."""
     return S.approx_weekly_median(_ctx(spark, data_dir, shared=False).hist)
