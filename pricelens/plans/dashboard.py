@@ -70,25 +70,27 @@ def highlights(ctx: SeriesContext) -> DataFrame:
 
 
 def category_entries(ctx: SeriesContext, trend_source: str = "raw") -> DataFrame:
-    """One row: per category its series arrays and statistics, sorted by name."""
+    """What the document says about each category: name, series arrays and statistics."""
     arrays = S.series_arrays(ctx.dense, ctx.pct, ctx.key)
     stats = ctx.stats(trend_source).select(ctx.key, F.struct(
         "cagr", "slope_per_month", "r_squared", "direction", "pct_from_baseline",
         "pct_typical", "zscore", "wow_latest").alias("stats"))
-    entries = arrays.join(stats, ctx.key, "left").select(
+    return arrays.join(stats, ctx.key, "left").select(
         F.col(ctx.key).alias("name"), "weekly_median", "pct_from_baseline", "stats")
-    agg = entries.agg(F.sort_array(F.collect_list(F.struct(
-        "name", "weekly_median", "pct_from_baseline", "stats"))).alias("categories"))
-    return agg
 
 
 def document(ctx: SeriesContext, last_data_date: DataFrame, run_date: dt.date | None = None,
-             trend_source: str = "raw", n: int = BASELINE_WEEKS) -> DataFrame:
+             trend_source: str = "raw", n: int = BASELINE_WEEKS, entries: DataFrame | None = None) -> DataFrame:
     """Assemble the one-row dashboard document from a series context.
 
     `last_data_date` is a one-row table with a `last_data_date` date column;
-    `run_date` defaults to today's date.
+    `run_date` defaults to today's date. `entries` are the categories' entries if they are
+    known already.
     """
+    if entries is None:
+        entries = category_entries(ctx, trend_source)
+    categories = entries.agg(F.sort_array(F.collect_list(F.struct(
+        "name", "weekly_median", "pct_from_baseline", "stats"))).alias("categories"))
     meta = ctx.meta
     head = meta.select(
         "last_week", "prev_week", "last_year_week",
@@ -100,7 +102,7 @@ def document(ctx: SeriesContext, last_data_date: DataFrame, run_date: dt.date |
     stamp = last_data_date.select(_iso(updated).alias("last_updated"),
                                   _iso("last_data_date").alias("last_data_date"))
     out = calendar_arrays(meta, n)
-    for part in (stamp, head, highlights(ctx), category_entries(ctx, trend_source)):
+    for part in (stamp, head, highlights(ctx), categories):
         out = S.with_scalars(out, part)
     return out.select(*[f.name for f in DASHBOARD.fields])
 

@@ -5,7 +5,7 @@ landed files bring and reads the medians of the weeks they touch off the counts,
 back to these weeks' older rows. State below the folder that the caller names:
 
     log/                     the versions, see `sources.versions`
-    files/run=R/             snapshot files folded in by a run
+    files/run=R/             snapshot files folded in by a run, with their latest date
     rows/run=R/month=M/      fingerprints of the history rows that it brought
     counts/run=R/month=M/    rows by category, week and price among them
     medians/run=R/           all weekly medians after the run
@@ -32,7 +32,7 @@ from pricelens.streaming.common import only_new
 MOST_RUNS = 32
 
 TABLES = {
-    "files": "source_file string, landed_at timestamp",
+    "files": "source_file string, landed_at timestamp, last_date date",
     "rows": "id_1 long, id_2 long, category string, week_start date, price double, month date",
     "counts": "category string, week_start date, price double, n_rows long, month date",
     "medians": "category string, week_start date, year_week string, median_price double, n_rows long",
@@ -41,7 +41,7 @@ TABLES = {
 CELL = ["category", "week_start"]
 
 
-def _read(spark: SparkSession, state_dir: str, runs: list[str], table: str) -> DataFrame:
+def read_runs(spark: SparkSession, state_dir: str, runs: list[str], table: str) -> DataFrame:
     if not runs:
         return spark.createDataFrame([], TABLES[table])
     return (spark.read.schema(TABLES[table]).option("basePath", f"{state_dir}/{table}")
@@ -79,9 +79,10 @@ def _fold_in(spark: SparkSession, obs: DataFrame, state_dir: str, runs: list[str
     """Write one run's tables; returns the runs of the new version, or None without new files."""
     run = uuid.uuid4().hex
     write = lambda df, table: _write(df, state_dir, run, table)
-    read = lambda table, of=runs: _read(spark, state_dir, of, table)
+    read = lambda table, of=runs: read_runs(spark, state_dir, of, table)
     files = ["source_file", "landed_at"]
-    write(only_new(obs.select(*files).distinct(), read("files"), files), "files")
+    dated = obs.groupBy(*files).agg(F.max(parse_day_first("date")).alias("last_date"))
+    write(only_new(dated, read("files"), files), "files")
     landed = read("files", [run])
     if landed.isEmpty():
         return None
@@ -110,10 +111,10 @@ def _merge(spark: SparkSession, state_dir: str, runs: list[str]) -> list[str]:
     """The same state as a single run."""
     run = uuid.uuid4().hex
     for table in ("files", "rows", "counts"):
-        whole = _read(spark, state_dir, runs, table)
+        whole = read_runs(spark, state_dir, runs, table)
         _write(add_up(whole) if table == "counts" else whole, state_dir, run, table)
     for table in ("medians", "changes"):
-        _write(_read(spark, state_dir, runs[-1:], table), state_dir, run, table)
+        _write(read_runs(spark, state_dir, runs[-1:], table), state_dir, run, table)
     return [run]
 
 
@@ -138,18 +139,18 @@ def refresh_price_counts(spark: SparkSession, obs: DataFrame, state_dir: str) ->
 def stored_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """category, week_start, price, n_rows, and n_rows_up_to: the cell's rows at that price or below."""
     up_to = F.sum("n_rows").over(Window.partitionBy(*CELL).orderBy("price"))
-    counts = add_up(_read(spark, state_dir, current_version(spark, state_dir)[1], "counts"))
+    counts = add_up(read_runs(spark, state_dir, current_version(spark, state_dir)[1], "counts"))
     return counts.select(*CELL, "price", "n_rows", up_to.alias("n_rows_up_to"))
 
 
 def stored_medians(spark: SparkSession, state_dir: str) -> DataFrame:
     """The weekly medians as `weekly_median` gives them over all files folded in so far."""
-    return _read(spark, state_dir, current_version(spark, state_dir)[1][-1:], "medians")
+    return read_runs(spark, state_dir, current_version(spark, state_dir)[1][-1:], "medians")
 
 
 def last_changes(spark: SparkSession, state_dir: str) -> DataFrame:
     """The cells that the last run brought rows for, with their medians before and after it."""
-    return _read(spark, state_dir, current_version(spark, state_dir)[1][-1:], "changes")
+    return read_runs(spark, state_dir, current_version(spark, state_dir)[1][-1:], "changes")
 
 
 def weekly_price_counts(spark: SparkSession, data_dir: str) -> DataFrame:
