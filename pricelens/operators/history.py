@@ -61,23 +61,6 @@ def split_unreadable_dates(rows: DataFrame, column: str = "date") -> tuple[DataF
     return good, bad
 
 
-def consolidate(rows: DataFrame, date_columns: list[str], drop: list[str] | None = None
-                ) -> tuple[DataFrame, DataFrame]:
-    """Merge landed rows into a history: drop file metadata, keep one of each group of equal
-    rows, parse the day-first date columns, and set aside rows with an unreadable date.
-
-    Returns (history, quarantine); the history is written sorted by the caller's sink.
-    """
-    kept = rows.drop(*(drop or [])).distinct()
-    readable = F.lit(True)
-    for c in date_columns:
-        readable = readable & parse_day_first(c).isNotNull()
-    good = kept.filter(readable)
-    for c in date_columns:
-        good = good.withColumn(c, parse_day_first(c))
-    return good, kept.filter(~readable)
-
-
 def dedup_observations(obs: DataFrame) -> DataFrame:
     """One row per incremental key, taken from the earliest-landed copy.
 

@@ -201,8 +201,8 @@ def baseline(dense: DataFrame, meta: DataFrame, key: str = "category",
 def pct_from_baseline(dense: DataFrame, base: DataFrame, key: str = "category",
                       n: int = BASELINE_WEEKS) -> DataFrame:
     """`(median - baseline) / baseline * 100` for every calendar week from index `n` on."""
-    return (dense.filter(F.col("week_index") >= n)
-            .join(base.select(key, "baseline"), key, "left")
+    _, later = split_baseline(dense, n)
+    return (later.join(base.select(key, "baseline"), key, "left")
             .select(key, "week_start", "year_week", "week_index",
                     pct_change("median_price", "baseline").alias("pct")))
 

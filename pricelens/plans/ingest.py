@@ -95,11 +95,6 @@ def merge_basket_files(archived: DataFrame, documents: DataFrame, output_dir: st
     return archived.sparkSession.read.parquet(output_dir)
 
 
-def consolidated_history(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(history, quarantine): distinct data rows with parsed dates, and the unreadable-date rows."""
-    return H.consolidate(obs.select(*OBSERVATION_COLUMNS), ["date"])
-
-
 def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, typed observation history (rows with unreadable dates set aside)."""
     output_dir = new_work_dir(spark, "history")
@@ -110,15 +105,16 @@ def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_consolidate_history(spark: SparkSession, data_dir: str, output_dir: str) -> dict:
     """Write the history in date order and the quarantine; report what was removed.
 
-    The counts come from the written tables, not from extra passes over the input.
+    The observations are read once: distinct rows are written with their number of copies, and
+    the history, the quarantine and the counts come from these.
     """
-    obs = read_observations(spark, data_dir)
-    good, bad = consolidated_history(obs)
+    copies = read_observations(spark, data_dir).groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rows = materialize(copies, spark, "distinct-observations")
+    good, bad = H.split_unreadable_dates(rows)
     write_sorted(good.select(*OBSERVATION_COLUMNS), f"{output_dir}/history", "date")
-    bad.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-    counts = (obs.agg(F.count(F.lit(1)).alias("n")).first()["n"],
-              spark.read.parquet(f"{output_dir}/history").count(),
-              spark.read.parquet(f"{output_dir}/quarantine").count())
+    bad.select(*OBSERVATION_COLUMNS).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    readable = F.count(parse_day_first("date"))
+    counts = rows.agg(F.coalesce(F.sum("copies"), F.lit(0)), readable, F.count(F.lit(1)) - readable).first()
     return {"n_rows": counts[0], "n_history": counts[1], "n_quarantined": counts[2],
             "n_duplicates_removed": counts[0] - counts[1] - counts[2]}
 
