@@ -226,8 +226,17 @@ def run_refresh_dashboard(spark: SparkSession, data_dir: str, output_path: str,
 
 def refresh_dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly series that the daily refresh holds, after writing the document made from it."""
-    series, last = refresh_series(spark, read_observations(spark, data_dir), read_dashboard_docs(spark, data_dir), "dominant_week")
+    return run_refresh_dashboard_series(spark, data_dir, new_work_dir(spark, "dashboard"), new_work_dir(spark, "weekly-state"))
+
+
+def run_refresh_dashboard_series(spark: SparkSession, data_dir: str, output_path: str, state_dir: str) -> DataFrame:
+    """Run the daily refresh, write the new document and return its series.
+
+    The open week's rows are kept under `state_dir` and count again in the next run of that week.
+    """
+    obs, docs = read_observations(spark, data_dir), read_dashboard_docs(spark, data_dir)
+    series, last = refresh_series(spark, obs, docs, "dominant_week", state_dir)
     if last is not None:
         series = materialize(series, spark, "refreshed-series")
-        write_dashboard(document(series_context(spark, series), last, trend_source="weekly"), new_work_dir(spark, "dashboard"))
+        write_dashboard(document(series_context(spark, series), last, trend_source="weekly"), output_path)
     return series

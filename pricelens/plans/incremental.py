@@ -130,7 +130,7 @@ def run_refresh_weekly_state(spark: SparkSession, data_dir: str, state_dir: str)
     seen = read_state(spark, marks, "landed_at timestamp").agg(F.max("landed_at").alias("t"))
     if seen.first()["t"] is None:
         docs = read_dashboard_docs(spark, data_dir)
-        publish_series(spark, stored_series(docs).withColumn("n_rows", F.lit(None).cast("long")), state_dir)
+        publish_series(spark, stored_series(docs).withColumn("n_rows", F.lit(None).cast("long")), state_dir, 1)
         seen = I.current_document(docs).agg(F.max("written_at").alias("t"))
         seen.select(F.col("t").alias("landed_at")).write.mode("append").parquet(marks)
     since = seen.first()["t"]

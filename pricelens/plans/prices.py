@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import iso_week_label, parse_day_first, round_exact
 from pricelens.operators import history as H
 from pricelens.operators import incremental as I
+from pricelens.operators.series import with_scalars
 from pricelens.plans.incremental import bootstrap_series
 from pricelens.session import materialize
 from pricelens.sources.tables import read_dashboard_docs, read_observations
@@ -88,8 +89,8 @@ def audit_weekly_state(spark: SparkSession, data_dir: str) -> DataFrame:
         "category", "week_start", round_exact("median_price", 2).alias("rebuilt_median"))
     due = stored.agg(F.max("week_start").alias("last"))
     old, new = F.col("stored_median"), F.col("rebuilt_median")
-    return (stored.join(rebuilt, ["category", "week_start"], "full").join(F.broadcast(due), F.col("week_start") <= F.col("last"))
-            .where(~old.eqNullSafe(new))
+    return (with_scalars(stored.join(rebuilt, ["category", "week_start"], "full"), due)
+            .where((F.col("week_start") <= F.col("last")) & ~old.eqNullSafe(new))
             .select("category", "week_start", iso_week_label("week_start").alias("year_week"), "stored_median", "rebuilt_median",
                     F.when(old.isNull(), "missing").when(new.isNull(), "extra").otherwise("changed").alias("status"),
                     (new - old).alias("difference")))

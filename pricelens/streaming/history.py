@@ -50,7 +50,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> None:
         months = [r.month for r in good.select("month").distinct().collect()]
         stored = read_state(spark, f"{state_dir}/history", _STORED).filter(F.col("month").isin(months))
         new_good = only_new(good, stored, _KEY)
-        (new_good.select(*_STORED.fieldNames()).repartition("month")
+        (new_good.select(*_STORED.fieldNames()).hint("rebalance", "month")
          .write.mode("append").partitionBy("month").parquet(f"{state_dir}/history"))
     finally:
         good.unpersist()

@@ -4,7 +4,8 @@ State under `state_dir`:
 
     rows/month=<first day>/  every deduplicated incremental-key row ever seen, by the
                              month of its week's Monday (a week never spans two folders)
-    weekly/v=<batch>/        the published medians, one complete version per batch
+    weekly/run=<id>/         the published medians, one complete table per batch
+    weekly/log/              which of them is current, see `sources.versions`
     checkpoint/              the stream's progress
 
 A batch appends only keys never seen before, then recomputes the medians of
@@ -20,6 +21,7 @@ commits small while still pruning the rows a batch must read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ from pyspark.sql import types as T
 
 from pricelens.functions import iso_week_label, leaf_category, parse_day_first, week_start
 from pricelens.operators.history import DEDUP_KEY
+from pricelens.sources.versions import commit_version, current_version
 from pricelens.streaming.common import only_new, read_state, run_available, snapshot_rows, snapshot_stream
 
 ROW_STATE = T.StructType([
@@ -95,48 +98,38 @@ def store_rows(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
         keys.unpersist()
 
 
-def publish_series(spark: SparkSession, series: DataFrame, state_dir: str) -> None:
-    """Write a new version of the series, numbered on from the newest one, whoever wrote it."""
-    number = max([_number(v) for v in _versions(spark, f"{state_dir}/weekly")], default=0) + 1
-    series.select(*WEEKLY_STATE.fieldNames()).write.mode("overwrite").parquet(f"{state_dir}/weekly/v={number:012d}")
+def publish_series(spark: SparkSession, series: DataFrame, state_dir: str, number: int) -> bool:
+    """Write the series and make it version `number`; False if another run has published that one."""
+    run = uuid.uuid4().hex
+    series.select(*WEEKLY_STATE.fieldNames()).write.mode("error").parquet(f"{state_dir}/weekly/run={run}")
+    return commit_version(spark, f"{state_dir}/weekly", number, [run])
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
     """Fold one batch into the state and publish a new series version; returns the touched Mondays.
 
     Cells of touched weeks are recomputed from all their stored rows; every other cell stays.
-    A batch replayed after a failure adds no rows and publishes the same series again.
+    A batch replayed after a failure adds no rows and publishes the same series again. If another
+    run publishes in the meantime, the weeks are merged into its version instead.
     """
     weeks = store_rows(spark, batch, state_dir)
-    if weeks:
+    while weeks:
+        number = current_version(spark, f"{state_dir}/weekly")[0]
         old = published_series(spark, state_dir).withColumn("fresh", F.lit(False))
         new = week_medians_from_rows(stored_rows(spark, state_dir, weeks)).withColumn("fresh", F.lit(True))
         cells = old.unionByName(new).groupBy("category", "week_start").agg(
             F.max_by(F.struct("year_week", "median_price", "n_rows"), "fresh").alias("cell"))
-        publish_series(spark, cells.select("category", "week_start", "cell.*"), state_dir)
+        if publish_series(spark, cells.select("category", "week_start", "cell.*"), state_dir, number + 1):
+            break
     return weeks
 
 
-def _number(version: str) -> int:
-    return int(version.split("=", 1)[1])
-
-
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    return sorted((s.getPath().getName() for s in fs.listStatus(root)
-                   if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))), key=_number)
-
-
 def published_series(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest complete weekly medians: category, week_start, year_week, median_price, n_rows."""
-    versions = _versions(spark, f"{state_dir}/weekly")
-    if not versions:
+    runs = current_version(spark, f"{state_dir}/weekly")[1]
+    if not runs:
         return spark.createDataFrame([], WEEKLY_STATE)
-    return spark.read.schema(WEEKLY_STATE).parquet(f"{state_dir}/weekly/{versions[-1]}")
+    return spark.read.schema(WEEKLY_STATE).parquet(f"{state_dir}/weekly/run={runs[-1]}")
 
 
 def run_weekly_medians(spark: SparkSession, source: str, state_dir: str, fmt: str = "parquet",

@@ -13,7 +13,7 @@ from pricelens.operators import history as H
 from pricelens.operators import incremental as I
 from pricelens.plans import dashboard, incremental
 from pricelens.plans.weekly import SeriesContext
-from pricelens.sources.tables import DASHBOARD, DASHBOARD_DOCS, read_observations
+from pricelens.sources.tables import DASHBOARD, DASHBOARD_DOCS, OBSERVATIONS, read_observations
 
 CUT = dt.datetime(2026, 12, 1)
 
@@ -108,4 +108,23 @@ def test_daily_refresh_stores_rows_of_other_weeks_and_versions_rise(spark, obs,
     got = incremental.run_daily_refresh(spark, newest, tmp_dir)
     full = incremental.run_state_bootstrap(spark, obs, tmp_dir + "/full")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
-    assert sorted(os.listdir(tmp_dir + "/weekly")) == ["v=000000000001", "v=000000000002"]
+    assert sorted(f for f in os.listdir(tmp_dir + "/weekly/log") if f[0] != ".") == ["000000000001", "000000000002"]
+
+
+def test_open_week_rows_count_again_in_the_next_run(spark, tmp_dir):
+    """Two made-up days of one week: the second run's table no longer holds the first day."""
+    def run(day, price):
+        row = {"source_file": f"data_{day}_1_2026.csv", "landed_at": dt.datetime(2026, 1, day), "product_id": f"{day}", "merchant": "A",
+               "date": f"{day:02d}-01-2026", "category_name": "Food, Milk", "price": price}
+        folder = f"{tmp_dir}/{day}"
+        spark.createDataFrame([tuple(row.get(c) for c in OBSERVATIONS.fieldNames())], OBSERVATIONS).write.parquet(f"{folder}/observations.parquet")
+        docs.write.parquet(f"{folder}/dashboard_docs.parquet")
+        return dashboard.run_refresh_dashboard_series(spark, folder, f"{folder}/out", f"{tmp_dir}/state").collect()
+
+    early = spark.createDataFrame([("data_30_12_2025.csv", dt.datetime(2025, 12, 30), "1", "30-12-2025", "Food, Milk", "A", 1.0)],
+                                  "source_file string, landed_at timestamp, product_id string, date string, category_name string, merchant string, price double")
+    early = early.select(*[F.col(f.name) if f.name in early.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in OBSERVATIONS.fields])
+    doc = dashboard.document(SeriesContext(early, spark=spark), dashboard.latest_data_date(early), run_date=dt.date(2025, 12, 30))
+    docs = doc.select(F.lit(1).cast("long").alias("doc_id"), F.lit(dt.datetime(2025, 12, 30)).alias("written_at"), "*")
+    assert [r.median_price for r in sorted(run(6, 2.0), key=lambda r: r.week_start)] == [1.0, 2.0]
+    assert [r.median_price for r in sorted(run(7, 4.0), key=lambda r: r.week_start)] == [1.0, 3.0]
