@@ -21,11 +21,10 @@ OWN_CLASSES = 16  # times the square root of the number of distinct words
 START_CLASSES = 1_000
 FREQUENT = 100_000
 CONTEXT = 3
-DIMENSIONS = 24
-NOISE = 64
-BATCH = 2_048
+DIMENSIONS = 15  # and a bias: rows of 64 bytes
+NOISE = 32
+BATCH = 512
 LANES = 32
-EPOCHS = 3
 PART_ROWS = 256
 BLOCK_CHARS = 4_000_000
 SCORED = 2_048  # contexts at a time; their scores fit the processor's cache
@@ -151,20 +150,20 @@ class LogBilinear:
             n = min(BATCH // LANES, wide - left)
             at = np.arange(LANES)[:, None] * wide + np.arange(left - CONTEXT, left + n)
             before, true = words[at], target[at[:, CONTEXT:]].ravel()
-            vectors = self.table[before, :-1]
+            vectors = self.table.take(before, axis=0)[:, :, :-1]
             near = [slice(CONTEXT - c, CONTEXT - c + n) for c in range(1, CONTEXT + 1)]
             wanted = np.ones((LANES, n, DIMENSIONS + 1), np.float32)
             wanted[:, :, :-1] = sum(vectors[:, s] * w for s, w in zip(near, weights))
             wanted = wanted.reshape(-1, DIMENSIONS + 1)
             drawn = np.concatenate([np.searchsorted(t, rng.random(NOISE)) + f for t, f in zip(sums, (0, self.size))])
-            noise = outputs[drawn]
+            noise = outputs.take(drawn, axis=0)
             noise[:, -1] -= log_noise[drawn]
             down = _sigmoid(wanted @ noise.T)
             down[true < 0] = 0
             back = -(down @ noise)
             rows, slopes = [self.size + drawn], [-(down.T @ wanted)]
             for right in (true, self.size + self.group(true)):
-                given = outputs[right]
+                given = outputs.take(right, axis=0)
                 up = _sigmoid(log_noise[right] - np.einsum("nd,nd->n", wanted, given))
                 up[true < 0] = 0
                 back += up[:, None] * given
@@ -183,14 +182,14 @@ class LogBilinear:
         order = np.argsort(rows, kind="stable")
         rows = rows[order]
         first = np.flatnonzero(np.diff(rows, prepend=-1))
-        slope, rows = np.add.reduceat(slopes[order], first), rows[first]
+        slope, rows = np.add.reduceat(slopes.take(order, axis=0), first), rows[first]
         self.moved[rows] += np.einsum("nd,nd->n", slope, slope) / DIMENSIONS
         self.table[rows] += 0.1 * slope / np.sqrt(self.moved[rows])[:, None]
 
     def log10(self, before: np.ndarray, target: np.ndarray, other: int) -> tuple[np.ndarray, np.ndarray]:
         """Normalised log10 probabilities of the target classes, and of group `other`, after each context."""
         wanted = np.ones((len(target), DIMENSIONS + 1), np.float32)
-        wanted[:, :-1] = sum((self.table[:self.size, :-1] * w)[before[:, c]] for c, w in enumerate(self.table[-CONTEXT:, :-1]))
+        wanted[:, :-1] = sum((self.table[:self.size, :-1] * w).take(before[:, c], axis=0) for c, w in enumerate(self.table[-CONTEXT:, :-1]))
         of = self.group(target)
         chosen, beside = np.empty(len(target), np.float32), np.empty(len(target), np.float32)
         outputs = self.table[2 * self.size:-CONTEXT].T
@@ -207,7 +206,7 @@ class LogBilinear:
             outputs = self.table[self.size + first:self.size + min(first + self.width, self.size - 1)].T
             for i in range(ends[g - 1] if g else 0, ends[g], SCORED):
                 rows = order[i:min(i + SCORED, ends[g])]
-                scores = wanted[rows] @ outputs
+                scores = wanted.take(rows, axis=0) @ outputs
                 right = scores[np.arange(len(rows)), target[rows] - first]
                 chosen[rows] += right - _log_sums(scores)
         return chosen / np.log(10), beside / np.log(10)
@@ -266,37 +265,36 @@ def _average(table: pa.Table) -> pa.Table:
 def train_model(docs: DataFrame, classes: WordClasses) -> LogBilinear:
     """Fit the model on the whole texts of all documents.
 
-    In every pass each task goes on from the same model with its own texts; the changes are
-    averaged part by part in further tasks, and only the averages come back.
+    Each task starts from the same model and reads its own texts once, in small steps; the
+    changes are averaged part by part in further tasks, and only the averages come back.
     """
     spark = docs.sparkSession
     texts = materialize(_training_words(docs, spark.sparkContext.broadcast(classes)), spark, "training-words")
     model = LogBilinear(classes.noise / classes.noise.sum())
     end, unknown = classes.end, classes.unknown
     kind = "part int, moved binary, change binary"
-    for turn in range(EPOCHS):
-        shared = spark.sparkContext.broadcast(model)
-
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            start = shared.value
-            own = copy.deepcopy(start)
-            rng = np.random.default_rng([turn, TaskContext.get().partitionId()])
-            for b in batches:
-                words = np.frombuffer(b"".join(b["words"].to_pylist()), np.int32)
-                known = np.where(words < 0, end, words % own.size)
-                own.fit(known, np.where(words < own.size, words, unknown), rng)
-            moved, change = own.moved - start.moved, (own.table - start.table).astype(np.float16)
-            for part in range(0, len(moved), PART_ROWS):
-                rows = slice(part, part + PART_ROWS)
-                if moved[rows].any():
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "moved": [moved[rows].tobytes()],
-                                                      "change": [change[rows].tobytes()]})
-
-        for r in texts.mapInArrow(learn, kind).groupBy("part").applyInArrow(_average, kind).toArrow().to_pylist():
-            moved = np.frombuffer(r["moved"], np.float32)
-            rows = slice(r["part"], r["part"] + len(moved))
-            model.moved[rows] += moved
-            model.table[rows] += np.frombuffer(r["change"], np.float32).reshape(len(moved), -1)
+    shared = spark.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = shared.value
+        own = copy.deepcopy(start)
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for b in batches:
+            words = np.frombuffer(b"".join(b["words"].to_pylist()), np.int32)
+            known = np.where(words < 0, end, words % own.size)
+            own.fit(known, np.where(words < own.size, words, unknown), rng)
+        moved, change = own.moved - start.moved, (own.table - start.table).astype(np.float16)
+        for part in range(0, len(moved), PART_ROWS):
+            rows = slice(part, part + PART_ROWS)
+            if moved[rows].any():
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "moved": [moved[rows].tobytes()],
+                                                  "change": [change[rows].tobytes()]})
+
+    for r in texts.mapInArrow(learn, kind).groupBy("part").applyInArrow(_average, kind).toArrow().to_pylist():
+        moved = np.frombuffer(r["moved"], np.float32)
+        rows = slice(r["part"], r["part"] + len(moved))
+        model.moved[rows] += moved
+        model.table[rows] += np.frombuffer(r["change"], np.float32).reshape(len(moved), -1)
     return model
 
 
