@@ -11,7 +11,6 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -192,11 +191,6 @@ def read_basket_csv(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
         F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"], e["value"]))).alias("item"))
 
 
-def union_snapshots(frames: list[DataFrame]) -> DataFrame:
-    """Union by column name; a column absent from a frame becomes null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def read_history(spark: SparkSession, path: str, columns: list[str] | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """A merged history, typed and pruned to `columns` at the scan."""
