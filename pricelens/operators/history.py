@@ -32,10 +32,13 @@ def distinct_rows(obs: DataFrame) -> DataFrame:
     return obs.select(*OBSERVATION_COLUMNS).distinct()
 
 
-
 def history(obs: DataFrame, key: str = "category") -> DataFrame:
     """The analysis history: distinct rows with a readable date, a price and a leaf category."""
-    rows = distinct_rows(obs)
+    return history_columns(distinct_rows(obs), key)
+
+
+def history_columns(rows: DataFrame, key: str = "category") -> DataFrame:
+    """Rows with a readable date, a price and a leaf category; the date parsed, the category added."""
     return (rows
             .withColumn("date", parse_day_first("date"))
             .withColumn(key, leaf_category("category_name"))

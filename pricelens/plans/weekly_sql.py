@@ -23,6 +23,10 @@ def leaf_sql(column: str) -> str:
     return _LEAF.format(c=column)
 
 
+def strip_sql(column: str) -> str:
+    return f"regexp_replace({column}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
 # Distinct data rows, parsed, with a leaf category: the analysis history.
 HISTORY_CTE = f"""
 distinct_rows AS (

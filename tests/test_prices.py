@@ -11,7 +11,8 @@ from pricelens.sources.tables import read_dashboard_docs, read_observations
 from tests.compare import assert_same, duck
 
 
-@pytest.mark.parametrize("name", ["price_periods", "matched_price_index", "merchant_price_level"])
+@pytest.mark.parametrize("name", ["price_periods", "matched_price_index", "merchant_price_level", "inflation_contributions",
+                                  "price_leadership", "promotion_savings", "weekly_median_revisions"])
 def test_matches_reference_sql(spark, sf_small, name):
     assert_same(getattr(prices, name)(spark, sf_small), duck(sf_small), getattr(prices_sql, name.upper()), digits=8)
 
