@@ -10,7 +10,7 @@ without a category never reach the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import (
@@ -32,6 +32,13 @@ def distinct_rows(obs: DataFrame) -> DataFrame:
     return obs.select(*OBSERVATION_COLUMNS).distinct()
 
 
+def fingerprint() -> tuple[Column, Column]:
+    """128 bits, in two numbers, that tell rows apart by their twelve data columns."""
+    # Hashes pass over nulls, so where these stand is hashed too.
+    values = [*OBSERVATION_COLUMNS, F.concat(*[F.when(F.isnull(c), "1").otherwise("0") for c in OBSERVATION_COLUMNS])]
+    return F.xxhash64(*values), F.xxhash64(F.lit("second"), *values)
+
+
 def history(obs: DataFrame, key: str = "category") -> DataFrame:
     """The analysis history: distinct rows with a readable date, a price and a leaf category."""
     return history_columns(distinct_rows(obs), key)

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import iso_week_label, leaf_category, parse_day_first, week_start
+from pricelens.operators.history import fingerprint
 from pricelens.session import new_work_dir
-from pricelens.sources.tables import OBSERVATION_COLUMNS, read_observations
+from pricelens.sources.tables import read_observations
 from pricelens.sources.versions import commit_version, current_version
 from pricelens.streaming.common import only_new
 
@@ -56,9 +57,8 @@ def _write(df: DataFrame, state_dir: str, run: str, table: str) -> None:
 
 def history_rows(obs: DataFrame) -> DataFrame:
     """The distinct history rows of some observations: fingerprint, category, week and price."""
-    # Hashes pass over nulls, so where these stand is hashed too.
-    values = [*OBSERVATION_COLUMNS, F.concat(*[F.when(F.isnull(c), "1").otherwise("0") for c in OBSERVATION_COLUMNS])]
-    return (obs.select(F.xxhash64(*values).alias("id_1"), F.xxhash64(F.lit("second"), *values).alias("id_2"),
+    id_1, id_2 = fingerprint()
+    return (obs.select(id_1.alias("id_1"), id_2.alias("id_2"),
                        leaf_category("category_name").alias("category"), week_start(parse_day_first("date")).alias("week_start"), "price")
             .filter("category is not null and week_start is not null and price is not null")
             .distinct().withColumn("month", F.trunc("week_start", "month")))
