@@ -29,14 +29,18 @@ from pricelens.sources.tables import (
 )
 
 # Product entries as they appear inside a feed document (category kept as raw JSON text).
-_PRODUCT_ENTRY = T.StructType([f for f in FEED_PRODUCTS.fields if f.name not in ("feed_id", "position")])
+PRODUCT_ENTRY = T.StructType([f for f in FEED_PRODUCTS.fields if f.name not in ("feed_id", "position")])
 
-# A landed price-feed document: four arrays under context.MAPP_PRODUCTS.result.
-FEED_DOCUMENT = T.StructType([T.StructField("context", T.StructType([
-    T.StructField("MAPP_PRODUCTS", T.StructType([T.StructField("result", T.StructType([
-        T.StructField("products", T.ArrayType(_PRODUCT_ENTRY)),
-        *[f for f in FEEDS.fields if f.name in ("merchants", "suppliers", "categories")],
-    ]))]))]))])
+_DICTIONARIES = [f for f in FEEDS.fields if f.name in ("merchants", "suppliers", "categories")]
+
+
+def _feed_document(arrays: list[T.StructField]) -> T.StructType:
+    """A landed price-feed document: arrays under context.MAPP_PRODUCTS.result."""
+    result = T.StructType([T.StructField("result", T.StructType(arrays))])
+    return T.StructType([T.StructField("context", T.StructType([T.StructField("MAPP_PRODUCTS", result)]))])
+
+
+FEED_DOCUMENT = _feed_document([T.StructField("products", T.ArrayType(PRODUCT_ENTRY)), *_DICTIONARIES])
 
 # A landed fresh-basket document: validity period and retailer -> items with free keys.
 BASKET_DOCUMENT = T.StructType([
@@ -47,32 +51,44 @@ BASKET_DOCUMENT = T.StructType([
 ])
 
 
-def _document_id() -> F.Column:
+def document_id() -> F.Column:
     """A stable id for a landed document: a hash of its full path."""
     return F.xxhash64(F.col("_metadata.file_path"))
 
 
+def _read_feed_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return (spark.read.schema(schema).option("multiLine", True).json(path)
+            .select(document_id().alias("feed_id"),
+                    F.col("_metadata.file_modification_time").alias("fetched_at"),
+                    F.col("_metadata.file_name").alias("source_file"),
+                    F.col("_metadata.file_path").alias("file_path"),
+                    F.col("context.MAPP_PRODUCTS.result").alias("r")))
+
+
+def _headers(docs: DataFrame) -> DataFrame:
+    return docs.select("feed_id", "fetched_at", "source_file", "r.merchants", "r.suppliers", "r.categories", "file_path")
+
+
 def read_price_feed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Landed feed documents as (headers, product entries) in the shapes of `feeds` and `feed_products`.
 
     The headers also have `file_path`, where each document landed.
     """
-    docs = (spark.read.schema(FEED_DOCUMENT).option("multiLine", True).json(path)
-            .select(_document_id().alias("feed_id"),
-                    F.col("_metadata.file_modification_time").alias("fetched_at"),
-                    F.col("_metadata.file_name").alias("source_file"),
-                    F.col("_metadata.file_path").alias("file_path"),
-                    F.col("context.MAPP_PRODUCTS.result").alias("r")))
-    headers = docs.select("feed_id", "fetched_at", "source_file", "r.merchants", "r.suppliers", "r.categories", "file_path")
+    docs = _read_feed_documents(spark, path, FEED_DOCUMENT)
     products = (docs.select("feed_id", F.posexplode("r.products").alias("position", "p"))
                 .select("feed_id", F.col("position").cast("int").alias("position"), "p.*"))
-    return headers, products.select(*FEED_PRODUCTS.fieldNames())
+    return _headers(docs), products.select(*FEED_PRODUCTS.fieldNames())
+
+
+def read_feed_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The headers of landed feed documents; product entries are passed over unread."""
+    return _headers(_read_feed_documents(spark, path, _feed_document(_DICTIONARIES)))
 
 
 def read_basket_feed(spark: SparkSession, path: str) -> DataFrame:
     """Landed basket documents in the shape of the `baskets` table."""
     return (spark.read.schema(BASKET_DOCUMENT).option("multiLine", True).json(path)
-            .select(_document_id().alias("basket_id"),
+            .select(document_id().alias("basket_id"),
                     F.col("_metadata.file_modification_time").alias("fetched_at"),
                     "from", "to", "retailers"))
 
@@ -204,7 +220,7 @@ def read_history(spark: SparkSession, path: str, columns: list[str] | None = Non
 def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
     """Stored dashboard JSON documents in the shape of `dashboard_docs`."""
     return (spark.read.schema(DASHBOARD).json(path)
-            .select(_document_id().alias("doc_id"),
+            .select(document_id().alias("doc_id"),
                     F.col("_metadata.file_modification_time").alias("written_at"), "*"))
 
 
