@@ -152,8 +152,10 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame) -> DataF
             out.append(["", "allow"] if best is None else [best[1], "block" if block[best[2]] else "allow"])
         return pa.array(out, pa.list_(pa.string()))
 
-    hashes = [F.transform("keys", lambda k: F.xxhash64(k)), F.transform("keys", lambda k: F.xxhash64(F.lit("second"), k))]
+    # Working columns have longer names than any column of `pages`, so they replace none.
+    tried, found = (name + "_" * max(map(len, pages.columns)) for name in ("tried", "found"))
+    hashes = [F.transform(F.col(tried), lambda k: F.xxhash64(k)), F.transform(F.col(tried), lambda k: F.xxhash64(F.lit("second"), k))]
     # Marked as not deterministic, so that later filters on the result don't draw it in and run it twice.
-    found = parsed.withColumn("keys", keys).withColumn("found", listed.asNondeterministic()("keys", *hashes))
-    return (found.withColumns({"rule": F.when(F.get("found", F.lit(0)) != "", F.get("found", F.lit(0))), "verdict": F.get("found", F.lit(1))})
-            .drop("keys", "found"))
+    judged = parsed.withColumn(tried, keys).withColumn(found, listed.asNondeterministic()(F.col(tried), *hashes))
+    return (judged.withColumns({"rule": F.nullif(F.get(found, F.lit(0)), F.lit("")), "verdict": F.get(found, F.lit(1))})
+            .drop(tried, found))

@@ -125,3 +125,14 @@ def test_language_model_tells_words_of_one_start_apart(spark):
     test = spark.createDataFrame([(0, "p xxa q xxb p xxa"), (1, "p xxb q xxa p xxb")], docs.schema)
     right, wrong = (r.score for r in language_model.score_texts(spark, test, counts, classes, model).orderBy("doc_id").collect())
     assert right > wrong + 0.1  # without vectors of their own, both orders are equally likely
+
+
+def test_sample_is_bounded_when_rows_share_an_id(spark):
+    rng = np.random.default_rng(8)
+    text = lambda: " ".join(f"w{x}" for x in rng.integers(0, 10_000, 30))
+    rows = [(1, text()) for _ in range(50)] + [(i, text()) for i in range(2, 8)] + [(None, text()), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 10)], "doc_id long, toxic int")
+    texts, y = samples.labelled_sample(docs, labels, "toxic", 100)
+    assert texts == [min(t for i, t in rows[:50]), *(t for _, t in rows[50:56])] and list(y) == [1, 0, 1, 0, 1, 0, 1]
+    assert len(samples.labelled_sample(docs, labels, "toxic", 1)[0]) <= 1
