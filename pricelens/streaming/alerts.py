@@ -1,29 +1,36 @@
 """Price alerts as snapshot files stream in: a product cheaper at a chain than ever seen there before.
 
-What was seen of each product at each chain is kept in Spark's own streaming state, two values a
-key, and alerts are appended by Spark's file sink. Both follow the query's checkpoint, so a stream
-that stops goes on where it was, and a batch run again gives the same alerts once.
+State under `state_dir`:
+
+    batches/batch=<number>/alert=true/   the alerts that the batch raised
+    batches/batch=<number>/alert=false/  latest day and lowest price so far of each product at each
+                                         chain in the batch; every 30th batch lists all of them
+    progress/                            the stream's progress
+
+A batch reads what earlier ones knew and replaces its own folder, so a stream that stops goes on
+where it was, and a batch run again gives the same alerts once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
-from itertools import groupby
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricelens.functions import parse_day_first
 from pricelens.sources.tables import OBSERVATIONS
-from pricelens.streaming.common import file_stream, read_state
+from pricelens.streaming.common import file_stream, read_state, run_available
 
-ALERTS = ("product_id string, merchant string, landed_at timestamp, date date, price double,"
-          " previous_low double, pct_change double")
-SEEN = "latest int, low double"  # days since 1970-01-01, and the lowest price so far
-EPOCH = dt.date(1970, 1, 1)
+ITEM = ["product_id", "merchant"]
+# Microseconds and days since 1970-01-01. Rows that aren't alerts hold what is known of an item.
+JUDGED = "product_id string, merchant string, landed_at long, day int, price double, previous_low double, alert boolean"
+WHOLE_EVERY = 30
+ROWS_AT_ONCE = 10_000
 
 
 def judge_landings(rows: list[tuple], seen: tuple | None) -> tuple[list[tuple], tuple]:
@@ -45,31 +52,60 @@ def judge_landings(rows: list[tuple], seen: tuple | None) -> tuple[list[tuple],
     return alerts, seen
 
 
-def _alerts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = [r for f in frames for r in zip(f["landed_at"], f["day"].tolist(), f["price"].tolist())]
-    found, seen = judge_landings(rows, state.get if state.exists else None)
-    state.update(seen)
-    if found:
-        yield pd.DataFrame([(*key, at, EPOCH + dt.timedelta(days=day), price, low, (price - low) / low * 100) for at, day, price, low in found],
-                           columns=["product_id", "merchant", "landed_at", "date", "price", "previous_low", "pct_change"])
+def _judge_item(item: tuple, rows: Iterator[tuple], whole: bool) -> Iterator[tuple]:
+    landed, seen = [], None
+    for *_, known, landed_at, day, price in rows:
+        if known:
+            seen = (max(day, seen[0]), min(price, seen[1])) if seen else (day, price)
+        else:
+            landed.append((landed_at, day, price))
+    if landed or whole:
+        alerts, (latest, low) = judge_landings(landed, seen)
+        yield from ((*item, *alert, True) for alert in alerts)
+        yield (*item, 0, latest, low, low, False)
+
+
+def _judge(frames: Iterator[pd.DataFrame], whole: bool) -> Iterator[pd.DataFrame]:
+    """Judge the items of one task, whose rows follow each other; an item may span several frames."""
+    rows = (r for f in frames for r in zip(*[f[c].tolist() for c in f.columns]))
+    judged = (r for item, of_item in groupby(rows, itemgetter(0, 1)) for r in _judge_item(item, of_item, whole))
+    while some := list(islice(judged, ROWS_AT_ONCE)):
+        yield pd.DataFrame(some, columns=[*ITEM, "landed_at", "day", "price", "previous_low", "alert"])
 
 
-def price_alerts(observations: DataFrame) -> DataFrame:
-    """The stream of alerts from a stream of observation rows.
+def price_alerts(observations: DataFrame, known: DataFrame, whole: bool = False) -> DataFrame:
+    """The alerts that a batch of observation rows raises, and what is known of its items afterwards.
 
-    Rows without a readable date, a price above 0 or a known chain are left out. Batches must
-    come in landed_at order and hold all rows of a landed_at; repeated rows change nothing.
+    `known` holds earlier results of this function, of which only the rows that aren't alerts count.
+    With `whole`, items without new rows are listed too. Rows without a readable date, a price
+    above 0 or a known chain are left out. Batches must come in landed_at order and hold all rows
+    of a landed_at; repeated rows change nothing.
     """
     price = F.col("price")
-    rows = (observations.select("product_id", "merchant", "landed_at", F.unix_date(parse_day_first("date")).alias("day"), "price")
+    rows = (observations.select(*ITEM, F.lit(False).alias("known"), F.unix_micros("landed_at").alias("landed_at"),
+                                F.unix_date(parse_day_first("date")).alias("day"), "price")
             .where(F.col("day").isNotNull() & (price > 0) & (price < float("inf")) & (F.col("merchant") != "not found")))
-    return rows.groupBy("product_id", "merchant").applyInPandasWithState(_alerts, ALERTS, SEEN, "append", GroupStateTimeout.NoTimeout)
+    before = known.where(~F.col("alert")).select(*ITEM, F.lit(True).alias("known"), "landed_at", "day", "price")
+    return (rows.unionByName(before).repartition(*ITEM).sortWithinPartitions(*ITEM)
+            .mapInPandas(partial(_judge, whole=whole), JUDGED))
+
+
+def _batches(spark: SparkSession, state_dir: str) -> DataFrame:
+    return read_state(spark, f"{state_dir}/batches", f"{JUDGED}, batch long")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, number: int, state_dir: str) -> None:
+    last_whole = (number - 1) // WHOLE_EVERY * WHOLE_EVERY
+    known = _batches(spark, state_dir).where(F.col("batch").between(last_whole, number - 1))
+    (price_alerts(batch, known, whole=number % WHOLE_EVERY == 0)
+     .write.mode("overwrite").partitionBy("alert").parquet(f"{state_dir}/batches/batch={number}"))
 
 
 def run_price_alerts(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Process every typed snapshot table landed in `source` so far; returns all alerts raised yet."""
     stream = file_stream(spark, source, OBSERVATIONS, "parquet", max_files_per_trigger)
-    query = (price_alerts(stream).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start(f"{state_dir}/alerts"))
-    query.awaitTermination()
-    return read_state(spark, f"{state_dir}/alerts", ALERTS)
+    run_available(stream, lambda batch, number: merge_batch(spark, batch, number, state_dir), f"{state_dir}/progress")
+    low = F.col("previous_low")
+    return _batches(spark, state_dir).where("alert").select(
+        *ITEM, F.timestamp_micros("landed_at").alias("landed_at"), F.date_from_unix_date("day").alias("date"), "price", low,
+        ((F.col("price") - low) / low * 100).alias("pct_change"))
