@@ -10,7 +10,7 @@ from pricelens.operators import history as H
 from pricelens.operators import incremental as I
 from pricelens.operators.series import with_scalars
 from pricelens.plans.incremental import bootstrap_series
-from pricelens.session import materialize
+from pricelens.session import materialize, task_count
 from pricelens.sources.tables import OBSERVATION_COLUMNS, read_dashboard_docs, read_observations
 
 
@@ -28,6 +28,8 @@ def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     days = (read_observations(spark, data_dir)
             .select("product_id", "merchant", parse_day_first("date").alias("date"), "landed_at", "price")
             .where("date is not null and price is not null")
+            # All steps below work item by item, so the rows are dealt out once.
+            .repartition(task_count(spark), "product_id", "merchant")
             .groupBy("product_id", "merchant", "date")
             .agg(F.min_by("price", F.struct(-F.unix_micros("landed_at"), F.col("price"))).alias("price")))
     item = Window.partitionBy("product_id", "merchant")
@@ -51,7 +53,7 @@ def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     Each month is linked to the category's latest earlier month with data by the geometric mean
     of its items' price ratios, so products that come and go don't move the index.
     """
-    items = (H.history(read_observations(spark, data_dir)).where("price > 0")
+    items = (H.price_history(read_observations(spark, data_dir), also=("product_id", "merchant")).where("price > 0")
              .groupBy("category", "product_id", "merchant", F.trunc("date", "month").alias("month_start"))
              .agg(F.avg("price").alias("price")))
     order = Window.partitionBy("category", "product_id", "merchant").orderBy("month_start")
@@ -71,7 +73,7 @@ def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cheap or dear each chain is per month, on products that at least two chains sell."""
-    prices = (H.history(read_observations(spark, data_dir)).where("price > 0 and merchant != 'not found'")
+    prices = (H.price_history(read_observations(spark, data_dir), also=("product_id", "merchant")).where("price > 0 and merchant != 'not found'")
               .groupBy(F.trunc("date", "month").alias("month_start"), "product_id", "merchant").agg(F.median("price").alias("price")))
     return (prices.groupBy("month_start", "product_id")
             .agg(F.median("price").alias("market"), F.min("price").alias("lowest"),
@@ -107,7 +109,7 @@ def inflation_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     A product at a chain is compared with itself twelve months earlier. Every such pair weighs the
     same, so a month's effects multiply to the overall change.
     """
-    items = (H.history(read_observations(spark, data_dir)).where("price > 0 and price < double('infinity')")
+    items = (H.price_history(read_observations(spark, data_dir), also=("product_id", "merchant")).where("price > 0 and price < double('infinity')")
              .groupBy("category", "product_id", "merchant", F.trunc("date", "month").alias("month_start"))
              .agg(F.avg("price").alias("price")))
     year_before = (Window.partitionBy("category", "product_id", "merchant").orderBy(month_ordinal("month_start")).rangeBetween(-12, -12))
