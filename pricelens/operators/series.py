@@ -19,6 +19,7 @@ from pricelens.functions import (
     round_exact,
     week_start,
 )
+from pricelens.operators.price_stats import count_values, counted_median
 
 BASELINE_WEEKS = 8
 MAD_SCALE = 1.4826
@@ -38,12 +39,12 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def weekly_median(hist: DataFrame, key: str = "category", value: str = "price") -> DataFrame:
     """Exact median and row count per key and ISO week.
 
-    `median` keeps a value -> count map per group and merges partial maps
-    after the shuffle, so memory follows distinct prices, not rows, and a hot
-    category is pre-aggregated on every mapper.
+    Prices are counted first, so memory follows distinct prices, not rows, and
+    a hot category is pre-aggregated on every mapper.
     """
-    return (hist.groupBy(key, week_start("date").alias("week_start"))
-            .agg(F.median(value).alias("median_price"), F.count(F.lit(1)).alias("n_rows"))
+    return (count_values(hist, key, week_start("date").alias("week_start"), value=value)
+            .groupBy(key, "week_start")
+            .agg(counted_median(value).alias("median_price"), F.sum("n").alias("n_rows"))
             .select(key, "week_start", iso_week_label("week_start").alias("year_week"),
                     "median_price", "n_rows"))
 
@@ -51,13 +52,13 @@ def weekly_median(hist: DataFrame, key: str = "category", value: str = "price")
 def weekly_and_monthly_medians(hist: DataFrame, key: str = "category", value: str = "price") -> DataFrame:
     """Weekly and monthly medians of the same rows in one pass.
 
-    One grouping-sets aggregate over (key, week) and (key, month): the rows
-    are read and shuffled once for both, instead of once per grain. Rows of
-    the result carry `grain` = 'week' or 'month' and the period's first day.
+    One grouping-sets aggregate over (key, week) and (key, month): the prices
+    of each day are counted once for both. Rows of the result carry `grain` = 'week' or 'month' and the period's first day.
     """
-    rows = hist.select(key, value, week_start("date").alias("_week"), F.trunc("date", "month").alias("_month"))
+    days = count_values(hist, key, "date", value=value)
+    rows = days.select(key, value, "n", week_start("date").alias("_week"), F.trunc("date", "month").alias("_month"))
     agg = (rows.groupingSets([[key, "_week"], [key, "_month"]], key, "_week", "_month")
-           .agg(F.median(value).alias("median_price"), F.count(F.lit(1)).alias("n_rows"),
+           .agg(counted_median(value).alias("median_price"), F.sum("n").alias("n_rows"),
                 F.grouping("_month").alias("_by_week")))
     return agg.select(key, F.when(F.col("_by_week") == 1, F.lit("week")).otherwise(F.lit("month")).alias("grain"),
                       F.when(F.col("_by_week") == 1, F.col("_week")).otherwise(F.col("_month")).alias("period_start"),

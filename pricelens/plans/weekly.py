@@ -39,7 +39,7 @@ class SeriesContext:
 
     @cached_property
     def hist(self) -> DataFrame:
-        return H.history(self.obs, self.key)
+        return H.price_history(self.obs, self.key)
 
     @cached_property
     def medians(self) -> DataFrame:
@@ -155,7 +155,7 @@ def weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_median_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same exact medians in bounded memory, for categories with millions of distinct prices a week."""
-    hist = H.history(read_observations(spark, data_dir)).select("category", week_start("date").alias("week_start"), "price")
+    hist = H.price_history(read_observations(spark, data_dir)).select("category", week_start("date").alias("week_start"), "price")
     found = selected_medians(spark, materialize(hist, spark, "history-prices"), ["category", "week_start"], "price")
     return found.select("category", "week_start", iso_week_label("week_start").alias("year_week"), F.col("median").alias("median_price"), "n_rows")
 
