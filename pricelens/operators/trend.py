@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions import exact_mean, month_ordinal
+from pricelens.functions import month_ordinal
+from pricelens.operators.price_stats import count_values, counted_mean, counted_median
 
 
 def monthly_price(hist: DataFrame, key: str = "category", stat: str = "median") -> DataFrame:
     """Median or mean raw price per key and calendar month, with the month ordinal."""
-    value = F.median("price") if stat == "median" else exact_mean("price")
-    return (hist.groupBy(key, F.trunc("date", "month").alias("month_start"))
+    value = counted_median() if stat == "median" else counted_mean()
+    return (count_values(hist, key, F.trunc("date", "month").alias("month_start"))
+            .groupBy(key, "month_start")
             .agg(value.alias(f"{stat if stat == 'median' else 'mean'}_price"),
-                 F.count(F.lit(1)).alias("n_rows"))
+                 F.sum("n").alias("n_rows"))
             .withColumn("month_num", month_ordinal("month_start"))
             .select(key, "month_num", "month_start",
                     f"{stat if stat == 'median' else 'mean'}_price", "n_rows"))
