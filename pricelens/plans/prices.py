@@ -128,8 +128,8 @@ def price_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often one chain changes a product's price within a week after another did, the same way.
 
     Each change of a follower answers the leaders' changes of the days before it, back to the
-    follower's own last change that way. Changes meet by product, direction and day, so no two
-    chains' histories are compared as a whole.
+    follower's own last change that way. Each change looks at its product's last days only, so no
+    two chains' histories are compared as a whole.
     """
     periods = materialize(
         price_periods(spark, data_dir).where("merchant != 'not found'")
@@ -142,10 +142,12 @@ def price_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = (led.groupBy("product_id", "leader").count().join(sellers, "product_id").where("leader != follower")
                .groupBy(*pair).agg(F.sum("count").alias("n_changes")))
     last_own = F.lag("day").over(Window.partitionBy("product_id", "merchant", "up").orderBy("day"))
-    answered = F.sequence(F.greatest(F.date_sub("followed_on", FOLLOW_DAYS), "last_own"), F.date_sub("followed_on", 1))
-    answers = (changes.select("product_id", "up", F.col("merchant").alias("follower"), F.col("day").alias("followed_on"), last_own.alias("last_own"))
-               .select("product_id", "up", "follower", "followed_on", F.explode(answered).alias("day")))
-    followed = (led.join(answers, ["product_id", "up", "day"]).where("leader != follower")
+    days_before = Window.partitionBy("product_id", "up").orderBy(F.unix_date("day")).rangeBetween(-FOLLOW_DAYS, -1)
+    answers = (changes.repartition(task_count(spark), "product_id")
+               .select(F.col("merchant").alias("follower"), F.col("day").alias("followed_on"), last_own.alias("last_own"),
+                       F.collect_list(F.struct(F.col("merchant").alias("leader"), "day")).over(days_before).alias("before")))
+    followed = (answers.select("follower", "followed_on", "last_own", F.inline("before"))
+                .where("leader != follower and (last_own is null or day >= last_own)")
                 .groupBy(*pair).agg(F.count(F.lit(1)).alias("n_followed"), F.median(F.datediff("followed_on", "day")).alias("median_lag_days")))
     n_followed = F.coalesce("n_followed", F.lit(0)).cast("long")
     return (counted.join(followed, pair, "left")

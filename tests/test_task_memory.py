@@ -34,3 +34,7 @@ def test_prices_are_dealt_out_by_fingerprint(spark, landed, job):
 
 def test_price_periods_deal_rows_out_once(spark, landed):
     assert len(shuffles(prices.price_periods(spark, landed))) == 1
+
+
+def test_price_changes_are_not_multiplied_by_days(spark, landed):
+    assert "sequence(" not in plan_of(prices.price_leadership(spark, landed))
