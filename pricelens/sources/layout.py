@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.session import materialize
+from pricelens.session import materialize, task_count
 
 # Each column is divided into 2^BITS ranges of about equally many rows.
 BITS = 12
@@ -23,12 +23,16 @@ def _places(values: DataFrame, column: str, width: int) -> DataFrame:
     return counts.select(F.col(column).alias(f"{column}_is"), spread.alias("place"))
 
 
-def write_clustered(df: DataFrame, path: str, columns: list[str], files: int | None = None) -> None:
+def write_clustered(df: DataFrame, path: str, columns: list[str], files: int | None = None,
+                    unique: list[str] | None = None) -> None:
     """Write `df` as Parquet in Z-order of up to five columns; Spark's scans then skip by their ranges.
 
     The columns' different values are ranked in one task each, so columns such as dates and
     categories are meant, not row ids. A value that very many rows share is spread over several
     files by the other columns. `files` fixes their number; otherwise their size decides.
+
+    With `unique`, rows equal in these columns are copies and written once, without these columns.
+    Copies lie at the same place, so the shuffle that clusters the rows also brings them together.
     """
     values = materialize(df.groupBy(*columns).count(), df.sparkSession, "clustering-values")
     rows, position = df.select(F.struct("*").alias("row")), F.lit(0).cast("long")
@@ -37,6 +41,12 @@ def write_clustered(df: DataFrame, path: str, columns: list[str], files: int | N
         rows = rows.join(places, F.col(f"row.{c}").eqNullSafe(F.col(f"{c}_is"))).drop(f"{c}_is")
         position = position + F.col(f"place_{i}") * 2**i
     placed = rows.select("row", position.alias("position"))
+    if unique:
+        rows = placed.select("position", *[F.col(f"row.{c}").alias(f"id_{i}") for i, c in enumerate(unique)], F.col("row").dropFields(*unique).alias("row"))
+        keys = [c for c in rows.columns if c != "row"]
+        once = rows.repartitionByRange(files or task_count(df.sparkSession), *keys).groupBy(*keys).agg(F.first("row").alias("row"))
+        once.sortWithinPartitions(*keys).select("row.*").write.mode("error").parquet(path)
+        return
     # Rows of one position may still be many; their hash divides them.
     ranges = ["position", F.xxhash64("row")]
     spread = placed.repartitionByRange(files, *ranges) if files else placed.repartitionByRange(*ranges)

@@ -8,6 +8,7 @@ import pytest
 
 from pricelens.plans import annual, prices, weekly
 from pricelens.session import LEAST_TASKS
+from pricelens.sources.layout import write_clustered
 from pricelens.sources.tables import OBSERVATIONS
 from tests.test_plans import plan_of
 
@@ -38,3 +39,9 @@ def test_price_periods_deal_rows_out_once(spark, landed):
 
 def test_price_changes_are_not_multiplied_by_days(spark, landed):
     assert "sequence(" not in plan_of(prices.price_leadership(spark, landed))
+
+
+def test_clustered_copies_are_written_once(spark, tmp_dir):
+    rows = spark.createDataFrame([(i % 5, i % 3, i % 15) for i in range(60)], "a int, b int, id int")
+    write_clustered(rows, f"{tmp_dir}/out", ["a", "b"], unique=["id"])
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == sorted((i % 5, i % 3) for i in range(15))
