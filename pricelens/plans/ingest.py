@@ -6,7 +6,7 @@ same in a new folder below the cluster's shared one, and returns the rows read b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions import parse_day_first, utc_date
@@ -105,18 +105,19 @@ def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_consolidate_history(spark: SparkSession, data_dir: str, output_dir: str) -> dict:
     """Write the history in date order and the quarantine; report what was removed.
 
-    The observations are read once: distinct rows are written with their number of copies, and
-    the history, the quarantine and the counts come from these.
+    The history is shuffled once, for its order and to find copies. Rows are counted as they are written.
     """
-    copies = read_observations(spark, data_dir).groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    rows = materialize(copies, spark, "distinct-observations")
-    good, bad = H.split_unreadable_dates(rows)
-    write_sorted(good.select(*OBSERVATION_COLUMNS), f"{output_dir}/history", "date")
-    bad.select(*OBSERVATION_COLUMNS).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-    readable = F.count(parse_day_first("date"))
-    counts = rows.agg(F.coalesce(F.sum("copies"), F.lit(0)), readable, F.count(F.lit(1)) - readable).first()
-    return {"n_rows": counts[0], "n_history": counts[1], "n_quarantined": counts[2],
-            "n_duplicates_removed": counts[0] - counts[1] - counts[2]}
+    obs = read_observations(spark, data_dir)
+    day = parse_day_first("date")
+    counted = [F.coalesce(F.sum("copies"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")]
+    good, bad = Observation(), Observation()
+    history = H.distinct_in_order(obs.where(day.isNotNull()), day=day).observe(good, *counted)
+    write_sorted(history.withColumn("date", F.col("day")).select(*OBSERVATION_COLUMNS), f"{output_dir}/history", "date", in_order=True)
+    quarantine = obs.where(day.isNull()).groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).observe(bad, *counted)
+    quarantine.select(*OBSERVATION_COLUMNS).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    n_rows, n_history, n_quarantined = good.get["n_rows"] + bad.get["n_rows"], good.get["n_distinct"], bad.get["n_distinct"]
+    return {"n_rows": n_rows, "n_history": n_history, "n_quarantined": n_quarantined,
+            "n_duplicates_removed": n_rows - n_history - n_quarantined}
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

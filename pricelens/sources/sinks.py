@@ -45,16 +45,16 @@ def read_basket_periods(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(path).filter(F.col("item_no").isNotNull()).select(*schema.fieldNames())
 
 
-def write_sorted(df: DataFrame, path: str, sort_col: str, fmt: str = "parquet") -> None:
+def write_sorted(df: DataFrame, path: str, sort_col: str, fmt: str = "parquet", in_order: bool = False) -> None:
     """A history in ascending `sort_col` order: range-partitioned files, each sorted.
 
     Reading the files in name order yields the global order without a
     single-task sort. Rows that tie are ordered by their hash, so one date
-    with very many rows is spread over several files.
+    with very many rows is spread over several files. Rows that lie `in_order` are only written.
     """
     others = [c for c, kind in df.dtypes if c != sort_col and not kind.startswith("map")]
-    (df.orderBy(F.asc_nulls_last(sort_col), *([F.xxhash64(*others)] if others else []))
-     .write.mode("overwrite").format(fmt).option("header", True).option("escape", '"').save(path))
+    rows = df if in_order else df.orderBy(F.asc_nulls_last(sort_col), *([F.xxhash64(*others)] if others else []))
+    (rows.write.mode("overwrite").format(fmt).option("header", True).option("escape", '"').save(path))
 
 
 def write_dashboard(doc: DataFrame, path: str) -> None:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricelens.operators import history as H
 from pricelens.plans import annual, prices, weekly
 from pricelens.session import LEAST_TASKS
 from pricelens.sources.layout import write_clustered
@@ -41,6 +43,14 @@ def test_price_changes_are_not_multiplied_by_days(spark, landed):
     assert "sequence(" not in plan_of(prices.price_leadership(spark, landed))
 
 
+def test_one_shuffle_sorts_and_removes_copies(spark, landed):
+    rows = H.distinct_in_order(spark.read.parquet(f"{landed}/observations.parquet"), day=F.to_date("date", "d-M-yyyy"))
+    assert len(shuffles(rows)) == 1
+    got = rows.collect()
+    assert [r.copies for r in got] == [2] * 60
+    assert [r.day for r in got] == sorted(r.day for r in got)
+
+
 def test_clustered_copies_are_written_once(spark, tmp_dir):
     rows = spark.createDataFrame([(i % 5, i % 3, i % 15) for i in range(60)], "a int, b int, id int")
     write_clustered(rows, f"{tmp_dir}/out", ["a", "b"], unique=["id"])
