@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.functions import parse_day_first
+from pricelens.operators.history import fingerprint
+from pricelens.session import task_count
 from pricelens.sources.tables import OBSERVATION_COLUMNS, OBSERVATIONS
-from pricelens.streaming.common import only_new, read_state, run_available, snapshot_rows, snapshot_stream
+from pricelens.streaming.common import only_new, path_exists, read_state, run_available, snapshot_rows, snapshot_stream
 
 _DATA = {f.name: f for f in OBSERVATIONS.fields}
 
@@ -35,26 +37,28 @@ HISTORY = T.StructType(
 
 # Rows are told apart by the date's text as it came: 6-1-2025 and 06-01-2025 are two rows.
 _STORED = T.StructType(HISTORY.fields + [T.StructField("date_text", T.StringType()), T.StructField("month", T.DateType())])
-_KEY = [c if c != "date" else "date_text" for c in OBSERVATION_COLUMNS]
 
 QUARANTINE = T.StructType(
     [_DATA[c] for c in OBSERVATION_COLUMNS] + [T.StructField("first_landed_at", T.TimestampType())])
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> None:
-    groups = batch.groupBy(*OBSERVATION_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
     parsed = parse_day_first("date")
-    good = (groups.filter(parsed.isNotNull()).withColumn("date_text", F.col("date")).withColumn("date", parsed)
-            .withColumn("month", F.trunc("date", "month")).persist())
-    try:
-        months = [r.month for r in good.select("month").distinct().collect()]
-        stored = read_state(spark, f"{state_dir}/history", _STORED).filter(F.col("month").isin(months))
-        new_good = only_new(good, stored, _KEY)
-        (new_good.select(*_STORED.fieldNames()).hint("rebalance", "month")
-         .write.mode("append").partitionBy("month").parquet(f"{state_dir}/history"))
-    finally:
-        good.unpersist()
-    bad = groups.filter(parsed.isNull())
+    month = F.trunc(parsed, "month")
+    months = [r.month for r in batch.select(month.alias("month")).where("month is not null").distinct().collect()]
+    # Rows are told apart by their fingerprints: of the stored rows only these are shuffled.
+    ids = dict(zip(("_id_1", "_id_2"), fingerprint()))
+    good, tasks = batch.filter(parsed.isNotNull()).withColumns(ids), task_count(spark)
+    if path_exists(spark, f"{state_dir}/history"):
+        stored = read_state(spark, f"{state_dir}/history", _STORED).filter(F.col("month").isin(months)).withColumn("date", F.col("date_text"))
+        good = good.join(stored.select(*[c.alias(name) for name, c in ids.items()]).repartition(tasks, *ids).hint("merge"), [*ids], "left_anti")
+    else:
+        good = good.repartition(tasks, *ids)
+    new_good = (good.withColumns({"date_text": F.col("date"), "date": parsed, "month": month}).groupBy(*ids)
+                .agg(F.min("landed_at").alias("first_landed_at"), *[F.first(c).alias(c) for c in _STORED.fieldNames() if c != "first_landed_at"]))
+    (new_good.select(*_STORED.fieldNames()).hint("rebalance", "month")
+     .write.mode("append").partitionBy("month").parquet(f"{state_dir}/history"))
+    bad = batch.filter(parsed.isNull()).groupBy(*OBSERVATION_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
     new_bad = only_new(bad, read_state(spark, f"{state_dir}/quarantine", QUARANTINE), OBSERVATION_COLUMNS)
     new_bad.select(*QUARANTINE.fieldNames()).write.mode("append").parquet(f"{state_dir}/quarantine")
 
